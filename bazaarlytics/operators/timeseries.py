@@ -21,9 +21,19 @@ from bazaarlytics.operators.sql_model import with_fact
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 
+ORDER_LEVEL = (
+    "order_id", "customer_id", "customer_unique_id", "order_status", "count_type", "payment_type", "installment",
+    "total_payment", "purchase_date", "delivered_date", "estimated_date",
+)
+
+
 def order_grain(fact: DataFrame) -> DataFrame:
-    """One row per order: person, purchase day, units, GMV as summed over its lines, line counts."""
-    return fact.groupBy("order_id", "customer_unique_id", "purchase_date").agg(
+    """One row per order: its order-level columns, units, GMV as summed over its lines, line counts.
+
+    Every grouping column but ``order_id`` depends on the order alone, so the groups
+    are exactly the orders.
+    """
+    return fact.groupBy(*ORDER_LEVEL).agg(
         F.sum("qty_sold").alias("qty"),
         F.sum("total_payment").alias("gmv"),
         F.count(F.lit(1)).alias("lines"),

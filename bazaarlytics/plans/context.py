@@ -54,9 +54,9 @@ class MarketContext:
 
     @cached_property
     def segments(self) -> DataFrame:
-        from bazaarlytics.operators.retention import customer_segment
+        from bazaarlytics.operators.retention import segment_persons
 
-        return self._keep(customer_segment(self.fact))
+        return self._keep(segment_persons(self.order_totals))
 
     @cached_property
     def review_orders(self) -> DataFrame:
@@ -74,7 +74,7 @@ class MarketContext:
     def rfm(self) -> DataFrame:
         from bazaarlytics.operators.rfm import rfm_segments, rfm_scores, rfm_values
 
-        return self._keep(rfm_segments(rfm_scores(rfm_values(self.fact))))
+        return self._keep(rfm_segments(rfm_scores(rfm_values(self.order_totals))))
 
     def unpersist(self) -> None:
         for name in ("fact_ext", "calendar", "order_totals", "segments", "review_orders", "seller_segments", "rfm"):
