@@ -76,6 +76,11 @@ class MarketContext:
 
         return self._keep(rfm_segments(rfm_scores(rfm_values(self.order_totals))))
 
+    def adopt(self, **tables: DataFrame) -> None:
+        """Use already built tables (for example published copies) for the named parts."""
+        for name, df in tables.items():
+            self.__dict__[name] = df
+
     def unpersist(self) -> None:
         for name in ("fact_ext", "calendar", "order_totals", "segments", "review_orders", "seller_segments", "rfm"):
             if name in self.__dict__:
@@ -91,6 +96,14 @@ def context(spark: SparkSession, location: str) -> MarketContext:
     return ctx
 
 
+def install(spark: SparkSession, location: str, ctx: MarketContext) -> None:
+    """Make ``ctx`` the shared context of ``location`` in this session."""
+    old = _CONTEXTS.get((id(spark), location))
+    if old is not None and old is not ctx:
+        old.unpersist()
+    _CONTEXTS[(id(spark), location)] = ctx
+
+
 def release(spark: SparkSession, location: str) -> None:
     """Drop the persisted tables of ``location`` from this session."""
     ctx = _CONTEXTS.pop((id(spark), location), None)
