@@ -47,12 +47,16 @@ def tile_of_rank(rank: Column, total: Column, n: int) -> Column:
     ).cast("int")
 
 
-def exact_ntile(df: DataFrame, metric: Column, tie: str, n: int, name: str) -> DataFrame:
+def exact_ntile(
+    df: DataFrame, metric: Column, tie: str, n: int, name: str, groups: tuple[str, ...] = ()
+) -> DataFrame:
     """Add column ``name``: the NTILE(n) of each row ordered by ``metric`` ascending (NULL first),
-    then by the string column ``tie`` ascending (NULL first).  ``tie`` must be unique per row.
+    then by the string column ``tie`` ascending (NULL first), separately within each
+    combination of the ``groups`` columns.  ``tie`` must be unique per row and group.
 
     For a descending order pass the negated metric.
     """
+    g = list(groups)
     keyed = df.withColumns(
         {
             "_m": metric,
@@ -60,32 +64,37 @@ def exact_ntile(df: DataFrame, metric: Column, tie: str, n: int, name: str) -> D
             "_p": F.substring(F.col(tie), 1, PREFIX_CHARS),
         }
     )
-    sub = keyed.groupBy("_a", "_m", "_p").agg(F.count(F.lit(1)).alias("_c"))
-    in_coarse = Window.partitionBy("_a").orderBy(
+    sub = keyed.groupBy(*g, "_a", "_m", "_p").agg(F.count(F.lit(1)).alias("_c"))
+    in_coarse = Window.partitionBy(*g, "_a").orderBy(
         F.asc_nulls_first("_m"), F.asc_nulls_first("_p")
     ).rowsBetween(Window.unboundedPreceding, -1)
     sub = sub.withColumn("_off_b", F.coalesce(F.sum("_c").over(in_coarse), F.lit(0)))
-    coarse = sub.groupBy("_a").agg(F.sum("_c").alias("_ca"))
-    before = Window.orderBy(F.asc_nulls_first("_a")).rowsBetween(Window.unboundedPreceding, -1)
+    coarse = sub.groupBy(*g, "_a").agg(F.sum("_c").alias("_ca"))
+    before = Window.partitionBy(*g).orderBy(F.asc_nulls_first("_a")).rowsBetween(Window.unboundedPreceding, -1)
     coarse = coarse.select(
-        "_a",
+        *[F.col(c).alias(f"_g_{c}") for c in g],
+        F.col("_a").alias("_ca_key"),
         F.coalesce(F.sum("_ca").over(before), F.lit(0)).alias("_off_a"),
-        F.sum("_ca").over(Window.partitionBy()).alias("_total"),
+        F.sum("_ca").over(Window.partitionBy(*g)).alias("_total"),
     )
-    coarse = coarse.withColumnRenamed("_a", "_ca_key")
-    offsets = sub.join(coarse, F.col("_a").eqNullSafe(F.col("_ca_key")), "inner").select(
+    cond = F.col("_a").eqNullSafe(F.col("_ca_key"))
+    for c in g:
+        cond = cond & (F.col(c) == F.col(f"_g_{c}"))
+    offsets = sub.join(coarse, cond, "inner").select(
+        *[F.col(c).alias(f"_o_{c}") for c in g],
         F.col("_a").alias("_oa"),
         F.col("_m").alias("_om"),
         F.col("_p").alias("_op"),
         (F.col("_off_a") + F.col("_off_b")).alias("_off"),
         "_total",
     )
-    joined = keyed.join(
-        offsets,
-        F.col("_a").eqNullSafe(F.col("_oa")) & F.col("_m").eqNullSafe(F.col("_om")) & F.col("_p").eqNullSafe(F.col("_op")),
-        "inner",
+    cond = F.col("_a").eqNullSafe(F.col("_oa")) & F.col("_m").eqNullSafe(F.col("_om")) & F.col("_p").eqNullSafe(
+        F.col("_op")
     )
-    within = Window.partitionBy("_a", "_m", "_p").orderBy(F.asc_nulls_first(F.col(tie)))
+    for c in g:
+        cond = cond & (F.col(c) == F.col(f"_o_{c}"))
+    joined = keyed.join(offsets, cond, "inner")
+    within = Window.partitionBy(*g, "_a", "_m", "_p").orderBy(F.asc_nulls_first(F.col(tie)))
     rank = F.col("_off") + F.row_number().over(within)
     out = joined.withColumn(name, tile_of_rank(rank, F.col("_total"), n))
     return out.select(*df.columns, name)

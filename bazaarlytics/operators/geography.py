@@ -9,32 +9,16 @@ keeps the join at person grain.
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from bazaarlytics.functions.ratios import money
+from bazaarlytics.functions.text import fold
 from bazaarlytics.operators.sql_model import with_fact
 
 PERSON = "customer_unique_id"
 
 
-def fold_text(s: str | None) -> str | None:
-    """Trim outer white space, drop accents (canonical decomposition minus combining marks), lower-case."""
-    if s is None:
-        return None
-    decomposed = unicodedata.normalize("NFD", s.strip())
-    return "".join(ch for ch in decomposed if not unicodedata.combining(ch)).lower()
-
-
-@F.pandas_udf(StringType())
-def fold_city(cities: pd.Series) -> pd.Series:
-    return cities.map(fold_text)
-
-
 def person_orders(orders: DataFrame) -> DataFrame:
     return orders.where(F.col(PERSON).isNotNull()).groupBy(PERSON).agg(F.count(F.lit(1)).alias("_orders"))
 
@@ -58,14 +42,10 @@ def top_states(orders: DataFrame, buyers: DataFrame, n: int = 5) -> DataFrame:
 def customer_geography_folded(orders: DataFrame, buyers: DataFrame) -> DataFrame:
     """As ``customer_geography`` with city names folded, so spelling variants count as one city.
 
-    The Python folding runs once per distinct spelling (a small table), vectorised with
-    Arrow, and the folded key is joined back to the addresses.
+    The folding is a JVM-side expression (trim, accent translation, lower-case), so it
+    is evaluated in the scan stage of the buyer register.
     """
-    spellings = buyers.select("customer_city").distinct()
-    keys = spellings.select("customer_city", fold_city("customer_city").alias("city_key"))
-    addresses = buyers.select(PERSON, "customer_city", "customer_state").join(keys, "customer_city", "inner").select(
-        PERSON, "city_key", "customer_state"
-    ).distinct()
+    addresses = buyers.select(PERSON, fold(F.col("customer_city")).alias("city_key"), "customer_state").distinct()
     j = person_orders(orders).join(addresses, PERSON, "inner")
     return j.groupBy("customer_state", "city_key").agg(F.sum("_orders").alias("total_order")).orderBy(
         F.desc("total_order"), "customer_state", "city_key"
@@ -108,7 +88,7 @@ ORDER BY total_order DESC, customer_state LIMIT 5"""
 
 CUSTOMER_GEOGRAPHY_FOLDED_SQL = with_fact(
     "," + _PERSON_ORDERS + """,
-a AS (SELECT DISTINCT customer_unique_id, lower(strip_accents(trim(customer_city))) AS city_key, customer_state
+a AS (SELECT DISTINCT customer_unique_id, lower(strip_accents(regexp_replace(customer_city, '^\\s+|\\s+$', '', 'g'))) AS city_key, customer_state
       FROM buyer_accounts)
 SELECT a.customer_state, a.city_key, CAST(sum(po.o) AS BIGINT) AS total_order
 FROM po JOIN a USING (customer_unique_id) GROUP BY 1, 2"""

@@ -91,9 +91,16 @@ def payment_summary(payments: DataFrame) -> DataFrame:
     )
 
 
+UNIT_COLUMNS = ("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
+
+
 def _unit_lines(lines: DataFrame) -> DataFrame:
-    """Units without re-sent copies, hash-partitioned on ``order_id``."""
-    return drop_copies(lines.repartition("order_id"), "order_lines")
+    """Units without re-sent copies, hash-partitioned on ``order_id``.
+
+    Copies are identical rows, so a key-only (hash) aggregate over the used columns
+    removes them; it needs no further shuffle after the repartition on ``order_id``.
+    """
+    return lines.select(*UNIT_COLUMNS).repartition("order_id").distinct()
 
 
 def _line_aggregates(units: DataFrame, with_first_unit: bool) -> DataFrame:
@@ -102,7 +109,12 @@ def _line_aggregates(units: DataFrame, with_first_unit: bool) -> DataFrame:
         F.sum(F.col("price") + F.col("freight_value")).cast(AMOUNT).alias("actual_price"),
     ]
     if with_first_unit:
-        aggs.append(F.min(F.struct("order_item_id", "price", "freight_value")).alias("_first_unit"))
+        # Unit numbers are unique within an order once copies are gone, so the lowest
+        # (order_item_id, price, freight_value) unit is the one with the lowest number.
+        aggs += [
+            F.min_by("price", "order_item_id").alias("unit_price"),
+            F.min_by("freight_value", "order_item_id").alias("unit_freight"),
+        ]
     return units.groupBy("order_id", "product_id", "seller_id").agg(*aggs)
 
 
@@ -147,16 +159,12 @@ def fact_lines(
         F.col("order_delivered_customer_date").cast("date").alias("delivered_date"),
         F.col("order_estimated_delivery_date").cast("date").alias("estimated_date"),
     )
-    persons = valid.join(buyers.select("customer_id", "customer_unique_id"), "customer_id", "left")
-    persons = persons.dropDuplicates(["order_id"])
+    # Copies of an order are identical rows: a key-only aggregate removes them and leaves
+    # the orders hash-partitioned on ``order_id`` for the joins below.
+    persons = valid.join(buyers.select("customer_id", "customer_unique_id"), "customer_id", "left").distinct()
     items = _line_aggregates(_unit_lines(lines), with_first_unit)
     fact = items.join(persons, "order_id", "inner").join(payment_summary(payments), "order_id", "left")
-    cols = [F.col(c) for c in FACT_COLUMNS]
-    if with_first_unit:
-        cols += [
-            F.col("_first_unit.price").alias("unit_price"),
-            F.col("_first_unit.freight_value").alias("unit_freight"),
-        ]
+    cols = list(FACT_COLUMNS) + (["unit_price", "unit_freight"] if with_first_unit else [])
     return fact.select(*cols)
 
 

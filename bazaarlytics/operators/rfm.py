@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from bazaarlytics.functions import sqltext as q
 from bazaarlytics.functions.ranking import exact_ntile
@@ -34,11 +35,32 @@ def rfm_values(orders: DataFrame) -> DataFrame:
     )
 
 
+SCORE_KEY = DecimalType(38, 2)
+
+
 def rfm_scores(values: DataFrame) -> DataFrame:
-    """Quintile scores 1-5: recent, frequent and high-spending persons score 5."""
-    scored = exact_ntile(values, -F.col("recency_days"), PERSON, TILES, "r_score")
-    scored = exact_ntile(scored, F.col("frequency"), PERSON, TILES, "f_score")
-    return exact_ntile(scored, F.col("monetary"), PERSON, TILES, "m_score")
+    """Quintile scores 1-5: recent, frequent and high-spending persons score 5.
+
+    The three orderings are ranked in one pass: each person contributes one row per
+    score (recency negated, so that ascending order puts the most recent last), the
+    rows are tiled within their score, and one aggregation per person folds the three
+    tiles back into columns.
+    """
+    keys = F.array(
+        F.struct(F.lit("r").alias("score"), (-F.col("recency_days")).cast(SCORE_KEY).alias("key")),
+        F.struct(F.lit("f").alias("score"), F.col("frequency").cast(SCORE_KEY).alias("key")),
+        F.struct(F.lit("m").alias("score"), F.col("monetary").cast(SCORE_KEY).alias("key")),
+    )
+    stacked = values.select("*", F.explode(keys).alias("_k")).select(
+        *values.columns, F.col("_k.score").alias("score"), F.col("_k.key").alias("key")
+    )
+    tiled = exact_ntile(stacked, F.col("key"), PERSON, TILES, "tile", groups=("score",))
+    pick = {s: F.max(F.when(F.col("score") == s, F.col("tile"))) for s in ("r", "f", "m")}
+    return tiled.groupBy(*values.columns).agg(
+        pick["r"].alias("r_score"),
+        pick["f"].alias("f_score"),
+        pick["m"].alias("m_score"),
+    )
 
 
 def segment_label(r: F.Column, f: F.Column) -> F.Column:
