@@ -230,6 +230,29 @@ def reengagement_list(orders: DataFrame, segments: DataFrame) -> DataFrame:
     ).select(PERSON, "last_order_date", "total_order", "total_gmv", "segment").orderBy(PERSON)
 
 
+def repeat_purchase_gap(orders: DataFrame) -> DataFrame:
+    """Mean days between consecutive purchase days of each person with at least two of them.
+
+    The gaps between consecutive days sum to ``last - first``, so the mean gap is
+    ``(last - first) / (days - 1)``: a plain aggregate with partial aggregation, with
+    no per-person ordering and no window, whatever the number of a person's orders.
+    """
+    per = orders.where(F.col(PERSON).isNotNull()).groupBy(PERSON).agg(
+        F.count_distinct("purchase_date").alias("purchase_days"),
+        F.min("purchase_date").alias("first_order_date"),
+        F.max("purchase_date").alias("last_order_date"),
+    )
+    return per.where(F.col("purchase_days") >= 2).select(
+        PERSON,
+        "purchase_days",
+        "first_order_date",
+        "last_order_date",
+        rounded_ratio(F.datediff("last_order_date", "first_order_date"), F.col("purchase_days") - 1).alias(
+            "avg_gap_days"
+        ),
+    ).orderBy(PERSON)
+
+
 # ---------------------------------------------------------------------------------------
 # DuckDB restatements.
 
@@ -366,3 +389,15 @@ WHERE customer_unique_id IS NOT NULL
   AND CAST(last_order_date + INTERVAL 3 MONTH AS DATE) < anchor.d
   AND anchor.d <= CAST(last_order_date + INTERVAL 4 MONTH AS DATE)"""
 )
+
+REPEAT_PURCHASE_GAP_SQL = with_fact(
+    f""",
+d AS (SELECT DISTINCT customer_unique_id, purchase_date FROM fact WHERE customer_unique_id IS NOT NULL),
+g AS (SELECT customer_unique_id, purchase_date,
+             CAST(purchase_date - lag(purchase_date) OVER (PARTITION BY customer_unique_id ORDER BY purchase_date)
+                  AS BIGINT) AS gap
+      FROM d)
+SELECT customer_unique_id, CAST(count(*) AS BIGINT) AS purchase_days, min(purchase_date) AS first_order_date,
+       max(purchase_date) AS last_order_date, {q.r2('sum(gap)', 'count(gap)')} AS avg_gap_days
+FROM g GROUP BY customer_unique_id HAVING count(*) >= 2"""
+)

@@ -196,6 +196,28 @@ def monthly_customers_approx(calendar: DataFrame, orders: DataFrame, rsd: float
     ).orderBy("yearmonth")
 
 
+def monthly_paid_gmv(calendar: DataFrame, orders: DataFrame) -> DataFrame:
+    """Monthly GMV counted once per order (the amount paid) beside GMV summed over lines.
+
+    ``gmv_ratio`` is line GMV over paid GMV: how much summing the order's payment on
+    every line overstates the amount actually paid.
+    """
+    periods = calendar.select(_ym("fulldate").alias("yearmonth")).distinct()
+    g = orders.groupBy(_ym().alias("yearmonth")).agg(
+        F.count(F.lit(1)).alias("total_order"),
+        F.sum("total_payment").alias("_paid"),
+        F.sum("gmv").alias("_line"),
+    )
+    t = periods.join(g, "yearmonth", "left").fillna(0, subset=["total_order"])
+    return t.select(
+        "yearmonth",
+        "total_order",
+        money("_paid").alias("paid_gmv"),
+        money("_line").alias("line_gmv"),
+        rounded_ratio("_line", "_paid").alias("gmv_ratio"),
+    ).orderBy("yearmonth")
+
+
 # ---------------------------------------------------------------------------------------
 # DuckDB restatements (line grain, no order-grain shortcut).
 
@@ -308,3 +330,15 @@ WINDOW w7 AS (ORDER BY fulldate ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
 ORDER BY fulldate""",
     calendar=True,
 )
+
+MONTHLY_PAID_GMV_SQL = with_fact(
+    f""",
+periods AS (SELECT DISTINCT strftime(fulldate, '%Y-%m') AS yearmonth FROM calendar),
+o AS (SELECT DISTINCT order_id, purchase_date, total_payment FROM fact),
+paid AS (SELECT strftime(purchase_date, '%Y-%m') AS yearmonth, count(*) AS n, sum(total_payment) AS p FROM o GROUP BY 1),
+line AS (SELECT strftime(purchase_date, '%Y-%m') AS yearmonth, sum(total_payment) AS l FROM fact GROUP BY 1)
+SELECT yearmonth, CAST(coalesce(n, 0) AS BIGINT) AS total_order, CAST(p AS DOUBLE) AS paid_gmv,
+       CAST(l AS DOUBLE) AS line_gmv, {q.r2('l', 'p', num_scale=2, den_scale=2)} AS gmv_ratio
+FROM periods LEFT JOIN paid USING (yearmonth) LEFT JOIN line USING (yearmonth)""",
+    calendar=True,
+)

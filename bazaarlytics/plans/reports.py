@@ -109,6 +109,10 @@ def monthly_customers_approx(spark: SparkSession, location: str) -> DataFrame:
     return _ts(spark, location, timeseries.monthly_customers_approx)
 
 
+def monthly_paid_gmv(spark: SparkSession, location: str) -> DataFrame:
+    return _ts(spark, location, timeseries.monthly_paid_gmv)
+
+
 # Order status ---------------------------------------------------------------------------
 
 def order_status_breakdown(spark: SparkSession, location: str) -> DataFrame:
@@ -186,6 +190,10 @@ def reengagement_list(spark: SparkSession, location: str) -> DataFrame:
     return retention.reengagement_list(ctx.order_totals, ctx.segments)
 
 
+def repeat_purchase_gap(spark: SparkSession, location: str) -> DataFrame:
+    return retention.repeat_purchase_gap(context(spark, location).order_totals)
+
+
 def churn_driver_profile(spark: SparkSession, location: str) -> DataFrame:
     return profiles.churn_driver_profile(
         segment_summary(spark, location), delivery_by_segment(spark, location), review_by_segment(spark, location)

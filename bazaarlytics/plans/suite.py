@@ -20,11 +20,11 @@ from bazaarlytics.sources.sinks import publish, table_location
 # delivery, products, geography, quality.
 SUITE = (
     "monthly_trend", "yearly_trend", "monthly_seasonality", "weekday_pattern", "cumulative_metrics", "mom_growth",
-    "yoy_growth", "kpi_yoy", "gmv_moving_average", "monthly_customers_approx",
+    "yoy_growth", "kpi_yoy", "gmv_moving_average", "monthly_customers_approx", "monthly_paid_gmv",
     "order_status_breakdown", "order_success_rate", "order_outcome_rates",
     "customer_count", "first_order", "cohort_base", "avg_repeat_age", "cohort_retention", "cohort_matrix",
     "customer_segment", "segment_summary", "segment_distribution", "delivery_by_segment",
-    "top_categories_by_segment", "review_by_segment", "top_payment_by_segment", "reengagement_list",
+    "top_categories_by_segment", "review_by_segment", "top_payment_by_segment", "reengagement_list", "repeat_purchase_gap",
     "churn_driver_profile",
     "rfm_values", "rfm_scores", "rfm_segments", "rfm_summary", "customer_profile",
     "payment_type_distribution", "payment_type_share", "installment_analysis", "overall_aov",

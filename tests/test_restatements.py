@@ -45,6 +45,7 @@ RESTATED = {
     "yoy_growth": timeseries.YOY_GROWTH_SQL,
     "kpi_yoy": timeseries.KPI_YOY_SQL,
     "gmv_moving_average": timeseries.GMV_MOVING_AVERAGE_SQL,
+    "monthly_paid_gmv": timeseries.MONTHLY_PAID_GMV_SQL,
     "order_status_breakdown": overview.ORDER_STATUS_BREAKDOWN_SQL,
     "order_success_rate": overview.ORDER_SUCCESS_RATE_SQL,
     "order_outcome_rates": overview.ORDER_OUTCOME_RATES_SQL,
@@ -62,6 +63,7 @@ RESTATED = {
     "review_by_segment": retention.REVIEW_BY_SEGMENT_SQL,
     "top_payment_by_segment": retention.TOP_PAYMENT_BY_SEGMENT_SQL,
     "reengagement_list": retention.REENGAGEMENT_LIST_SQL,
+    "repeat_purchase_gap": retention.REPEAT_PURCHASE_GAP_SQL,
     "churn_driver_profile": profiles.CHURN_DRIVER_PROFILE_SQL,
     "customer_profile": profiles.CUSTOMER_PROFILE_SQL,
     "rfm_values": rfm.RFM_VALUES_SQL,
