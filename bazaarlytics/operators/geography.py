@@ -53,11 +53,16 @@ def customer_geography_folded(orders: DataFrame, buyers: DataFrame) -> DataFrame
 
 
 def seller_geography(fact: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Distinct active registered sellers and GMV per seller (state, city); unmatched lines in one NULL group."""
+    """Distinct active registered sellers and GMV per seller (state, city); unmatched lines in one NULL group.
+
+    GMV is reduced to one row per seller id before it meets the register, so the
+    line-grain fact is never joined on the skewed seller key.
+    """
+    per = fact.groupBy("seller_id").agg(F.sum("total_payment").alias("_gmv"))
     reg = sellers.select(F.col("seller_id").alias("_reg"), "seller_city", "seller_state")
-    j = fact.join(reg, fact["seller_id"] == reg["_reg"], "left")
+    j = per.join(reg, per["seller_id"] == reg["_reg"], "left")
     g = j.groupBy("seller_state", "seller_city").agg(
-        F.count_distinct("_reg").alias("total_seller"), F.sum("total_payment").alias("_gmv")
+        F.count_distinct("_reg").alias("total_seller"), F.sum("_gmv").alias("_gmv")
     )
     return g.select("seller_state", "seller_city", "total_seller", money("_gmv").alias("total_gmv")).orderBy(
         F.desc("total_seller"), F.asc_nulls_first("seller_state"), F.asc_nulls_first("seller_city")

@@ -66,14 +66,19 @@ def reference_integrity_report(tables) -> DataFrame:
     get = tables.raw if hasattr(tables, "raw") else tables.__getitem__
     parts = []
     for child, ccol, parent, pcol in RELATIONS:
-        keys = get(child).select(F.col(ccol).alias("_k")).where(F.col("_k").isNotNull())
+        # Child keys are counted first (partial aggregation), so a hot key is one row
+        # per task before it meets the parent keys.
+        keys = get(child).where(F.col(ccol).isNotNull()).groupBy(F.col(ccol).alias("_k")).agg(
+            F.count(F.lit(1)).alias("_n")
+        )
         parents = get(parent).select(F.col(pcol).alias("_k")).where(F.col("_k").isNotNull()).distinct()
         flagged = keys.join(parents.withColumn("_hit", F.lit(True)), "_k", "left")
+        dangling = F.col("_hit").isNull()
         parts.append(
             flagged.agg(
-                F.count(F.lit(1)).alias("child_rows"),
-                F.count(F.when(F.col("_hit").isNull(), 1)).alias("dangling_rows"),
-                F.count_distinct(F.when(F.col("_hit").isNull(), F.col("_k"))).alias("dangling_keys"),
+                F.coalesce(F.sum("_n"), F.lit(0)).alias("child_rows"),
+                F.coalesce(F.sum(F.when(dangling, F.col("_n"))), F.lit(0)).alias("dangling_rows"),
+                F.count(F.when(dangling, 1)).alias("dangling_keys"),
             ).select(F.lit(f"{child}.{ccol} -> {parent}.{pcol}").alias("relation"), "*")
         )
     out = parts[0]

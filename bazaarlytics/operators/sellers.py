@@ -12,11 +12,10 @@ order's review rows to keep the line-times-review pairing of the definition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaarlytics.functions import sqltext as q
-from bazaarlytics.functions.ranking import top_k_per_group
 from bazaarlytics.functions.ratios import money, pct
 from bazaarlytics.operators.sql_model import with_fact
 
@@ -35,19 +34,50 @@ def seller_count(fact: DataFrame) -> DataFrame:
     return fact.agg(F.count_distinct("seller_id").alias("total_seller"))
 
 
+def per_seller_totals(fact: DataFrame) -> DataFrame:
+    """Orders, persons, products, units and GMV per fact seller id (partial aggregates)."""
+    return fact.groupBy("seller_id").agg(
+        F.count_distinct("order_id").alias("total_order"),
+        F.count_distinct("customer_unique_id").alias("total_customer"),
+        F.count_distinct("product_id").alias("total_product"),
+        F.sum("qty_sold").alias("total_qty_sold"),
+        F.sum("total_payment").alias("_gmv"),
+    )
+
+
 def seller_summary_exact(fact: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Seller summary keeping the exact GMV in ``_gmv`` for ordering."""
-    reg = sellers.select(F.col("seller_id").alias("_reg"), "seller_city", "seller_state")
-    j = fact.join(reg, fact["seller_id"] == reg["_reg"], "left")
-    g = j.groupBy("_reg", "seller_city", "seller_state").agg(
+    """Seller summary keeping the exact GMV in ``_gmv`` for ordering.
+
+    The line-grain fact is never joined with the register: registered sellers are
+    matched after reduction to one row per seller, and the lines of unregistered
+    sellers (whose distinct counts must be taken over their union) are picked by a
+    semi-join with the small set of unregistered seller ids.  The GMV share divides by
+    a scalar subquery, not by a window over all sellers.
+    """
+    per = per_seller_totals(fact)
+    reg = sellers.select("seller_id", "seller_city", "seller_state")
+    registered = per.join(reg, "seller_id", "inner")
+    unknown_ids = per.select("seller_id").join(reg.select("seller_id"), "seller_id", "left_anti")
+    unknown = fact.join(unknown_ids, "seller_id", "left_semi").agg(
         F.count_distinct("order_id").alias("total_order"),
         F.count_distinct("customer_unique_id").alias("total_customer"),
         F.count_distinct("product_id").alias("total_product"),
         F.sum("qty_sold").alias("total_qty_sold"),
         F.sum("total_payment").alias("_gmv"),
+        F.count(F.lit(1)).alias("_lines"),
+    ).where(F.col("_lines") > 0).select(
+        F.lit(None).cast("string").alias("seller_id"),
+        F.lit(None).cast("string").alias("seller_city"),
+        F.lit(None).cast("string").alias("seller_state"),
+        "total_order", "total_customer", "total_product", "total_qty_sold", "_gmv",
     )
-    return g.select(
-        F.col("_reg").alias("seller_id"),
+    rows = registered.select(
+        "seller_id", "seller_city", "seller_state", "total_order", "total_customer", "total_product",
+        "total_qty_sold", "_gmv",
+    ).unionByName(unknown)
+    total = fact.agg(F.sum("total_payment")).scalar()
+    return rows.select(
+        "seller_id",
         "seller_city",
         "seller_state",
         "total_order",
@@ -55,7 +85,7 @@ def seller_summary_exact(fact: DataFrame, sellers: DataFrame) -> DataFrame:
         "total_product",
         "total_qty_sold",
         money("_gmv").alias("total_gmv"),
-        pct(F.col("_gmv"), F.sum("_gmv").over(Window.partitionBy())).alias("gmv_contribution"),
+        pct(F.col("_gmv"), total).alias("gmv_contribution"),
         "_gmv",
     )
 

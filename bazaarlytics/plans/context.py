@@ -1,9 +1,12 @@
 """A per-location build context: the fact, calendar and shared derived tables, built once.
 
 Reports of one location share the same fact, calendar, order-grain totals, customer
-segments and review reductions.  ``MarketContext`` builds each lazily and persists it
-(memory, spilling to disk), so a session that runs many reports scans and shuffles the
-exports once.  Persisted blocks lost with an executor are recomputed from lineage.
+segments and review reductions.  ``MarketContext`` builds each lazily and, by default,
+checkpoints it into the cluster's shared checkpoint folder: the table is written once,
+its lineage is cut (a lost executor costs a re-read, not a rebuild from the exports),
+and Spark keeps its partitioning, so the fact stays hash-partitioned on ``order_id``
+for the joins that follow.  ``materialize="persist"`` keeps the tables in executor
+memory and disk instead, ``"none"`` leaves them lazy.
 """
 
 from __future__ import annotations
@@ -14,20 +17,27 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaarlytics.operators import model
+from bazaarlytics.sources.sinks import ensure_checkpoint_dir
 from bazaarlytics.sources.tables import MarketTables
 
 _CONTEXTS: dict[tuple[int, str], "MarketContext"] = {}
 
 
 class MarketContext:
-    def __init__(self, spark: SparkSession, location: str, catalog: bool = False, persist: bool = True):
+    def __init__(self, spark: SparkSession, location: str, catalog: bool = False, persist: bool = True,
+                 materialize: str = "checkpoint"):
         self.spark = spark
         self.location = location
         self.tables = MarketTables(spark, location, catalog)
-        self._persist = persist
+        self._mode = materialize if persist else "none"
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self._persist else df
+        if self._mode == "checkpoint":
+            ensure_checkpoint_dir(self.spark)
+            return df.checkpoint(eager=True)
+        if self._mode == "persist":
+            return df.persist(StorageLevel.MEMORY_AND_DISK)
+        return df
 
     @cached_property
     def fact_ext(self) -> DataFrame:
@@ -84,7 +94,9 @@ class MarketContext:
     def unpersist(self) -> None:
         for name in ("fact_ext", "calendar", "order_totals", "segments", "review_orders", "seller_segments", "rfm"):
             if name in self.__dict__:
-                self.__dict__.pop(name).unpersist()
+                df = self.__dict__.pop(name)
+                if self._mode == "persist":
+                    df.unpersist()
 
 
 def context(spark: SparkSession, location: str) -> MarketContext:

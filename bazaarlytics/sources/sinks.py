@@ -29,6 +29,14 @@ def shared_dir(spark: SparkSession) -> str:
     return d
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point the context's reliable checkpoints at the shared folder."""
+    d = shared_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(d)
+    return d
+
+
 def output_root(spark: SparkSession) -> str:
     """Root folder of published tables: ``bazaarlytics.output.dir`` or a folder in the shared dir."""
     return spark.conf.get(OUTPUT_SETTING, None) or os.path.join(shared_dir(spark), "bazaarlytics-tables")
