@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from bazaarlytics.functions import sqltext as q
 from bazaarlytics.functions.ratios import exact_quotient, money, pct, rounded_ratio
 from bazaarlytics.functions.ranking import top_k_per_group
+from bazaarlytics.operators.model import AMOUNT
 from bazaarlytics.operators.sql_model import with_fact
 
 REPEAT, CHURN, ONE_TIME = "repeat customer", "churn customer", "one-time customer"
@@ -49,7 +50,7 @@ def cohort_base(orders: DataFrame) -> DataFrame:
     monthly = orders.groupBy(PERSON, F.date_format("purchase_date", "yyyy-MM").alias("order_month")).agg(
         F.count(F.lit(1)).alias("total_order"),
         F.sum("qty").alias("total_qty_sold"),
-        F.sum("gmv").alias("total_gmv"),
+        F.sum("gmv").cast(AMOUNT).alias("total_gmv"),
     )
     person = F.col(PERSON)
     cohort = F.when(person.isNotNull(), F.min("order_month").over(Window.partitionBy(PERSON)))
@@ -103,7 +104,7 @@ def segment_persons(orders: DataFrame, churn_months: int = 5) -> DataFrame:
         F.max("purchase_date").alias("last_order_date"),
         F.count(F.lit(1)).alias("total_order"),
         F.sum("qty").alias("total_qty_sold"),
-        F.sum("gmv").alias("total_gmv"),
+        F.sum("gmv").cast(AMOUNT).alias("total_gmv"),
     )
     cutoff = F.add_months(anchor_day(orders), -churn_months)
     segment = (

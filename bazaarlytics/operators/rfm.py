@@ -14,6 +14,7 @@ from pyspark.sql.types import DecimalType
 from bazaarlytics.functions import sqltext as q
 from bazaarlytics.functions.ranking import exact_ntile
 from bazaarlytics.functions.ratios import pct, rounded_ratio
+from bazaarlytics.operators.model import AMOUNT
 from bazaarlytics.operators.retention import PERSON, anchor_day
 from bazaarlytics.operators.sql_model import with_fact
 
@@ -25,7 +26,7 @@ def rfm_values(orders: DataFrame) -> DataFrame:
     per = orders.groupBy(PERSON).agg(
         F.max("purchase_date").alias("_last"),
         F.count(F.lit(1)).alias("frequency"),
-        F.sum("gmv").alias("monetary"),
+        F.sum("gmv").cast(AMOUNT).alias("monetary"),
     )
     return per.select(
         PERSON,
