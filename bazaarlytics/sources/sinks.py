@@ -60,3 +60,9 @@ def publish_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame
     """Publish ``df`` and return the published table, which has no lineage back to the inputs."""
     publish(df, path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
+    """Expose DataFrames to SQL as session views under the given names (replacing older ones)."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
