@@ -8,15 +8,14 @@ The store keeps, under one root folder:
 * ``batches/``: one row per applied batch (id, rows, touched buckets).
 
 Applying a batch writes its rows into ``raw`` (replacing that batch's partitions),
-then rebuilds the fact of exactly the buckets the batch touched from all raw rows of
-those buckets, and replaces those fact partitions (dynamic partition overwrite).  All
-rows of an order share a bucket, so an order's fact rows always see all of its units
-and payments, whenever they arrived; keys of untouched buckets stay as they are.
+rebuilds the fact rows of exactly the orders the batch touched from all raw rows of
+those orders, carries the other fact rows of the same buckets over unchanged, and
+replaces those bucket partitions (dynamic partition overwrite).  All rows of an order
+share a bucket, so an order's fact rows always see all of its units and payments,
+whenever they arrived; keys of untouched buckets stay as they are.
 Re-applying a batch, or re-running one that failed half-way, rewrites the same
 partitions with the same content, so every batch is idempotent.  Re-sent copies are
-removed by the fact build itself.  Because copies of an order are identical and units
-and payments only accumulate, a bucket's fact rows only appear or change; a rebuilt
-bucket is never emptier than before, so overwriting the touched partitions suffices.
+removed by the fact build itself.
 """
 
 from __future__ import annotations
@@ -28,6 +27,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from bazaarlytics.operators import model
+from bazaarlytics.sources.sinks import ensure_checkpoint_dir
 
 ORDER_EXPORTS = ("purchase_orders", "order_lines", "order_payments")
 DEFAULT_BUCKETS = 64
@@ -77,31 +77,51 @@ class FactStore:
             tagged = df.withColumns({"bucket": bucket_of(F.col("order_id"), self.buckets), "batch": F.lit(batch_id)})
             self._write_partitions(tagged, self._path("raw", name), ["bucket", "batch"])
             staged.append(
-                self.spark.read.parquet(self._path("raw", name)).where(F.col("batch") == batch_id).select("bucket")
+                self.spark.read.parquet(self._path("raw", name)).where(F.col("batch") == batch_id)
+                .select("order_id", "bucket")
             )
         if not staged:
             return
-        touched_df = staged[0]
+        touched_orders = staged[0]
         for s in staged[1:]:
-            touched_df = touched_df.unionByName(s)
+            touched_orders = touched_orders.unionByName(s)
+        touched_orders = touched_orders.distinct()
         # The touched bucket numbers: at most ``buckets`` small integers.
-        touched = sorted(r["bucket"] for r in touched_df.distinct().collect())
-        if touched:
-            self._rebuild(touched)
+        buckets = sorted(r["bucket"] for r in touched_orders.select("bucket").distinct().collect())
+        if buckets:
+            self._rebuild(buckets, touched_orders.select("order_id"))
         log = self.spark.createDataFrame(
-            [(batch_id, len(touched))], "batch_id long, touched_buckets int"
+            [(batch_id, len(buckets))], "batch_id long, touched_buckets int"
         ).withColumn("applied_at", F.current_timestamp())
         log.write.mode("overwrite").parquet(self._path("batches", f"applied_batch={batch_id}"))
 
-    def _rebuild(self, buckets: list[int]) -> None:
+    def _current_fact(self, buckets: list[int]) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self._path("fact")).where(F.col("bucket").isin(buckets))
+        except AnalysisException:
+            return None
+
+    def _rebuild(self, buckets: list[int], touched: DataFrame) -> None:
+        """Recompute the fact rows of the touched orders; carry the other rows of their buckets.
+
+        Only the touched orders go through the fact build (shuffles, aggregation, joins);
+        the untouched rows of the same buckets are read and written back as they are.
+        """
         from bazaarlytics.sources.schemas import SCHEMAS
 
-        orders = self._raw("purchase_orders", SCHEMAS["purchase_orders"], buckets)
-        lines = self._raw("order_lines", SCHEMAS["order_lines"], buckets)
-        payments = self._raw("order_payments", SCHEMAS["order_payments"], buckets)
-        fact = model.order_fact(orders, lines, payments, self.buyers)
-        fact = fact.withColumn("bucket", bucket_of(F.col("order_id"), self.buckets))
-        self._write_partitions(fact, self._path("fact"), ["bucket"])
+        def raw(name: str) -> DataFrame:
+            return self._raw(name, SCHEMAS[name], buckets).join(touched, "order_id", "left_semi")
+
+        rebuilt = model.order_fact(raw("purchase_orders"), raw("order_lines"), raw("order_payments"), self.buyers)
+        rebuilt = rebuilt.withColumn("bucket", bucket_of(F.col("order_id"), self.buckets))
+        current = self._current_fact(buckets)
+        if current is not None:
+            kept = current.join(touched, "order_id", "left_anti").select(*rebuilt.columns)
+            # A reliable checkpoint of the new bucket contents cuts the read of the old
+            # partitions out of the plan before they are overwritten.
+            ensure_checkpoint_dir(self.spark)
+            rebuilt = rebuilt.unionByName(kept).checkpoint(eager=True)
+        self._write_partitions(rebuilt, self._path("fact"), ["bucket"])
 
     def fact(self) -> DataFrame:
         """The maintained fact table (its 15 columns)."""

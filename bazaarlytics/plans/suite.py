@@ -1,8 +1,9 @@
 """The report suite: build the fact and calendar once, publish them, then run and publish every report.
 
-The fact and calendar are written first and every report reads the written copies,
-which cuts the lineage: a lost executor costs a re-read of the published fact, not a
-rebuild from the exports.  Reports run in dependency order (each one's inputs are
+The fact and calendar are built once and checkpointed into the shared folder, which
+cuts the lineage (a lost executor costs a re-read, not a rebuild from the exports) and
+keeps the fact partitioned on ``order_id``; they are then published as tables, and
+every report reads the checkpointed copies.  Reports run in dependency order (each one's inputs are
 built before it) and each is written under ``<output root>/reports/<name>``.
 """
 
@@ -41,19 +42,13 @@ SUITE = (
 
 
 def run_suite(spark: SparkSession, location: str, out_root: str) -> DataFrame:
-    """Run every report of ``SUITE`` on the exports at ``location``; returns (report, rows, path)."""
-    ctx = contexts.MarketContext(spark, location)
+    """Run every report of ``SUITE`` on the exports at ``location``; returns (step, report, rows, path)."""
+    ctx = contexts.MarketContext(spark, location, materialize="checkpoint")
+    contexts.install(spark, location, ctx)
     fact_path = os.path.join(out_root, "order_fact")
     calendar_path = os.path.join(out_root, "date_dimension")
-    fact_ext = ctx.fact_ext
-    publish(fact_ext, fact_path)
+    publish(ctx.fact, fact_path)
     publish(ctx.calendar, calendar_path)
-    ctx.unpersist()
-    ctx.adopt(
-        fact_ext=spark.read.schema(fact_ext.schema).parquet(fact_path),
-        calendar=spark.read.parquet(calendar_path),
-    )
-    contexts.install(spark, location, ctx)
     done = [("order_fact", spark.read.parquet(fact_path).count(), fact_path),
             ("date_dimension", spark.read.parquet(calendar_path).count(), calendar_path)]
     for name in SUITE:
