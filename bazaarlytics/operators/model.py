@@ -126,9 +126,7 @@ def item_summary(lines: DataFrame) -> DataFrame:
 def valid_orders(orders: DataFrame) -> DataFrame:
     """Orders that did not fail (status not NULL, not canceled or unavailable), dates renamed."""
     status = F.col("order_status")
-    return drop_copies(orders, "purchase_orders").where(
-        status.isNotNull() & ~status.isin(*FAILED_STATUSES)
-    ).select(
+    valid = orders.where(status.isNotNull() & ~status.isin(*FAILED_STATUSES)).select(
         "order_id",
         "customer_id",
         "order_status",
@@ -136,6 +134,7 @@ def valid_orders(orders: DataFrame) -> DataFrame:
         F.col("order_delivered_customer_date").alias("delivered_date"),
         F.col("order_estimated_delivery_date").alias("estimated_date"),
     )
+    return drop_copies(valid, "purchase_orders")
 
 
 def fact_lines(

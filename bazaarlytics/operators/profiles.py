@@ -31,7 +31,7 @@ def customer_profile(
     Both picks are ``min_by`` aggregates (partial, skew-safe) rather than windows, so a
     person with very many orders never lands whole in one task.
     """
-    stamps = raw_orders.select("order_id", "order_purchase_timestamp").dropDuplicates(["order_id"])
+    stamps = raw_orders.select("order_id", "order_purchase_timestamp").distinct()
     person_orders = orders.where(F.col(PERSON).isNotNull()).select(PERSON, "order_id", "customer_id", "payment_type")
     timed = person_orders.join(stamps, "order_id", "inner")
     latest = timed.groupBy(PERSON).agg(

@@ -39,8 +39,9 @@ def review_per_order(reviews: DataFrame) -> DataFrame:
 
 def payment_item_reconciliation(orders: DataFrame, lines: DataFrame, payments: DataFrame) -> DataFrame:
     """Orders whose paid total differs from their units' price plus freight, or lacking either."""
-    o = drop_copies(orders, "purchase_orders").select("order_id", "order_status")
-    items = drop_copies(lines, "order_lines").groupBy("order_id").agg(
+    o = drop_copies(orders, "purchase_orders", ["order_id", "order_status"])
+    units = drop_copies(lines, "order_lines", ["order_id", "order_item_id", "price", "freight_value"])
+    items = units.groupBy("order_id").agg(
         F.sum(F.col("price") + F.col("freight_value")).cast("decimal(22,2)").alias("item_total")
     )
     paid = payments.groupBy("order_id").agg(F.sum("payment_value").cast("decimal(22,2)").alias("paid_total"))

@@ -27,10 +27,15 @@ def read_table(spark: SparkSession, location: str, name: str, catalog: bool = Fa
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(location, name))
 
 
-def drop_copies(df: DataFrame, name: str) -> DataFrame:
-    """Remove re-sent copies of rows: rows equal in the table's copy key are identical."""
-    keys = COPY_KEYS.get(name)
-    return df.dropDuplicates(list(keys)) if keys else df
+def drop_copies(df: DataFrame, name: str, columns: tuple[str, ...] | list[str] | None = None) -> DataFrame:
+    """Remove re-sent copies (exact repeated rows) of an export, keeping ``columns`` if given.
+
+    Planned as a key-only hash aggregate.  Rows equal in the export's copy key are
+    identical, so projecting before removing copies gives the same rows.
+    """
+    if name not in COPY_KEYS:
+        return df.select(*columns) if columns else df
+    return (df.select(*columns) if columns else df).distinct()
 
 
 class MarketTables:
