@@ -158,9 +158,15 @@ def fact_lines(
         F.col("order_delivered_customer_date").cast("date").alias("delivered_date"),
         F.col("order_estimated_delivery_date").cast("date").alias("estimated_date"),
     )
-    # Copies of an order are identical rows: a key-only aggregate removes them and leaves
-    # the orders hash-partitioned on ``order_id`` for the joins below.
-    persons = valid.join(buyers.select("customer_id", "customer_unique_id"), "customer_id", "left").distinct()
+    # Copies of an order are identical rows: a key-only aggregate removes them.  It runs
+    # after the shuffle on ``order_id`` that the join with the units needs anyway, so both
+    # join sides, and the fact whichever side a join is built from, are hash-partitioned
+    # on ``order_id``.
+    persons = (
+        valid.join(buyers.select("customer_id", "customer_unique_id"), "customer_id", "left")
+        .repartition("order_id")
+        .distinct()
+    )
     items = _line_aggregates(_unit_lines(lines), with_first_unit)
     fact = items.join(persons, "order_id", "inner").join(payment_summary(payments), "order_id", "left")
     cols = list(FACT_COLUMNS) + (["unit_price", "unit_freight"] if with_first_unit else [])

@@ -98,6 +98,31 @@ def product_dimension(products: DataFrame, translations: DataFrame) -> DataFrame
     return j.select("product_id", "product_category_name", "category_name_english", *PRODUCT_ATTRIBUTES)
 
 
+
+def category_translated_summary(summary: DataFrame, translations: DataFrame) -> DataFrame:
+    """Orders, GMV and mean unit price per category under its English name, highest GMV first.
+
+    A category without a translation keeps its own name.  The translation table is
+    first reduced to one English name per category (the smallest, if a category is
+    listed more than once), so the join cannot repeat lines; it has one row per
+    category, and the lines are mapped to English names before grouping so orders
+    spanning two categories with one English name count once.
+    """
+    names = translations.groupBy(F.col("product_category_name").alias("_cat")).agg(
+        F.min("product_category_name_english").alias("_english")
+    )
+    mapped = summary.join(names, summary["category_name"] == names["_cat"], "left").withColumn(
+        "category_name", F.coalesce("_english", "category_name")
+    )
+    g = _by_category(mapped)
+    return g.select(
+        F.col("category_name").alias("category_name_english"),
+        "total_order",
+        F.round("_gmv", 2).cast("double").alias("gmv_value"),
+        rounded_ratio("_ps", "_pn").alias("avg_price"),
+    ).orderBy(F.desc_nulls_last("gmv_value"), F.asc_nulls_first("category_name_english"))
+
+
 # ---------------------------------------------------------------------------------------
 # DuckDB restatements.
 
@@ -156,3 +181,15 @@ FROM catalog_products p
 LEFT JOIN category_translation t ON t.product_category_name = p.product_category_name
 """
 
+CATEGORY_TRANSLATED_SUMMARY_SQL = f"""
+WITH {_PS},
+names AS (SELECT product_category_name, min(product_category_name_english) AS english
+          FROM category_translation GROUP BY product_category_name),
+m AS (SELECT coalesce(n.english, ps.category_name) AS category_name_english, ps.*
+      FROM ps LEFT JOIN names n ON n.product_category_name = ps.category_name)
+SELECT category_name_english, CAST(count(DISTINCT order_id) AS BIGINT) AS total_order,
+       CAST(sum(total_gmv) AS DOUBLE) AS gmv_value,
+       {q.r2('sum(price)', 'count(price)', num_scale=2)} AS avg_price
+FROM m GROUP BY category_name_english
+ORDER BY gmv_value DESC NULLS LAST, category_name_english ASC NULLS FIRST
+"""

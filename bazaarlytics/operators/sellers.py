@@ -234,6 +234,35 @@ def seller_late_flags(fact: DataFrame, windows: tuple[int, int] = (30, 60), thre
     ).where(F.col("flag").isNotNull()).orderBy("seller_id")
 
 
+
+def seller_monthly_late_rate(fact: DataFrame) -> DataFrame:
+    """Per seller and delivery month: delivered orders, late orders, late rate and worst lateness.
+
+    The trend behind the late flags.  Delivery and estimated dates belong to the
+    order, so the lines are first reduced to one row per (seller, month, order); that key
+    contains ``order_id``, the fact's partitioning, so the reduction needs no shuffle,
+    and the per-(seller, month) counts that follow are plain partial aggregates that
+    also split a dominant seller's orders over all tasks before the exchange.
+    """
+    delivered = fact.where(F.col("delivered_date").isNotNull())
+    per_order = delivered.groupBy(
+        "seller_id", F.date_format("delivered_date", "yyyy-MM").alias("yearmonth"), "order_id"
+    ).agg(F.max(_late()).alias("_late_days"))
+    g = per_order.groupBy("seller_id", "yearmonth").agg(
+        F.count(F.lit(1)).alias("total_delivered_order"),
+        F.count(F.when(F.col("_late_days") > 0, F.lit(1))).alias("total_late_order"),
+        F.max("_late_days").alias("max_late_time"),
+    )
+    return g.select(
+        "seller_id",
+        "yearmonth",
+        "total_delivered_order",
+        "total_late_order",
+        pct("total_late_order", "total_delivered_order").alias("late_time_rate"),
+        "max_late_time",
+    ).orderBy("seller_id", "yearmonth")
+
+
 # ---------------------------------------------------------------------------------------
 # DuckDB restatements: line-by-review pairs are formed by a plain LEFT JOIN.
 
@@ -339,3 +368,16 @@ SELECT seller_id, CAST(o30 AS BIGINT) AS orders_30d, {q.pct('l30', 'o30')} AS la
        CAST(o60 AS BIGINT) AS orders_60d, {q.pct('l60', 'o60')} AS late_rate_60d, flag
 FROM fl WHERE flag IS NOT NULL"""
 )
+
+SELLER_MONTHLY_LATE_RATE_SQL = with_fact(
+    f""",
+d AS (SELECT seller_id, strftime(delivered_date, '%Y-%m') AS yearmonth, order_id,
+             max(delivered_date - estimated_date) AS late_days
+      FROM fact WHERE delivered_date IS NOT NULL GROUP BY ALL),
+g AS (SELECT seller_id, yearmonth, count(*) AS n, count(*) FILTER (WHERE late_days > 0) AS l,
+             max(late_days) AS m
+      FROM d GROUP BY seller_id, yearmonth)
+SELECT seller_id, yearmonth, CAST(n AS BIGINT) AS total_delivered_order, CAST(l AS BIGINT) AS total_late_order,
+       {q.pct('l', 'n')} AS late_time_rate, CAST(m AS INTEGER) AS max_late_time
+FROM g ORDER BY seller_id, yearmonth"""
+)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from bazaarlytics.functions.ratios import growth, money, pct, rounded_ratio, share_of_total
 from bazaarlytics.functions import sqltext as q
-from bazaarlytics.operators.sql_model import with_fact
+from bazaarlytics.operators.sql_model import ORDER_FACT_ALLOCATED_SQL, with_fact
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
@@ -218,6 +218,24 @@ def monthly_paid_gmv(calendar: DataFrame, orders: DataFrame) -> DataFrame:
     ).orderBy("yearmonth")
 
 
+
+def monthly_trend_allocated(calendar: DataFrame, orders: DataFrame, allocated: DataFrame) -> DataFrame:
+    """The monthly trend with GMV taken from the allocated fact instead of the repeated payment.
+
+    Each order's payment is split over its lines (``allocate_payment``), so a month's
+    GMV is what its orders paid, and ``avg_gmv`` is the mean share of one paid line.
+    The shares are first summed per order; the allocated fact is partitioned on
+    ``order_id`` like the fact it comes from, so that step does not shuffle, and the
+    join with the order-grain totals is a one-to-one join at order grain.
+    """
+    per_order = allocated.groupBy("order_id").agg(
+        F.sum("allocated_payment").alias("gmv"),
+        F.count("allocated_payment").alias("paid_lines"),
+    )
+    o = orders.drop("gmv", "paid_lines").join(per_order, "order_id", "left").fillna(0, subset=["paid_lines"])
+    return _trend(monthly_totals(calendar, o), "yearmonth")
+
+
 # ---------------------------------------------------------------------------------------
 # DuckDB restatements (line grain, no order-grain shortcut).
 
@@ -342,3 +360,33 @@ SELECT yearmonth, CAST(coalesce(n, 0) AS BIGINT) AS total_order, CAST(p AS DOUBL
 FROM periods LEFT JOIN paid USING (yearmonth) LEFT JOIN line USING (yearmonth)""",
     calendar=True,
 )
+
+MONTHLY_TREND_ALLOCATED_SQL = with_fact(
+    f""",
+alloc AS ({ORDER_FACT_ALLOCATED_SQL}),
+lines AS (SELECT f.*, a.allocated_payment FROM fact f JOIN alloc a USING (order_id, product_id, seller_id)),
+periods AS (SELECT DISTINCT strftime(fulldate, '%Y-%m') AS yearmonth FROM calendar),
+totals AS (
+    SELECT strftime(purchase_date, '%Y-%m') AS yearmonth,
+           count(DISTINCT order_id) AS orders,
+           count(DISTINCT customer_unique_id) AS customers,
+           sum(qty_sold) AS qty,
+           sum(allocated_payment) AS gmv,
+           count(*) AS lines,
+           count(allocated_payment) AS paid_lines
+    FROM lines GROUP BY 1
+),
+t AS (
+    SELECT p.yearmonth, coalesce(orders, 0) AS orders, coalesce(customers, 0) AS customers, qty, gmv,
+           coalesce(lines, 0) AS lines, coalesce(paid_lines, 0) AS paid_lines
+    FROM periods p LEFT JOIN totals USING (yearmonth)
+)
+SELECT yearmonth, CAST(orders AS BIGINT) AS total_order, CAST(customers AS BIGINT) AS total_customer,
+       {q.growth('customers', 'yearmonth')} AS growth_customer,
+       CAST(qty AS BIGINT) AS total_qty_sold, {q.growth('qty', 'yearmonth')} AS growth_qty,
+       {q.r2('qty', 'lines')} AS avg_qty,
+       CAST(gmv AS DOUBLE) AS total_gmv, {q.growth('gmv', 'yearmonth', scale=2)} AS growth_gmv,
+       {q.r2('gmv', 'paid_lines', num_scale=2)} AS avg_gmv
+FROM t ORDER BY yearmonth""",
+    calendar=True,
+)

@@ -2,15 +2,25 @@
 
 Reports of one location share the same fact, calendar, order-grain totals, customer
 segments and review reductions.  ``MarketContext`` builds each lazily and, by default,
-checkpoints it into the cluster's shared checkpoint folder: the table is written once,
-its lineage is cut (a lost executor costs a re-read, not a rebuild from the exports),
-and Spark keeps its partitioning, so the fact stays hash-partitioned on ``order_id``
-for the joins that follow.  ``materialize="persist"`` keeps the tables in executor
-memory and disk instead, ``"none"`` leaves them lazy.
+checkpoints it into the cluster's shared checkpoint folder: the table is written once
+and its lineage is cut (a lost executor costs a re-read, not a rebuild from the exports).
+
+A checkpoint records the partitioning of the plan that produced it, but an adaptive
+plan reports none, so a table checkpointed from an adaptive run is shuffled again by
+every later aggregate, window or join on its key.  The three tables keyed by order
+(the fact, the order-grain totals and the per-order review reduction) are therefore
+checkpointed from a static plan: each lands hash-partitioned on ``order_id`` into
+``spark.sql.shuffle.partitions`` parts, so grouping the fact by order, windows over an
+order's lines, and joins among the three need no further exchange.  Their builds join
+on order and customer ids, which are not skewed, so they lose nothing from adaptive
+skew handling; tables keyed by person keep the adaptive plan.
+``materialize="persist"`` keeps the tables in executor memory and disk instead,
+``"none"`` leaves them lazy.
 """
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -22,6 +32,19 @@ from bazaarlytics.sources.tables import MarketTables
 
 _CONTEXTS: dict[tuple[int, str], "MarketContext"] = {}
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
+
+@contextmanager
+def _static_planning(spark: SparkSession):
+    """Plan the queries started inside without adaptive execution, then restore the setting."""
+    before = spark.conf.get(_ADAPTIVE)
+    spark.conf.set(_ADAPTIVE, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(_ADAPTIVE, before)
+
 
 class MarketContext:
     def __init__(self, spark: SparkSession, location: str, catalog: bool = False, persist: bool = True,
@@ -31,9 +54,14 @@ class MarketContext:
         self.tables = MarketTables(spark, location, catalog)
         self._mode = materialize if persist else "none"
 
-    def _keep(self, df: DataFrame) -> DataFrame:
+    def _keep(self, df: DataFrame, by_order: bool = False) -> DataFrame:
+        """Materialize ``df``; with ``by_order`` its ``order_id`` partitioning is kept."""
         if self._mode == "checkpoint":
             ensure_checkpoint_dir(self.spark)
+            if by_order:
+                with _static_planning(self.spark):
+                    # A fresh Dataset, so its physical plan is made under the static setting.
+                    return df.select("*").checkpoint(eager=True)
             return df.checkpoint(eager=True)
         if self._mode == "persist":
             return df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -45,7 +73,8 @@ class MarketContext:
         t = self.tables
         return self._keep(
             model.fact_lines(t.raw("purchase_orders"), t.raw("order_lines"), t.payments, t.buyers,
-                             with_first_unit=True)
+                             with_first_unit=True),
+            by_order=True,
         )
 
     @property
@@ -60,7 +89,7 @@ class MarketContext:
     def order_totals(self) -> DataFrame:
         from bazaarlytics.operators.timeseries import order_grain
 
-        return self._keep(order_grain(self.fact))
+        return self._keep(order_grain(self.fact), by_order=True)
 
     @cached_property
     def segments(self) -> DataFrame:
@@ -72,7 +101,7 @@ class MarketContext:
     def review_orders(self) -> DataFrame:
         from bazaarlytics.operators.quality import review_per_order
 
-        return self._keep(review_per_order(self.tables.reviews))
+        return self._keep(review_per_order(self.tables.reviews), by_order=True)
 
     @cached_property
     def seller_segments(self) -> DataFrame:

@@ -113,6 +113,11 @@ def monthly_paid_gmv(spark: SparkSession, location: str) -> DataFrame:
     return _ts(spark, location, timeseries.monthly_paid_gmv)
 
 
+def monthly_trend_allocated(spark: SparkSession, location: str) -> DataFrame:
+    ctx = context(spark, location)
+    return timeseries.monthly_trend_allocated(ctx.calendar, ctx.order_totals, model.allocate_payment(ctx.fact))
+
+
 # Order status ---------------------------------------------------------------------------
 
 def order_status_breakdown(spark: SparkSession, location: str) -> DataFrame:
@@ -292,6 +297,10 @@ def seller_late_flags(spark: SparkSession, location: str) -> DataFrame:
     return sellers.seller_late_flags(context(spark, location).fact)
 
 
+def seller_monthly_late_rate(spark: SparkSession, location: str) -> DataFrame:
+    return sellers.seller_monthly_late_rate(context(spark, location).fact)
+
+
 # Delivery ------------------------------------------------------------------------------------
 
 def delivery_performance(spark: SparkSession, location: str) -> DataFrame:
@@ -339,6 +348,11 @@ def category_price_range(spark: SparkSession, location: str) -> DataFrame:
     return products.category_price_range(product_summary(spark, location))
 
 
+def category_translated_summary(spark: SparkSession, location: str) -> DataFrame:
+    t = context(spark, location).tables
+    return products.category_translated_summary(product_summary(spark, location), t.translations)
+
+
 def lowest_rated_category_sellers(spark: SparkSession, location: str) -> DataFrame:
     ctx = context(spark, location)
     return products.lowest_rated_category_sellers(product_summary(spark, location), ctx.review_orders)

@@ -22,6 +22,7 @@ from bazaarlytics.sources.sinks import publish, table_location
 SUITE = (
     "monthly_trend", "yearly_trend", "monthly_seasonality", "weekday_pattern", "cumulative_metrics", "mom_growth",
     "yoy_growth", "kpi_yoy", "gmv_moving_average", "monthly_customers_approx", "monthly_paid_gmv",
+    "monthly_trend_allocated",
     "order_status_breakdown", "order_success_rate", "order_outcome_rates",
     "customer_count", "first_order", "cohort_base", "avg_repeat_age", "cohort_retention", "cohort_matrix",
     "customer_segment", "segment_summary", "segment_distribution", "delivery_by_segment",
@@ -31,11 +32,11 @@ SUITE = (
     "payment_type_distribution", "payment_type_share", "installment_analysis", "overall_aov",
     "seller_count", "seller_summary", "top_sellers_by_gmv", "top_sellers_by_repeat", "seller_segment",
     "seller_segment_summary", "seller_late_rate", "near_threshold_underperformers", "seller_scorecard",
-    "seller_late_flags",
+    "seller_late_flags", "seller_monthly_late_rate",
     "delivery_performance", "late_buckets", "monthly_delivery_trend", "lead_time_quantiles",
     "lead_time_same_state", "severe_delay_concentration",
     "product_summary", "top_categories_by_gmv", "top_categories_by_orders", "category_price_range",
-    "lowest_rated_category_sellers", "product_dimension",
+    "category_translated_summary", "lowest_rated_category_sellers", "product_dimension",
     "customer_geography", "top_states", "customer_geography_folded", "seller_geography",
     "review_per_order", "payment_item_reconciliation", "reference_integrity_report",
 )

@@ -3,6 +3,8 @@ single-partition window over persons), and results independent of partitioning a
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,6 +70,29 @@ def test_units_are_shuffled_once(spark):
     assert plan.count("Exchange hashpartitioning(order_id") == 3, plan
 
 
+def test_order_keyed_tables_stay_partitioned_on_order_id(spark):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    ctx = MarketContext(spark, data_dir("sf0.01"))
+    for df in (ctx.fact, ctx.order_totals, ctx.review_orders):
+        partitioning = df._jdf.queryExecution().executedPlan().outputPartitioning().toString()
+        assert partitioning.startswith("hashpartitioning(order_id"), partitioning
+    assert spark.conf.get("spark.sql.adaptive.enabled") == adaptive
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        reuse = {
+            "order grain": order_grain(ctx.fact),
+            "allocation": model.allocate_payment(ctx.fact),
+            "review join": ctx.fact.join(ctx.review_orders, "order_id", "left"),
+            "seller month late": sellers.seller_monthly_late_rate(ctx.fact),
+        }
+        for name, df in reuse.items():
+            # No exchange may have order_id among its keys: the tables already cluster it.
+            assert not re.search(r"Exchange hashpartitioning\([^)]*order_id", _plan(df)), name
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    ctx.unpersist()
+
+
 def test_person_ranking_has_no_single_partition_window(spark):
     ctx = MarketContext(spark, data_dir("sf0.01"), persist=False)
     plan = _plan(rfm_scores(rfm_values(ctx.order_totals)))

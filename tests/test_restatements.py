@@ -46,6 +46,7 @@ RESTATED = {
     "kpi_yoy": timeseries.KPI_YOY_SQL,
     "gmv_moving_average": timeseries.GMV_MOVING_AVERAGE_SQL,
     "monthly_paid_gmv": timeseries.MONTHLY_PAID_GMV_SQL,
+    "monthly_trend_allocated": timeseries.MONTHLY_TREND_ALLOCATED_SQL,
     "order_status_breakdown": overview.ORDER_STATUS_BREAKDOWN_SQL,
     "order_success_rate": overview.ORDER_SUCCESS_RATE_SQL,
     "order_outcome_rates": overview.ORDER_OUTCOME_RATES_SQL,
@@ -84,6 +85,7 @@ RESTATED = {
     "near_threshold_underperformers": sellers.NEAR_THRESHOLD_UNDERPERFORMERS_SQL,
     "seller_scorecard": sellers.SELLER_SCORECARD_SQL,
     "seller_late_flags": sellers.SELLER_LATE_FLAGS_SQL,
+    "seller_monthly_late_rate": sellers.SELLER_MONTHLY_LATE_RATE_SQL,
     "delivery_performance": delivery.DELIVERY_PERFORMANCE_SQL,
     "late_buckets": delivery.LATE_BUCKETS_SQL,
     "monthly_delivery_trend": delivery.MONTHLY_DELIVERY_TREND_SQL,
@@ -93,6 +95,7 @@ RESTATED = {
     "top_categories_by_gmv": products.TOP_CATEGORIES_BY_GMV_SQL,
     "top_categories_by_orders": products.TOP_CATEGORIES_BY_ORDERS_SQL,
     "category_price_range": products.CATEGORY_PRICE_RANGE_SQL,
+    "category_translated_summary": products.CATEGORY_TRANSLATED_SUMMARY_SQL,
     "lowest_rated_category_sellers": products.LOWEST_RATED_CATEGORY_SELLERS_SQL,
     "product_dimension": products.PRODUCT_DIMENSION_SQL,
     "customer_geography": geography.CUSTOMER_GEOGRAPHY_SQL,
