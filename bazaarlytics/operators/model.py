@@ -178,9 +178,12 @@ def order_fact(orders: DataFrame, lines: DataFrame, payments: DataFrame, buyers:
     return fact_lines(orders, lines, payments, buyers)
 
 
-def allocate_payment(fact: DataFrame) -> DataFrame:
+def allocate_payment(fact: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Split each order's payment over its fact rows in proportion to ``actual_price``.
 
+    ``carry`` names further fact columns to keep beside the share, so a report can use
+    them without joining the shares back to the fact.
+
     Every row gets the floor of its share in whole cents (an equal share when the
     order's prices total zero); the cents left over go to the row with the smallest
     ``(product_id, seller_id)``, so the shares add up to the payment exactly.  The
@@ -192,6 +195,7 @@ def allocate_payment(fact: DataFrame) -> DataFrame:
         "order_id",
         "product_id",
         "seller_id",
+        *carry,
         (F.col("total_payment") * 100).cast("decimal(38,0)").alias("_p"),
         (F.col("actual_price") * 100).cast("decimal(38,0)").alias("_a"),
     ).withColumns({"_s": F.sum("_a").over(by_order), "_n": F.count(F.lit(1)).over(by_order)})
@@ -205,6 +209,7 @@ def allocate_payment(fact: DataFrame) -> DataFrame:
         "order_id",
         "product_id",
         "seller_id",
+        *carry,
         F.when(F.col("_p").isNotNull(), (alloc.cast("decimal(22,0)") / 100).cast(AMOUNT)).alias(
             "allocated_payment"
         ),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from bazaarlytics.functions import sqltext as q
 from bazaarlytics.functions.ratios import money, pct
-from bazaarlytics.operators.sql_model import with_fact
+from bazaarlytics.operators.sql_model import ORDER_FACT_ALLOCATED_SQL, with_fact
 
 TOP, POTENTIAL, RISKY, UNDER = "top seller", "potential seller", "risky seller", "underperformed"
 
@@ -263,6 +263,29 @@ def seller_monthly_late_rate(fact: DataFrame) -> DataFrame:
     ).orderBy("seller_id", "yearmonth")
 
 
+
+def seller_monthly_gmv(allocated: DataFrame) -> DataFrame:
+    """Per seller and purchase month: orders, units and GMV from the allocated payments.
+
+    ``allocated`` is the allocated fact carrying ``purchase_date`` and ``qty_sold``; a
+    seller's GMV is its lines' shares of their orders' payments, so the sellers of one
+    order together receive what the order paid.  Lines are reduced per (seller, month,
+    order) first, which keeps the fact's ``order_id`` partitioning, then summed per
+    (seller, month) with partial aggregation.
+    """
+    per_order = allocated.groupBy(
+        "seller_id", F.date_format("purchase_date", "yyyy-MM").alias("yearmonth"), "order_id"
+    ).agg(F.sum("qty_sold").alias("_qty"), F.sum("allocated_payment").alias("_gmv"))
+    g = per_order.groupBy("seller_id", "yearmonth").agg(
+        F.count(F.lit(1)).alias("total_order"),
+        F.sum("_qty").alias("total_qty_sold"),
+        F.sum("_gmv").alias("_gmv"),
+    )
+    return g.select(
+        "seller_id", "yearmonth", "total_order", "total_qty_sold", money("_gmv").alias("total_gmv")
+    ).orderBy("seller_id", "yearmonth")
+
+
 # ---------------------------------------------------------------------------------------
 # DuckDB restatements: line-by-review pairs are formed by a plain LEFT JOIN.
 
@@ -381,3 +404,15 @@ SELECT seller_id, yearmonth, CAST(n AS BIGINT) AS total_delivered_order, CAST(l
        {q.pct('l', 'n')} AS late_time_rate, CAST(m AS INTEGER) AS max_late_time
 FROM g ORDER BY seller_id, yearmonth"""
 )
+
+SELLER_MONTHLY_GMV_SQL = with_fact(
+    f""",
+alloc AS ({ORDER_FACT_ALLOCATED_SQL}),
+lines AS (SELECT f.seller_id, f.order_id, f.purchase_date, f.qty_sold, a.allocated_payment
+          FROM fact f JOIN alloc a USING (order_id, product_id, seller_id))
+SELECT seller_id, strftime(purchase_date, '%Y-%m') AS yearmonth,
+       CAST(count(DISTINCT order_id) AS BIGINT) AS total_order,
+       CAST(sum(qty_sold) AS BIGINT) AS total_qty_sold,
+       CAST(sum(allocated_payment) AS DOUBLE) AS total_gmv
+FROM lines GROUP BY ALL ORDER BY seller_id, yearmonth"""
+)

@@ -301,6 +301,11 @@ def seller_monthly_late_rate(spark: SparkSession, location: str) -> DataFrame:
     return sellers.seller_monthly_late_rate(context(spark, location).fact)
 
 
+def seller_monthly_gmv(spark: SparkSession, location: str) -> DataFrame:
+    fact = context(spark, location).fact
+    return sellers.seller_monthly_gmv(model.allocate_payment(fact, carry=("purchase_date", "qty_sold")))
+
+
 # Delivery ------------------------------------------------------------------------------------
 
 def delivery_performance(spark: SparkSession, location: str) -> DataFrame:

@@ -32,7 +32,7 @@ SUITE = (
     "payment_type_distribution", "payment_type_share", "installment_analysis", "overall_aov",
     "seller_count", "seller_summary", "top_sellers_by_gmv", "top_sellers_by_repeat", "seller_segment",
     "seller_segment_summary", "seller_late_rate", "near_threshold_underperformers", "seller_scorecard",
-    "seller_late_flags", "seller_monthly_late_rate",
+    "seller_late_flags", "seller_monthly_late_rate", "seller_monthly_gmv",
     "delivery_performance", "late_buckets", "monthly_delivery_trend", "lead_time_quantiles",
     "lead_time_same_state", "severe_delay_concentration",
     "product_summary", "top_categories_by_gmv", "top_categories_by_orders", "category_price_range",

@@ -84,6 +84,9 @@ def test_order_keyed_tables_stay_partitioned_on_order_id(spark):
             "allocation": model.allocate_payment(ctx.fact),
             "review join": ctx.fact.join(ctx.review_orders, "order_id", "left"),
             "seller month late": sellers.seller_monthly_late_rate(ctx.fact),
+            "seller month gmv": sellers.seller_monthly_gmv(
+                model.allocate_payment(ctx.fact, carry=("purchase_date", "qty_sold"))
+            ),
         }
         for name, df in reuse.items():
             # No exchange may have order_id among its keys: the tables already cluster it.
@@ -129,3 +132,19 @@ def test_fact_key_is_unique(spark):
     fact = reports.order_fact(spark, data_dir("odd"))
     assert fact.count() == fact.select("order_id", "product_id", "seller_id").distinct().count()
     assert set(fact.columns) == set(model.FACT_COLUMNS)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_seller_monthly_gmv_adds_up_to_paid_gmv(spark, folder):
+    loc = data_dir(folder)
+    per_seller = reports.seller_monthly_gmv(spark, loc).groupBy("yearmonth").agg(
+        F.round(F.sum("total_gmv"), 2).alias("gmv")
+    )
+    paid = {r["yearmonth"]: r["paid_gmv"] for r in reports.monthly_paid_gmv(spark, loc).collect()}
+    got = {r["yearmonth"]: r["gmv"] for r in per_seller.collect()}
+    assert got, folder
+    for month, gmv in got.items():
+        assert paid[month] == pytest.approx(gmv, abs=0.005), month
+    trend = {r["yearmonth"]: r["total_gmv"] for r in reports.monthly_trend_allocated(spark, loc).collect()}
+    for month, amount in paid.items():
+        assert trend[month] == amount, month

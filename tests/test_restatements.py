@@ -86,6 +86,7 @@ RESTATED = {
     "seller_scorecard": sellers.SELLER_SCORECARD_SQL,
     "seller_late_flags": sellers.SELLER_LATE_FLAGS_SQL,
     "seller_monthly_late_rate": sellers.SELLER_MONTHLY_LATE_RATE_SQL,
+    "seller_monthly_gmv": sellers.SELLER_MONTHLY_GMV_SQL,
     "delivery_performance": delivery.DELIVERY_PERFORMANCE_SQL,
     "late_buckets": delivery.LATE_BUCKETS_SQL,
     "monthly_delivery_trend": delivery.MONTHLY_DELIVERY_TREND_SQL,
