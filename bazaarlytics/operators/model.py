@@ -95,12 +95,13 @@ UNIT_COLUMNS = ("order_id", "order_item_id", "product_id", "seller_id", "price",
 
 
 def _unit_lines(lines: DataFrame) -> DataFrame:
-    """Units without re-sent copies, hash-partitioned on ``order_id``.
+    """Units without re-sent copies.
 
     Copies are identical rows, so a key-only (hash) aggregate over the used columns
-    removes them; it needs no further shuffle after the repartition on ``order_id``.
+    removes them.  Spark runs it partially inside every task before its shuffle, so
+    however many copies of one unit arrive, each task sends on at most one of them.
     """
-    return lines.select(*UNIT_COLUMNS).repartition("order_id").distinct()
+    return lines.select(*UNIT_COLUMNS).distinct()
 
 
 def _line_aggregates(units: DataFrame, with_first_unit: bool) -> DataFrame:
@@ -158,16 +159,21 @@ def fact_lines(
         F.col("order_delivered_customer_date").cast("date").alias("delivered_date"),
         F.col("order_estimated_delivery_date").cast("date").alias("estimated_date"),
     )
-    # Copies of an order are identical rows: a key-only aggregate removes them.  It runs
-    # after the shuffle on ``order_id`` that the join with the units needs anyway, so both
-    # join sides, and the fact whichever side a join is built from, are hash-partitioned
-    # on ``order_id``.
+    # Copies of an order or buyer record are identical rows: key-only aggregates remove
+    # them, partially inside every task before their shuffles, so a large group of
+    # copies never reaches one task.  Pairs of distinct rows are distinct, so the join
+    # adds no copies.  The persons are then moved onto ``order_id``, the shuffle the join
+    # with the lines needs anyway, so both join sides, and the fact whichever side a join
+    # is built from, are hash-partitioned on ``order_id``.
     persons = (
-        valid.join(buyers.select("customer_id", "customer_unique_id"), "customer_id", "left")
+        valid.distinct()
+        .join(buyers.select("customer_id", "customer_unique_id").distinct(), "customer_id", "left")
         .repartition("order_id")
-        .distinct()
     )
-    items = _line_aggregates(_unit_lines(lines), with_first_unit)
+    # Units are summed to lines with partial aggregation before their shuffle, so a
+    # large order is cut down to its lines inside each task; only lines are then moved
+    # onto ``order_id``.
+    items = _line_aggregates(_unit_lines(lines), with_first_unit).repartition("order_id")
     fact = items.join(persons, "order_id", "inner").join(payment_summary(payments), "order_id", "left")
     cols = list(FACT_COLUMNS) + (["unit_price", "unit_freight"] if with_first_unit else [])
     return fact.select(*cols)

@@ -1,4 +1,4 @@
-"""Seller tier boundaries, plan properties (no Python evaluation, one shuffle of the units, no
+"""Seller tier boundaries, plan properties (no Python evaluation, reduction before every shuffle of the fact build, no
 single-partition window over persons), and results independent of partitioning and time zone."""
 
 from __future__ import annotations
@@ -56,18 +56,28 @@ def test_no_python_evaluation_in_any_report(spark):
         assert "EvalPython" not in plan and "PythonUDF" not in plan, name
 
 
-def test_units_are_shuffled_once(spark):
+def test_fact_build_reduces_before_every_shuffle(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         ctx = MarketContext(spark, fixture.write_tables(spark, fixture.tables()), persist=False)
-        plan = _plan(ctx.fact)
+        lines = _plan(ctx.fact).splitlines()
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    # Units on order_id; orders and buyers on customer_id; orders on order_id; paid orders.
-    assert plan.count("Exchange hashpartitioning") == 5, plan
-    assert plan.count("Exchange hashpartitioning(order_id") == 3, plan
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    # Every exchange moves rows an aggregate has already reduced (copies removed, units
+    # summed to lines, payments summed per order) or a join of such rows, whose inputs'
+    # exchanges this loop checks too; so no group of copies crosses whole.
+    for i in exchanges:
+        j = i + 1
+        while "Project [" in lines[j]:
+            j += 1
+        assert "HashAggregate(" in lines[j] or "SortMergeJoin" in lines[j], lines[i]
+    # Raw units cross one exchange; lines, persons and paid orders move onto order_id.
+    assert sum("order_item_id" in lines[i] for i in exchanges) == 1, lines
+    on_order = [i for i in exchanges if re.search(r"hashpartitioning\(order_id#\d+, \d+\)", lines[i])]
+    assert len(on_order) == 3, lines
 
 
 def test_order_keyed_tables_stay_partitioned_on_order_id(spark):
