@@ -25,6 +25,7 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bazaarlytics.operators import model
 from bazaarlytics.sources.sinks import ensure_checkpoint_dir
@@ -34,6 +35,26 @@ _CONTEXTS: dict[tuple[int, str], "MarketContext"] = {}
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
+# A key seen this often in the sample is large in absolute terms, whatever the partition count.
+_HOT_MIN_SAMPLED = 10
+
+
+def has_hot_order(lines: DataFrame, fraction: float) -> bool:
+    """Whether one order holds more than ``1 / spark.sql.shuffle.partitions`` of the units.
+
+    Judged on a fixed-seed Bernoulli sample of the ``order_id`` column (a column-pruned
+    scan and a partial aggregate), so the check stays small at any scale.
+    """
+    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sampled = lines.select("order_id").sample(fraction=fraction, seed=11)
+    row = (
+        sampled.groupBy("order_id").count()
+        .agg(F.max("count").alias("top"), F.sum("count").alias("n"))
+        .first()
+    )
+    top, n = (row["top"] or 0), (row["n"] or 0)
+    return top >= _HOT_MIN_SAMPLED and top * parts > n
+
 
 @contextmanager
 def _static_planning(spark: SparkSession):
@@ -48,8 +69,9 @@ def _static_planning(spark: SparkSession):
 
 class MarketContext:
     def __init__(self, spark: SparkSession, location: str, catalog: bool = False, persist: bool = True,
-                 materialize: str = "checkpoint"):
+                 materialize: str = "checkpoint", hot_sample: float = 1e-4):
         self.spark = spark
+        self._hot_sample = hot_sample
         self.location = location
         self.tables = MarketTables(spark, location, catalog)
         self._mode = materialize if persist else "none"
@@ -69,12 +91,12 @@ class MarketContext:
 
     @cached_property
     def fact_ext(self) -> DataFrame:
-        """The fact with the first unit's price and freight, hash-partitioned on ``order_id``."""
+        """The fact with the first unit's price and freight, hash-partitioned on ``order_id`` while no order is hot."""
         t = self.tables
         return self._keep(
             model.fact_lines(t.raw("purchase_orders"), t.raw("order_lines"), t.payments, t.buyers,
                              with_first_unit=True),
-            by_order=True,
+            by_order=self._mode == "checkpoint" and not has_hot_order(t.raw("order_lines"), self._hot_sample),
         )
 
     @property

@@ -13,7 +13,7 @@ from bazaarlytics.operators.rfm import rfm_scores, rfm_values
 from bazaarlytics.operators.retention import segment_persons
 from bazaarlytics.operators.timeseries import monthly_trend, order_grain
 from bazaarlytics.plans import reports
-from bazaarlytics.plans.context import MarketContext
+from bazaarlytics.plans.context import MarketContext, has_hot_order
 
 import fixture
 from conftest import data_dir
@@ -106,6 +106,32 @@ def test_order_keyed_tables_stay_partitioned_on_order_id(spark):
     ctx.unpersist()
 
 
+def _hot_order_tables():
+    """The golden marketplace with 400 more units on order o1, so o1 holds most units."""
+    rows = fixture.tables()
+    extra = [
+        (o, 100 + i, p, s, fixture.ts("2018-01-01 00:00:00"), fixture.money("1.00"), fixture.money("0.50"))
+        for i, (o, p, s) in enumerate([("o1", "p2", "s2")] * 400)
+    ]
+    rows["order_lines"] = rows["order_lines"] + extra
+    return rows
+
+
+def test_hot_order_builds_fact_adaptively(spark):
+    loc = fixture.write_tables(spark, _hot_order_tables())
+    assert has_hot_order(spark.read.parquet(f"{loc}/order_lines.parquet"), 1.0)
+    assert not has_hot_order(spark.read.parquet(data_dir("sf0.01") + "/order_lines.parquet"), 1.0)
+    hot = MarketContext(spark, loc, hot_sample=1.0)
+    partitioning = hot.fact._jdf.queryExecution().executedPlan().outputPartitioning().toString()
+    # Built adaptively, so the checkpoint carries no order_id partitioning.
+    assert not partitioning.startswith("hashpartitioning(order_id"), partitioning
+    lazy = MarketContext(spark, loc, persist=False)
+    assert sorted(map(tuple, hot.fact.collect())) == sorted(map(tuple, lazy.fact.collect()))
+    o1 = [r for r in hot.fact.collect() if r["order_id"] == "o1"]
+    assert sum(r["qty_sold"] for r in o1) == 403
+    hot.unpersist()
+
+
 def test_person_ranking_has_no_single_partition_window(spark):
     ctx = MarketContext(spark, data_dir("sf0.01"), persist=False)
     plan = _plan(rfm_scores(rfm_values(ctx.order_totals)))
