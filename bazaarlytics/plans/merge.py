@@ -48,9 +48,11 @@ class FactStore:
         return os.path.join(self.root, *parts)
 
     def _write_partitions(self, df: DataFrame, path: str, cols: list[str]) -> None:
-        # One shuffle by bucket so each touched partition is written by one task as one file.
+        # One rebalancing shuffle by bucket: with adaptive execution small buckets are
+        # coalesced, so each is written as one file, and a bucket above the advisory
+        # partition size is split over several tasks, so a hot bucket is not one task.
         (
-            df.repartition(*cols)
+            df.hint("rebalance", *cols)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*cols)

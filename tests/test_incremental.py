@@ -93,3 +93,23 @@ def test_stream_with_restart_equals_full_build(spark):
     arrive(3)
     start_fact_stream(spark, globs, store, checkpoint).awaitTermination()
     assert sorted_rows(store.fact()) == want
+
+
+def test_hot_bucket_is_written_by_several_tasks(spark):
+    # Bucket 0 holds 90% of the rows; a small advisory size makes it larger than one task.
+    rows = spark.range(200_000).select(
+        F.when(F.col("id") % 10 < 9, 0).otherwise(F.col("id") % 7 + 1).cast("int").alias("bucket"),
+        F.sha2(F.col("id").cast("string"), 256).alias("payload"),
+    )
+    root = tempfile.mkdtemp(prefix="bazaarlytics-hot-bucket-")
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
+    try:
+        FactStore(spark, root, buyers=None)._write_partitions(rows, os.path.join(root, "t"), ["bucket"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    files = [f for f in os.listdir(os.path.join(root, "t", "bucket=0")) if f.endswith(".parquet")]
+    assert len(files) > 1, files
+    back = spark.read.parquet(os.path.join(root, "t"))
+    assert back.count() == 200_000
+    assert back.filter("bucket = 0").count() == 180_000
