@@ -43,7 +43,9 @@ def has_hot_order(lines: DataFrame, fraction: float) -> bool:
     """Whether one order holds more than ``1 / spark.sql.shuffle.partitions`` of the units.
 
     Judged on a fixed-seed Bernoulli sample of the ``order_id`` column (a column-pruned
-    scan and a partial aggregate), so the check stays small at any scale.
+    scan and a partial aggregate), so the check stays small at any scale.  Re-sent copies
+    of a unit are counted too; they can only make the check choose the adaptive plan,
+    which is correct for any data.
     """
     parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sampled = lines.select("order_id").sample(fraction=fraction, seed=11)
