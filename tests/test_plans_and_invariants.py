@@ -121,6 +121,7 @@ def test_hot_order_builds_fact_adaptively(spark):
     loc = fixture.write_tables(spark, _hot_order_tables())
     assert has_hot_order(spark.read.parquet(f"{loc}/order_lines.parquet"), 1.0)
     assert not has_hot_order(spark.read.parquet(data_dir("sf0.01") + "/order_lines.parquet"), 1.0)
+    assert not has_hot_order(spark.read.parquet(f"{loc}/order_lines.parquet").limit(0), 1.0)
     hot = MarketContext(spark, loc, hot_sample=1.0)
     partitioning = hot.fact._jdf.queryExecution().executedPlan().outputPartitioning().toString()
     # Built adaptively, so the checkpoint carries no order_id partitioning.
