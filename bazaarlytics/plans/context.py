@@ -37,6 +37,8 @@ _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 # A key seen this often in the sample is large in absolute terms, whatever the partition count.
 _HOT_MIN_SAMPLED = 10
+# Session setting for the share of units the hot-order check samples.
+HOT_SAMPLE_SETTING = "bazaarlytics.hotOrderSample"
 
 
 def has_hot_order(lines: DataFrame, fraction: float) -> bool:
@@ -71,9 +73,11 @@ def _static_planning(spark: SparkSession):
 
 class MarketContext:
     def __init__(self, spark: SparkSession, location: str, catalog: bool = False, persist: bool = True,
-                 materialize: str = "checkpoint", hot_sample: float = 1e-4):
+                 materialize: str = "checkpoint", hot_sample: float | None = None):
         self.spark = spark
-        self._hot_sample = hot_sample
+        self._hot_sample = hot_sample if hot_sample is not None else float(
+            spark.conf.get(HOT_SAMPLE_SETTING, "1e-4")
+        )
         self.location = location
         self.tables = MarketTables(spark, location, catalog)
         self._mode = materialize if persist else "none"

@@ -126,6 +126,12 @@ def test_hot_order_builds_fact_adaptively(spark):
     partitioning = hot.fact._jdf.queryExecution().executedPlan().outputPartitioning().toString()
     # Built adaptively, so the checkpoint carries no order_id partitioning.
     assert not partitioning.startswith("hashpartitioning(order_id"), partitioning
+    spark.conf.set("bazaarlytics.hotOrderSample", "1.0")
+    try:
+        assert MarketContext(spark, loc)._hot_sample == 1.0
+    finally:
+        spark.conf.unset("bazaarlytics.hotOrderSample")
+    assert MarketContext(spark, loc)._hot_sample == 1e-4
     lazy = MarketContext(spark, loc, persist=False)
     assert sorted(map(tuple, hot.fact.collect())) == sorted(map(tuple, lazy.fact.collect()))
     o1 = [r for r in hot.fact.collect() if r["order_id"] == "o1"]
