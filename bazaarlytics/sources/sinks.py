@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,10 +24,8 @@ def shared_dir(spark: SparkSession) -> str:
         return d
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    d = tempfile.mkdtemp(prefix="bazaarlytics-")
-    spark.sparkContext.setCheckpointDir(d)
-    spark.conf.set("spark.checkpoint.dir", d)
-    return d
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="bazaarlytics-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -62,6 +61,16 @@ def publish_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame
     return spark.read.schema(df.schema).parquet(path)
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """Write an intermediate table into the shared folder once and read it back.
+
+    The result is columnar, has no lineage back to the inputs and outlives lost executors.
+    """
+    path = os.path.join(shared_dir(df.sparkSession), f"table-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
     """Expose DataFrames to SQL as session views under the given names (replacing older ones)."""
     for name, df in tables.items():
