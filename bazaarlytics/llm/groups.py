@@ -1,8 +1,8 @@
-"""Whole groups out of a sorted stream of record batches."""
+"""Groups of rows inside tasks: regrouping sorted batches, and linking a group's members."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -44,3 +44,25 @@ def _bounded(held: list[pa.RecordBatch]) -> tuple[pa.Table, np.ndarray]:
     table = pa.Table.from_batches(held).combine_chunks()
     keys = table.column(0).to_numpy()
     return table, np.r_[0, np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys)]
+
+
+def stars(doc: np.ndarray, linked: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Walk the members' links; each component becomes links from its members to one of them.
+
+    ``linked(k, left)`` tells which of the members ``left`` link with member ``k``.
+    """
+    left = np.arange(len(doc))
+    while len(left) > 1:
+        root, left = left[0], left[1:]
+        queue = [root]
+        while queue and len(left):
+            found = linked(queue.pop(), left)
+            for k in left[found]:
+                queue.append(k)
+                yield doc[k], doc[root]
+            left = left[~found]
+
+
+def link_batch(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
+    ends = np.array(pairs, np.int64).reshape(-1, 2)
+    return pa.record_batch([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaarlytics.llm.components import components
-from bazaarlytics.llm.groups import by_group, whole_groups
+from bazaarlytics.llm.groups import by_group, link_batch, stars, whole_groups
 from bazaarlytics.llm.words import TextBlock, hashed_words, mix, text_blocks, windows
 from bazaarlytics.sources.sinks import saved
 
@@ -143,36 +143,14 @@ def small_nodes(classes: DataFrame, trees: int = TREES, limit: int = NODE_LIMIT)
     return nodes.union(members.union(firsts).distinct())
 
 
-def _stars(doc: np.ndarray, linked) -> Iterator[tuple[int, int]]:
-    """Walk the members' links; each component becomes links from its members to one of them.
-
-    ``linked(k, left)`` tells which of the members ``left`` link with member ``k``.
-    """
-    left = np.arange(len(doc))
-    while len(left) > 1:
-        root, left = left[0], left[1:]
-        queue = [root]
-        while queue and len(left):
-            found = linked(queue.pop(), left)
-            for k in left[found]:
-                queue.append(k)
-                yield doc[k], doc[root]
-            left = left[~found]
-
-
-def _link_batch(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
-    ends = np.array(pairs, np.int64).reshape(-1, 2)
-    return pa.record_batch([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
-
-
 def _loose_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Connect the members of each node (path, doc, sketch) whose sketches are alike."""
     for table, bounds in whole_groups(batches):
         doc, sketch, pairs = table["doc"].to_numpy(), _matrix(table["sketch"]), []
         for start, end in zip(bounds[:-1], bounds[1:]):
             own = sketch[start:end]
-            pairs += _stars(doc[start:end], lambda k, left: (own[left] == own[k]).sum(1) >= LOOSE_SHARE * PLACES)
-        yield _link_batch(pairs)
+            pairs += stars(doc[start:end], lambda k, left: (own[left] == own[k]).sum(1) >= LOOSE_SHARE * PLACES)
+        yield link_batch(pairs)
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,8 +183,8 @@ def _exact_links(percent: int):
                     present[number[ends[k] - size[k] : ends[k]]] = 0
                     return 100 * common >= percent * (size[left] + size[k] - common)
 
-                pairs += _stars(doc[start:end], linked)
-            yield _link_batch(pairs)
+                pairs += stars(doc[start:end], linked)
+            yield link_batch(pairs)
 
     return link
 
