@@ -29,6 +29,7 @@ from tokenizers import Tokenizer
 from bazaarlytics.llm.words import TextBlock, hashed_words, text_blocks
 
 MAX_KNOWN_PIECES = 1_500_000
+MAX_KNOWN_WORDS = 400_000
 MAX_KNOWN_PAIRS = 2_000_000
 
 ENDING = 3  # characters by which possible last tokens are looked up
@@ -46,6 +47,7 @@ class WordTrie:
         self.rank = {(vocabulary[a], vocabulary[b]): k for k, (a, b) in enumerate(merges)}
         self.parts = {vocabulary[a + b]: (vocabulary[a], vocabulary[b], k) for k, (a, b) in enumerate(merges)}
         self.allowed: dict[tuple[int, int], bool] = {}
+        self.encoded: dict[str, list[int]] = {}
 
     def _lengths_by_ending(self, suffix: str) -> dict[str, list[int]]:
         """How long the tokens are that end in given characters, the suffix apart, longest first."""
@@ -110,9 +112,12 @@ class WordTrie:
         raise ValueError(f"no encoding of {word[:end]!r}")
 
     def encode(self, words: list[str]) -> dict[str, list[int]]:
-        """Token ids of each distinct word."""
-        out, states, before = {}, [(-1, 0)], ""
-        for word in sorted(set(words)):
+        """Token ids of each distinct word; words met before are remembered."""
+        distinct = set(words)
+        out, states, before = self.encoded, [(-1, 0)], ""
+        if len(out) + len(distinct) > MAX_KNOWN_WORDS:
+            out.clear()
+        for word in sorted(distinct.difference(out)):
             shared = 0
             limit = min(len(before), len(word) - 1, len(states) - 1)
             while shared < limit and before[shared] == word[shared]:
