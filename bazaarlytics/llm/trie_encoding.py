@@ -34,6 +34,12 @@ MAX_KNOWN_PAIRS = 2_000_000
 
 ENDING = 3  # characters by which possible last tokens are looked up
 
+LATIN_END = "\u0250"
+
+# Byte-level vocabularies name a byte by its Latin-1 character, or the next one from U+0100 if that isn't visible.
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+BYTE_NAMES = {b: 256 + k for k, b in enumerate(_HIDDEN)}
+
 _NEVER = 1 << 60
 
 
@@ -145,13 +151,15 @@ class TextEncoder:
         self.trie = WordTrie(model["vocab"], pairs, model["end_of_word_suffix"] or "")
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.split_added = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
-        self.lowers = self.tokenizer.normalizer is not None and self.tokenizer.normalizer.normalize_str("A'B<") == "a'b<"
         self.plain_words = self._plain_cut(spec["pre_tokenizer"])
         self.names = [self.tokenizer.id_to_token(k) or "" for k in range(self.tokenizer.get_vocab_size())]
         self._forget()
 
     def _plain_cut(self, spec: dict) -> Callable[[str], list[str]] | None:
-        """The pre-tokenizer's own pattern, for printable ASCII, which byte-level steps leave alone."""
+        """The pre-tokenizer's own pattern, for printable Latin text, which is normal once it is in lower case."""
+        normalizer = self.tokenizer.normalizer
+        if not normalizer or normalizer.normalize_str("A'B<É") != "a'b<é":
+            return None
         match spec.get("pretokenizers"):
             case [{"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True}, {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}] if all(a[0] == "<" for a in self.added):
                 return regex.compile(pattern).findall
@@ -165,11 +173,9 @@ class TextEncoder:
 
     def _words(self, piece: str) -> list[str | int]:
         """The words of a piece as the pre-tokenizer cuts them; ids of added tokens."""
-        if piece.isascii() and self.lowers and piece.isprintable():
-            if piece.isalpha():
-                return [piece.lower()]
-            if self.plain_words and "<" not in piece:
-                return self.plain_words(piece.lower())
+        if self.plain_words and piece.isprintable() and max(piece) < LATIN_END and "<" not in piece:
+            words = self.plain_words(piece.lower())
+            return words if piece.isascii() else [w.encode().decode("latin-1").translate(BYTE_NAMES) for w in words]
         if self.split_added and any(a in piece for a in self.added):
             parts = self.split_added.split(piece)
             return [w for k, p in enumerate(parts) if p for w in ([self.added[p]] if k % 2 else self._words(p))]
