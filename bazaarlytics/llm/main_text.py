@@ -27,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bazaarlytics.llm.sampling import bounded_sample
+
 PATH_ROWS = 256
 WORD_ROWS = 32
 HIDDEN = 16
@@ -301,11 +303,11 @@ def train(texts: list[str], pages: int = TRAINING_PAGES, epochs: int = 4, seed:
 def extract_main_text(pages: DataFrame, id_column: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """The main text of every page: the id and URL columns, and text (blocks joined by line breaks).
 
-    The network is trained first, on texts of the ``SAMPLE_PAGES`` pages whose ids hash lowest.
+    The network is trained first, on texts of at most ``SAMPLE_PAGES`` pages.
     """
     page = F.coalesce(F.col(html).cast("string"), F.lit(""))
-    sample = pages.select(F.xxhash64(id_column).alias("draw"), F.substring(page, 1, SAMPLE_CHARACTERS).alias("html")).orderBy("draw", "html").limit(SAMPLE_PAGES)
-    texts = sorted({b.text for row in sample.select("html").collect() for b in split_blocks(row[0])})
+    sample = bounded_sample(pages, id_column, SAMPLE_PAGES).select(F.substring(page, 1, SAMPLE_CHARACTERS))
+    texts = sorted({b.text for row in sample.collect() for b in split_blocks(row[0])})
     model = pages.sparkSession.sparkContext.broadcast(train(texts))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

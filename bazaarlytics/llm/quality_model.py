@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bazaarlytics.llm.sampling import bounded_sample
 from bazaarlytics.llm.words import TextBlock, hashed_words, mix, text_blocks
 from bazaarlytics.sources.sinks import saved
 
@@ -173,15 +174,11 @@ def score_quality(
     """Learn from ``labels`` (the id column and a 0/1 label) and score every document.
 
     Returns a row per document: its id and score, the probability of label 1.  At most
-    ``max_training_rows`` labelled documents are learnt from, those whose ids hash lowest;
-    the word vectors always come from all texts.
+    ``max_training_rows`` labels are learnt from; the word vectors always come from all texts.
     """
     vectors = saved(document_vectors(docs, context_vectors(docs, text), id_column, text))
-    known = labels.toDF(id_column, "label").dropna()
-    sample = (
-        vectors.join(known, id_column).select("label", "vector", F.xxhash64(id_column).alias("draw"))
-        .orderBy("draw", "label", "vector").limit(max_training_rows).toArrow()
-    )
+    known = bounded_sample(labels.toDF(id_column, "label").dropna(), id_column, max_training_rows)
+    sample = vectors.join(known, id_column).dropDuplicates([id_column]).select("label", "vector").toArrow().sort_by([("vector", "ascending"), ("label", "ascending")])
     width = VIEWS * DIMENSIONS
     x = np.frombuffer(b"".join(sample["vector"].to_pylist()), np.float32).reshape(-1, width).astype(float)
     net = docs.sparkSession.sparkContext.broadcast(Network.fit(x, sample["label"].to_numpy()))
