@@ -256,5 +256,6 @@ def quality_rules(docs: DataFrame, id_column: str = "doc_id", text: str = "text"
         .select("band_lang", F.col("q")[1].alias("middle"), F.greatest((F.col("q")[2] - F.col("q")[0]) / 2, F.lit(MIN_SPREAD)).alias("spread"))
         .select("band_lang", *(((F.col("middle") + s * BAND_WIDTH * F.col("spread")).alias(n)) for n, s in (("lower", -1), ("upper", 1))))
     )
+    bands = saved(bands)  # a row per language; as its size is known, no document is shuffled for the join
     inside = F.coalesce(F.col("log_perplexity").between(F.col("lower"), F.col("upper")), F.lit(False))
     return found.join(bands, language == bands.band_lang, "left").drop("band_lang").withColumn("kept", ~F.col("base_failed") & inside)
