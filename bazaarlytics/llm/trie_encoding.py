@@ -28,9 +28,9 @@ from tokenizers import Tokenizer
 
 from bazaarlytics.llm.words import TextBlock, hashed_words, text_blocks
 
-MAX_KNOWN_PIECES = 1_500_000
-MAX_KNOWN_WORDS = 400_000
-MAX_KNOWN_PAIRS = 2_000_000
+MAX_KNOWN_PIECES = 1_000_000
+MAX_KNOWN_WORDS = 200_000
+MAX_KNOWN_PAIRS = 500_000
 
 ENDING = 3  # characters by which possible last tokens are looked up
 
