@@ -27,12 +27,8 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
     )
-    session = builder.getOrCreate()
+    session = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="bazaarlytics-test-")).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        d = tempfile.mkdtemp(prefix="bazaarlytics-test-")
-        session.sparkContext.setCheckpointDir(d)
-        session.conf.set("spark.checkpoint.dir", d)
     out = tempfile.mkdtemp(prefix="bazaarlytics-out-")
     session.conf.set("bazaarlytics.output.dir", out)
     yield session
