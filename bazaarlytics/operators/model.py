@@ -14,7 +14,7 @@ keeps that join at order grain rather than line grain.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -192,11 +192,9 @@ def allocate_payment(fact: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
 
     Every row gets the floor of its share in whole cents (an equal share when the
     order's prices total zero); the cents left over go to the row with the smallest
-    ``(product_id, seller_id)``, so the shares add up to the payment exactly.  The
-    windows are partitioned by order, which the fact is already partitioned on.
+    ``(product_id, seller_id)``, so the shares add up to the payment exactly.  Orders are
+    summed up inside the tasks and joined back, so one large order is never gathered.
     """
-    by_order = Window.partitionBy("order_id")
-    first_row = Window.partitionBy("order_id").orderBy("product_id", "seller_id")
     cents = fact.select(
         "order_id",
         "product_id",
@@ -204,13 +202,19 @@ def allocate_payment(fact: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         *carry,
         (F.col("total_payment") * 100).cast("decimal(38,0)").alias("_p"),
         (F.col("actual_price") * 100).cast("decimal(38,0)").alias("_a"),
-    ).withColumns({"_s": F.sum("_a").over(by_order), "_n": F.count(F.lit(1)).over(by_order)})
+    )
+    totals = cents.groupBy("order_id").agg(
+        F.sum("_a").alias("_s"), F.count(F.lit(1)).alias("_n"), F.min(F.struct("product_id", "seller_id")).alias("_first")
+    )
     # Integral division keeps the floor exact; a share never exceeds the payment.
-    with_floor = cents.withColumn(
+    with_floor = cents.join(totals, "order_id").withColumn(
         "_floor", F.when(F.col("_s") > 0, F.expr("(_p * _a) div _s")).otherwise(F.expr("_p div _n"))
     )
-    leftover = F.col("_p").cast("long") - F.sum("_floor").over(by_order)
-    alloc = F.col("_floor") + F.when(F.row_number().over(first_row) == 1, leftover).otherwise(F.lit(0))
+    given = with_floor.groupBy("order_id").agg(F.sum("_floor").alias("_given"))
+    with_floor = with_floor.join(given, "order_id")
+    leftover = F.col("_p").cast("long") - F.col("_given")
+    is_first = F.struct("product_id", "seller_id") == F.col("_first")
+    alloc = F.col("_floor") + F.when(is_first, leftover).otherwise(F.lit(0))
     return with_floor.select(
         "order_id",
         "product_id",

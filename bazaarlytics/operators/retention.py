@@ -12,6 +12,8 @@ costs one small partial row per task rather than a hot reducer.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,17 +90,26 @@ def cohort_matrix(retention: DataFrame, max_age: int = 20) -> DataFrame:
     return wide.select("cohort_month", *[F.col(str(a)).alias(f"month_{a}") for a in ages]).orderBy("cohort_month")
 
 
-def customer_segment(fact: DataFrame, churn_months: int = 5) -> DataFrame:
+def customer_segment(fact: DataFrame, churn_months: int = 5, as_of: date | None = None) -> DataFrame:
     """Repeat (two different purchase days), churn (last day on or before the cutoff) or one-time.
 
     The cutoff is the anchor day minus ``churn_months`` months, clamped to month end.
     """
     from bazaarlytics.operators.timeseries import order_grain
 
-    return segment_persons(order_grain(fact), churn_months)
+    return segment_persons(order_grain(fact), churn_months, as_of)
+
+
+def up_to(orders: DataFrame, as_of: date | None) -> tuple[DataFrame, Column]:
+    """The orders bought until a report day, and that day; without one, all and the latest purchase day."""
+    if as_of is None:
+        return orders, anchor_day(orders)
+    return orders.where(F.col("purchase_date") <= F.lit(as_of)), F.lit(as_of)
 
 
-def segment_persons(orders: DataFrame, churn_months: int = 5) -> DataFrame:
+def segment_persons(orders: DataFrame, churn_months: int = 5, as_of: date | None = None) -> DataFrame:
+    """Each person's totals and retention segment as they stood on ``as_of``."""
+    orders, today = up_to(orders, as_of)
     per = orders.groupBy(PERSON).agg(
         F.min("purchase_date").alias("first_order_date"),
         F.max("purchase_date").alias("last_order_date"),
@@ -106,7 +117,7 @@ def segment_persons(orders: DataFrame, churn_months: int = 5) -> DataFrame:
         F.sum("qty").alias("total_qty_sold"),
         F.sum("gmv").cast(AMOUNT).alias("total_gmv"),
     )
-    cutoff = F.add_months(anchor_day(orders), -churn_months)
+    cutoff = F.add_months(today, -churn_months)
     segment = (
         F.when(F.col("first_order_date") != F.col("last_order_date"), F.lit(REPEAT))
         .when(F.col("last_order_date") <= cutoff, F.lit(CHURN))

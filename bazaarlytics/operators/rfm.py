@@ -7,6 +7,8 @@ in one task.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -15,14 +17,15 @@ from bazaarlytics.functions import sqltext as q
 from bazaarlytics.functions.ranking import exact_ntile
 from bazaarlytics.functions.ratios import pct, rounded_ratio
 from bazaarlytics.operators.model import AMOUNT
-from bazaarlytics.operators.retention import PERSON, anchor_day
+from bazaarlytics.operators.retention import PERSON, up_to
 from bazaarlytics.operators.sql_model import with_fact
 
 TILES = 5
 
 
-def rfm_values(orders: DataFrame) -> DataFrame:
-    """Days since the last purchase (to the anchor day), number of orders, GMV."""
+def rfm_values(orders: DataFrame, as_of: date | None = None) -> DataFrame:
+    """Days from the last purchase to the report day (the latest purchase day by default), number of orders, GMV."""
+    orders, today = up_to(orders, as_of)
     per = orders.groupBy(PERSON).agg(
         F.max("purchase_date").alias("_last"),
         F.count(F.lit(1)).alias("frequency"),
@@ -30,7 +33,7 @@ def rfm_values(orders: DataFrame) -> DataFrame:
     )
     return per.select(
         PERSON,
-        F.datediff(anchor_day(orders), F.col("_last")).alias("recency_days"),
+        F.datediff(today, F.col("_last")).alias("recency_days"),
         "frequency",
         "monetary",
     )

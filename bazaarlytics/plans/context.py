@@ -1,108 +1,54 @@
 """A per-location build context: the fact, calendar and shared derived tables, built once.
 
 Reports of one location share the same fact, calendar, order-grain totals, customer
-segments and review reductions.  ``MarketContext`` builds each lazily and, by default,
-checkpoints it into the cluster's shared checkpoint folder: the table is written once
-and its lineage is cut (a lost executor costs a re-read, not a rebuild from the exports).
-
-A checkpoint records the partitioning of the plan that produced it, but an adaptive
-plan reports none, so a table checkpointed from an adaptive run is shuffled again by
-every later aggregate, window or join on its key.  The three tables keyed by order
-(the fact, the order-grain totals and the per-order review reduction) are therefore
-checkpointed from a static plan: each lands hash-partitioned on ``order_id`` into
-``spark.sql.shuffle.partitions`` parts, so grouping the fact by order, windows over an
-order's lines, and joins among the three need no further exchange.  Their builds join
-on order and customer ids, which are not skewed, so they lose nothing from adaptive
-skew handling; tables keyed by person keep the adaptive plan.
-``materialize="persist"`` keeps the tables in executor memory and disk instead,
-``"none"`` leaves them lazy.
+segments and review reductions.  ``MarketContext`` builds each when it is first needed and
+writes it as Parquet into the cluster's shared folder, so a report reads only the columns it
+uses and a lost executor costs a re-read, not a rebuild from the exports.  The shared context
+of a folder is built anew once any of its export files has changed.
 """
 
 from __future__ import annotations
 
-from contextlib import contextmanager
 from functools import cached_property
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarlytics.operators import model
-from bazaarlytics.sources.sinks import ensure_checkpoint_dir
+from bazaarlytics.sources.schemas import TABLE_NAMES
+from bazaarlytics.sources.sinks import saved
 from bazaarlytics.sources.tables import MarketTables
 
-_CONTEXTS: dict[tuple[int, str], "MarketContext"] = {}
+_CONTEXTS: dict[tuple[int, str], tuple[Row, "MarketContext"]] = {}
 
-_ADAPTIVE = "spark.sql.adaptive.enabled"
 
-# A key seen this often in the sample is large in absolute terms, whatever the partition count.
-_HOT_MIN_SAMPLED = 10
-# Session setting for the share of units the hot-order check samples.
-HOT_SAMPLE_SETTING = "bazaarlytics.hotOrderSample"
-
-
-def has_hot_order(lines: DataFrame, fraction: float) -> bool:
-    """Whether one order holds more than ``1 / spark.sql.shuffle.partitions`` of the units.
-
-    Judged on a fixed-seed Bernoulli sample of the ``order_id`` column (a column-pruned
-    scan and a partial aggregate), so the check stays small at any scale.  Re-sent copies
-    of a unit are counted too; they can only make the check choose the adaptive plan,
-    which is correct for any data.
-    """
-    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sampled = lines.select("order_id").sample(fraction=fraction, seed=11)
-    row = (
-        sampled.groupBy("order_id").count()
-        .agg(F.max("count").alias("top"), F.sum("count").alias("n"))
+def export_state(spark: SparkSession, location: str) -> Row:
+    """Names, sizes and times of all export files, summed up to one row; no file is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(location)
+    return (
+        files.where(F.col("path").rlike("/(" + "|".join(TABLE_NAMES) + r")\.parquet(/|$)"))
+        .agg(F.count("*"), F.bit_xor(F.xxhash64("path", "modificationTime", "length")))
         .first()
     )
-    top, n = (row["top"] or 0), (row["n"] or 0)
-    return top >= _HOT_MIN_SAMPLED and top * parts > n
-
-
-@contextmanager
-def _static_planning(spark: SparkSession):
-    """Plan the queries started inside without adaptive execution, then restore the setting."""
-    before = spark.conf.get(_ADAPTIVE)
-    spark.conf.set(_ADAPTIVE, "false")
-    try:
-        yield
-    finally:
-        spark.conf.set(_ADAPTIVE, before)
 
 
 class MarketContext:
-    def __init__(self, spark: SparkSession, location: str, catalog: bool = False, persist: bool = True,
-                 materialize: str = "checkpoint", hot_sample: float | None = None):
+    def __init__(self, spark: SparkSession, location: str, catalog: bool = False, persist: bool = True):
         self.spark = spark
-        self._hot_sample = hot_sample if hot_sample is not None else float(
-            spark.conf.get(HOT_SAMPLE_SETTING, "1e-4")
-        )
         self.location = location
         self.tables = MarketTables(spark, location, catalog)
-        self._mode = materialize if persist else "none"
-
-    def _keep(self, df: DataFrame, by_order: bool = False) -> DataFrame:
-        """Materialize ``df``; with ``by_order`` its ``order_id`` partitioning is kept."""
-        if self._mode == "checkpoint":
-            ensure_checkpoint_dir(self.spark)
-            if by_order:
-                with _static_planning(self.spark):
-                    # A fresh Dataset, so its physical plan is made under the static setting.
-                    return df.select("*").checkpoint(eager=True)
-            return df.checkpoint(eager=True)
-        if self._mode == "persist":
-            return df.persist(StorageLevel.MEMORY_AND_DISK)
-        return df
+        self._persist = persist
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return saved(df) if self._persist else df
 
     @cached_property
     def fact_ext(self) -> DataFrame:
-        """The fact with the first unit's price and freight, hash-partitioned on ``order_id`` while no order is hot."""
+        """The fact with the first unit's price and freight."""
         t = self.tables
         return self._keep(
             model.fact_lines(t.raw("purchase_orders"), t.raw("order_lines"), t.payments, t.buyers,
-                             with_first_unit=True),
-            by_order=self._mode == "checkpoint" and not has_hot_order(t.raw("order_lines"), self._hot_sample),
+                             with_first_unit=True)
         )
 
     @property
@@ -117,7 +63,7 @@ class MarketContext:
     def order_totals(self) -> DataFrame:
         from bazaarlytics.operators.timeseries import order_grain
 
-        return self._keep(order_grain(self.fact), by_order=True)
+        return self._keep(order_grain(self.fact))
 
     @cached_property
     def segments(self) -> DataFrame:
@@ -129,7 +75,7 @@ class MarketContext:
     def review_orders(self) -> DataFrame:
         from bazaarlytics.operators.quality import review_per_order
 
-        return self._keep(review_per_order(self.tables.reviews), by_order=True)
+        return self._keep(review_per_order(self.tables.reviews))
 
     @cached_property
     def seller_segments(self) -> DataFrame:
@@ -148,33 +94,16 @@ class MarketContext:
         for name, df in tables.items():
             self.__dict__[name] = df
 
-    def unpersist(self) -> None:
-        for name in ("fact_ext", "calendar", "order_totals", "segments", "review_orders", "seller_segments", "rfm"):
-            if name in self.__dict__:
-                df = self.__dict__.pop(name)
-                if self._mode == "persist":
-                    df.unpersist()
-
 
 def context(spark: SparkSession, location: str) -> MarketContext:
-    """The shared context of ``location`` in this session."""
-    key = (id(spark), location)
-    ctx = _CONTEXTS.get(key)
-    if ctx is None:
-        ctx = _CONTEXTS[key] = MarketContext(spark, location)
-    return ctx
-
-
-def install(spark: SparkSession, location: str, ctx: MarketContext) -> None:
-    """Make ``ctx`` the shared context of ``location`` in this session."""
-    old = _CONTEXTS.get((id(spark), location))
-    if old is not None and old is not ctx:
-        old.unpersist()
-    _CONTEXTS[(id(spark), location)] = ctx
+    """The shared context of ``location`` in this session, while its exports stay as they are."""
+    state = export_state(spark, location)
+    known = _CONTEXTS.get((id(spark), location))
+    if known is None or known[0] != state:
+        known = _CONTEXTS[(id(spark), location)] = state, MarketContext(spark, location)
+    return known[1]
 
 
 def release(spark: SparkSession, location: str) -> None:
-    """Drop the persisted tables of ``location`` from this session."""
-    ctx = _CONTEXTS.pop((id(spark), location), None)
-    if ctx is not None:
-        ctx.unpersist()
+    """Forget the shared context of ``location``, so that the next report builds it again."""
+    _CONTEXTS.pop((id(spark), location), None)

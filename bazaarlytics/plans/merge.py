@@ -1,130 +1,81 @@
-"""Incremental maintenance of the published fact by bucket merge.
-
-The store keeps, under one root folder:
-
-* ``raw/<export>/``: every arrived row of the three order exports, partitioned by
-  ``bucket`` (a hash of ``order_id``) and ``batch``;
-* ``fact/``: the fact, partitioned by ``bucket``;
-* ``batches/``: one row per applied batch (id, rows, touched buckets).
-
-Applying a batch writes its rows into ``raw`` (replacing that batch's partitions),
-rebuilds the fact rows of exactly the orders the batch touched from all raw rows of
-those orders, carries the other fact rows of the same buckets over unchanged, and
-replaces those bucket partitions (dynamic partition overwrite).  All rows of an order
-share a bucket, so an order's fact rows always see all of its units and payments,
-whenever they arrived; keys of untouched buckets stay as they are.
-Re-applying a batch, or re-running one that failed half-way, rewrites the same
-partitions with the same content, so every batch is idempotent.  Re-sent copies are
-removed by the fact build itself.
+"""Incremental maintenance of the published fact, one batch of arrived rows at a time.
+
+The store keeps, under one root folder and each partitioned by ``batch``:
+
+* ``raw/<export>/``: the rows of the three order exports that arrived in the batch;
+* ``touched/``: the orders those rows belong to;
+* ``fact/``: the fact rows of exactly these orders, built from all their rows so far;
+* ``applied/``: a row for a batch once all of the above is written.
+
+An order's fact rows are those of the last applied batch that touched it, so a batch writes
+only its own orders and never rewrites or deletes what others wrote.  A batch that stopped
+half-way isn't in ``applied`` and so isn't seen; applying it again replaces its own folders.
+A batch that was applied is not applied again.  Re-sent copies are removed by the fact build.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarlytics.operators import model
-from bazaarlytics.sources.sinks import ensure_checkpoint_dir
+from bazaarlytics.sources.schemas import SCHEMAS
 
 ORDER_EXPORTS = ("purchase_orders", "order_lines", "order_payments")
-DEFAULT_BUCKETS = 64
-
-
-def bucket_of(order_id: F.Column, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(order_id), F.lit(buckets)).cast("int")
 
 
 class FactStore:
-    def __init__(self, spark: SparkSession, root: str, buyers: DataFrame, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, buyers: DataFrame):
         self.spark = spark
         self.root = root
         self.buyers = buyers
-        self.buckets = buckets
 
     def _path(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)
 
-    def _write_partitions(self, df: DataFrame, path: str, cols: list[str]) -> None:
-        # One rebalancing shuffle by bucket: with adaptive execution small buckets are
-        # coalesced, so each is written as one file, and a bucket above the advisory
-        # partition size is split over several tasks, so a hot bucket is not one task.
-        (
-            df.hint("rebalance", *cols)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*cols)
-            .parquet(path)
-        )
-
-    def _raw(self, name: str, schema, buckets: list[int]) -> DataFrame:
+    def _write(self, df: DataFrame, batch_id: int, *parts: str) -> None:
+        df.write.mode("overwrite").parquet(self._path(*parts, f"batch={batch_id}"))
+
+    def applied_batches(self) -> DataFrame:
+        """Batch numbers and when each was applied."""
+        schema = "applied_at timestamp, batch long"
         try:
-            df = self.spark.read.parquet(self._path("raw", name))
-        except AnalysisException:
+            return self.spark.read.schema(schema).parquet(self._path("applied"))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":  # a new store has no folder yet
+                raise
             return self.spark.createDataFrame([], schema)
-        return df.where(F.col("bucket").isin(buckets)).select(*schema.fieldNames())
 
-    def applied_batches(self) -> DataFrame:
-        return self.spark.read.parquet(self._path("batches"))
+    def _applied(self) -> list[int]:
+        return [r["batch"] for r in self.applied_batches().select("batch").collect()]
 
     def apply(self, batch_id: int, rows: dict[str, DataFrame]) -> None:
         """Merge one batch: ``rows`` maps an order export name to its newly arrived rows."""
-        staged = []
-        for name in ORDER_EXPORTS:
-            df = rows.get(name)
-            if df is None:
-                continue
-            tagged = df.withColumns({"bucket": bucket_of(F.col("order_id"), self.buckets), "batch": F.lit(batch_id)})
-            self._write_partitions(tagged, self._path("raw", name), ["bucket", "batch"])
-            staged.append(
-                self.spark.read.parquet(self._path("raw", name)).where(F.col("batch") == batch_id)
-                .select("order_id", "bucket")
-            )
-        if not staged:
+        applied = self._applied()
+        if batch_id in applied:
             return
-        touched_orders = staged[0]
-        for s in staged[1:]:
-            touched_orders = touched_orders.unionByName(s)
-        touched_orders = touched_orders.distinct()
-        # The touched bucket numbers: at most ``buckets`` small integers.
-        buckets = sorted(r["bucket"] for r in touched_orders.select("bucket").distinct().collect())
-        if buckets:
-            self._rebuild(buckets, touched_orders.select("order_id"))
-        log = self.spark.createDataFrame(
-            [(batch_id, len(buckets))], "batch_id long, touched_buckets int"
-        ).withColumn("applied_at", F.current_timestamp())
-        log.write.mode("overwrite").parquet(self._path("batches", f"applied_batch={batch_id}"))
-
-    def _current_fact(self, buckets: list[int]) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self._path("fact")).where(F.col("bucket").isin(buckets))
-        except AnalysisException:
-            return None
-
-    def _rebuild(self, buckets: list[int], touched: DataFrame) -> None:
-        """Recompute the fact rows of the touched orders; carry the other rows of their buckets.
-
-        Only the touched orders go through the fact build (shuffles, aggregation, joins);
-        the untouched rows of the same buckets are read and written back as they are.
-        """
-        from bazaarlytics.sources.schemas import SCHEMAS
-
-        def raw(name: str) -> DataFrame:
-            return self._raw(name, SCHEMAS[name], buckets).join(touched, "order_id", "left_semi")
-
-        rebuilt = model.order_fact(raw("purchase_orders"), raw("order_lines"), raw("order_payments"), self.buyers)
-        rebuilt = rebuilt.withColumn("bucket", bucket_of(F.col("order_id"), self.buckets))
-        current = self._current_fact(buckets)
-        if current is not None:
-            kept = current.join(touched, "order_id", "left_anti").select(*rebuilt.columns)
-            # A reliable checkpoint of the new bucket contents cuts the read of the old
-            # partitions out of the plan before they are overwritten.
-            ensure_checkpoint_dir(self.spark)
-            rebuilt = rebuilt.unionByName(kept).checkpoint(eager=True)
-        self._write_partitions(rebuilt, self._path("fact"), ["bucket"])
+        for name in ORDER_EXPORTS:
+            arrived = rows.get(name)
+            self._write(self.spark.createDataFrame([], SCHEMAS[name]) if arrived is None else arrived, batch_id, "raw", name)
+        batches = [*applied, batch_id]
+        raw = {name: self._read(batches, SCHEMAS[name], "raw", name) for name in ORDER_EXPORTS}
+        arrived = [df.where(F.col("batch") == batch_id).select("order_id") for df in raw.values()]
+        self._write(reduce(DataFrame.unionByName, arrived).distinct(), batch_id, "touched")
+        touched = self.spark.read.parquet(self._path("touched", f"batch={batch_id}"))
+        own = {name: df.join(touched, "order_id", "left_semi").select(*SCHEMAS[name].names) for name, df in raw.items()}
+        self._write(model.order_fact(*(own[name] for name in ORDER_EXPORTS), self.buyers), batch_id, "fact")
+        self._write(self.spark.range(1).select(F.current_timestamp().alias("applied_at")), batch_id, "applied")
+
+    def _read(self, batches: list[int], schema, *parts: str) -> DataFrame:
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(self._path(*parts)).where(F.col("batch").isin(batches))
 
     def fact(self) -> DataFrame:
         """The maintained fact table (its 15 columns)."""
-        return self.spark.read.parquet(self._path("fact")).select(*model.FACT_COLUMNS)
+        applied = self._applied()
+        last = self._read(applied, None, "touched").groupBy("order_id").agg(F.max("batch").alias("batch"))
+        return self._read(applied, None, "fact").join(last, ["order_id", "batch"]).select(*model.FACT_COLUMNS)

@@ -1,10 +1,8 @@
 """The report suite: build the fact and calendar once, publish them, then run and publish every report.
 
-The fact and calendar are built once and checkpointed into the shared folder, which
-cuts the lineage (a lost executor costs a re-read, not a rebuild from the exports) and
-keeps the fact partitioned on ``order_id``; they are then published as tables, and
-every report reads the checkpointed copies.  Reports run in dependency order (each one's inputs are
-built before it) and each is written under ``<output root>/reports/<name>``.
+The fact and calendar are built once, written into the shared folder and published as
+tables; every report reads the written copies.  Reports run in dependency order (each one's
+inputs are built before it) and each is written under ``<output root>/reports/<name>``.
 """
 
 from __future__ import annotations
@@ -44,8 +42,8 @@ SUITE = (
 
 def run_suite(spark: SparkSession, location: str, out_root: str) -> DataFrame:
     """Run every report of ``SUITE`` on the exports at ``location``; returns (step, report, rows, path)."""
-    ctx = contexts.MarketContext(spark, location, materialize="checkpoint")
-    contexts.install(spark, location, ctx)
+    contexts.release(spark, location)
+    ctx = contexts.context(spark, location)
     fact_path = os.path.join(out_root, "order_fact")
     calendar_path = os.path.join(out_root, "date_dimension")
     publish(ctx.fact, fact_path)

@@ -1,7 +1,7 @@
 """Sinks: published tables and the shared working folder.
 
-Tables are Parquet folders replaced on every run (Spark's overwrite mode).  The
-working folder is the one the cluster names in ``spark.checkpoint.dir``; only a
+Every run publishes a table into a version folder of its own, so results of earlier runs
+stay readable; versions sort by time, and the last one is current.  The working folder is the one the cluster names in ``spark.checkpoint.dir``; only a
 local session without that setting gets a fresh folder of its own.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,23 +29,15 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point the context's reliable checkpoints at the shared folder."""
-    d = shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(d)
-    return d
-
-
 def output_root(spark: SparkSession) -> str:
-    """Root folder of published tables: ``bazaarlytics.output.dir`` or a folder in the shared dir."""
-    return spark.conf.get(OUTPUT_SETTING, None) or os.path.join(shared_dir(spark), "bazaarlytics-tables")
+    """Root folder of published tables: ``bazaarlytics.output.dir`` or a folder in Spark's warehouse."""
+    return spark.conf.get(OUTPUT_SETTING, None) or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "bazaarlytics-tables")
 
 
 def table_location(spark: SparkSession, source: str, name: str) -> str:
-    """Where the table ``name`` built from the exports at ``source`` is published."""
+    """A new version folder for the table ``name`` built from the exports at ``source``."""
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return os.path.join(output_root(spark), tag, name)
+    return os.path.join(output_root(spark), tag, name, f"version-{time.time_ns()}")
 
 
 def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

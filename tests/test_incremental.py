@@ -1,4 +1,4 @@
-"""The bucket-merge store and the streaming fact end equal to the batch-built fact, whatever the
+"""The merge store and the streaming fact end equal to the batch-built fact, whatever the
 arrival order, with repeated batches, late rows, re-sent copies and a restart."""
 
 from __future__ import annotations
@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from bazaarlytics.operators import model
@@ -40,7 +41,7 @@ def test_merge_batches_equal_full_build(spark):
     t = arrival_tables()
     loc = fixture.write_tables(spark, t)
     want = sorted_rows(order_fact(spark, loc))
-    store = FactStore(spark, tempfile.mkdtemp(prefix="merge-"), read_table(spark, loc, "buyer_accounts"), buckets=4)
+    store = FactStore(spark, tempfile.mkdtemp(prefix="merge-"), read_table(spark, loc, "buyer_accounts"))
     batches = {name: split(t[name], 3) for name in ORDER_EXPORTS}
     for b in range(3):
         rows = {name: spark.createDataFrame(batches[name][b], SCHEMAS[name]) for name in ORDER_EXPORTS}
@@ -54,7 +55,7 @@ def test_merge_batches_equal_full_build(spark):
 def test_late_payment_updates_old_order(spark):
     t = fixture.tables()
     loc = fixture.write_tables(spark, t)
-    store = FactStore(spark, tempfile.mkdtemp(prefix="merge-"), read_table(spark, loc, "buyer_accounts"), buckets=2)
+    store = FactStore(spark, tempfile.mkdtemp(prefix="merge-"), read_table(spark, loc, "buyer_accounts"))
     early = [p for p in t["order_payments"] if p[0] != "o2"]
     late = [p for p in t["order_payments"] if p[0] == "o2"]
     store.apply(0, {
@@ -74,7 +75,7 @@ def test_stream_with_restart_equals_full_build(spark):
     loc = fixture.write_tables(spark, t)
     want = sorted_rows(order_fact(spark, loc))
     root = tempfile.mkdtemp(prefix="stream-")
-    store = FactStore(spark, os.path.join(root, "store"), read_table(spark, loc, "buyer_accounts"), buckets=4)
+    store = FactStore(spark, os.path.join(root, "store"), read_table(spark, loc, "buyer_accounts"))
     chunks = {name: split(t[name], 4) for name in ORDER_EXPORTS}
     sources = {name: os.path.join(root, "in", name) for name in ORDER_EXPORTS}
 
@@ -88,28 +89,44 @@ def test_stream_with_restart_equals_full_build(spark):
     checkpoint = os.path.join(root, "checkpoint")
     arrive(0)
     arrive(1)
-    start_fact_stream(spark, globs, store, checkpoint).awaitTermination()
+    start_fact_stream(spark, globs, store, checkpoint, max_files_per_trigger=1).awaitTermination()
     arrive(2)
     arrive(3)
-    start_fact_stream(spark, globs, store, checkpoint).awaitTermination()
+    start_fact_stream(spark, globs, store, checkpoint, max_files_per_trigger=1).awaitTermination()
     assert sorted_rows(store.fact()) == want
 
 
-def test_hot_bucket_is_written_by_several_tasks(spark):
-    # Bucket 0 holds 90% of the rows; a small advisory size makes it larger than one task.
-    rows = spark.range(200_000).select(
-        F.when(F.col("id") % 10 < 9, 0).otherwise(F.col("id") % 7 + 1).cast("int").alias("bucket"),
-        F.sha2(F.col("id").cast("string"), 256).alias("payload"),
-    )
-    root = tempfile.mkdtemp(prefix="bazaarlytics-hot-bucket-")
-    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
-    try:
-        FactStore(spark, root, buyers=None)._write_partitions(rows, os.path.join(root, "t"), ["bucket"])
-    finally:
-        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
-    files = [f for f in os.listdir(os.path.join(root, "t", "bucket=0")) if f.endswith(".parquet")]
-    assert len(files) > 1, files
-    back = spark.read.parquet(os.path.join(root, "t"))
-    assert back.count() == 200_000
-    assert back.filter("bucket = 0").count() == 180_000
+@pytest.mark.parametrize("stops_at", ["raw/order_lines", "touched", "fact", "applied"])
+def test_interrupted_batch_is_invisible_until_applied_again(spark, monkeypatch, stops_at):
+    t = fixture.tables()
+    loc = fixture.write_tables(spark, t)
+    want = sorted_rows(order_fact(spark, loc))
+    store = FactStore(spark, tempfile.mkdtemp(prefix="merge-"), read_table(spark, loc, "buyer_accounts"))
+    rows = [{name: spark.createDataFrame(split(t[name], 2)[b], SCHEMAS[name]) for name in ORDER_EXPORTS} for b in range(2)]
+    store.apply(0, rows[0])
+    before = sorted_rows(store.fact())
+    write = store._write
+
+    def stop(df, batch_id, *parts):
+        if "/".join(parts) == stops_at:
+            raise KeyboardInterrupt
+        write(df, batch_id, *parts)
+
+    monkeypatch.setattr(store, "_write", stop)
+    with pytest.raises(KeyboardInterrupt):
+        store.apply(1, rows[1])
+    monkeypatch.undo()
+    assert sorted_rows(store.fact()) == before
+    store.apply(1, rows[1])
+    assert sorted_rows(store.fact()) == want
+
+
+def test_batch_writes_only_its_own_orders(spark):
+    t = fixture.tables()
+    loc = fixture.write_tables(spark, t)
+    store = FactStore(spark, tempfile.mkdtemp(prefix="merge-"), read_table(spark, loc, "buyer_accounts"))
+    store.apply(0, {name: spark.createDataFrame(t[name], SCHEMAS[name]) for name in ORDER_EXPORTS})
+    late = [p for p in t["order_payments"] if p[0] == "o2"][:1]
+    store.apply(1, {"order_payments": spark.createDataFrame(late, SCHEMAS["order_payments"])})
+    written = spark.read.parquet(os.path.join(store.root, "fact", "batch=1"))
+    assert {r["order_id"] for r in written.collect()} == {"o2"}

@@ -4,6 +4,7 @@ single-partition window over persons), and results independent of partitioning a
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from bazaarlytics.operators.rfm import rfm_scores, rfm_values
 from bazaarlytics.operators.retention import segment_persons
 from bazaarlytics.operators.timeseries import monthly_trend, order_grain
 from bazaarlytics.plans import reports
-from bazaarlytics.plans.context import MarketContext, has_hot_order
+from bazaarlytics.plans.context import MarketContext
+from bazaarlytics.sources.schemas import SCHEMAS
 
 import fixture
 from conftest import data_dir
@@ -80,63 +82,44 @@ def test_fact_build_reduces_before_every_shuffle(spark):
     assert len(on_order) == 3, lines
 
 
-def test_order_keyed_tables_stay_partitioned_on_order_id(spark):
-    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
-    ctx = MarketContext(spark, data_dir("sf0.01"))
-    for df in (ctx.fact, ctx.order_totals, ctx.review_orders):
-        partitioning = df._jdf.queryExecution().executedPlan().outputPartitioning().toString()
-        assert partitioning.startswith("hashpartitioning(order_id"), partitioning
-    assert spark.conf.get("spark.sql.adaptive.enabled") == adaptive
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        reuse = {
-            "order grain": order_grain(ctx.fact),
-            "allocation": model.allocate_payment(ctx.fact),
-            "review join": ctx.fact.join(ctx.review_orders, "order_id", "left"),
-            "seller month late": sellers.seller_monthly_late_rate(ctx.fact),
-            "seller month gmv": sellers.seller_monthly_gmv(
-                model.allocate_payment(ctx.fact, carry=("purchase_date", "qty_sold"))
-            ),
-        }
-        for name, df in reuse.items():
-            # No exchange may have order_id among its keys: the tables already cluster it.
-            assert not re.search(r"Exchange hashpartitioning\([^)]*order_id", _plan(df)), name
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    ctx.unpersist()
-
-
-def _hot_order_tables():
-    """The golden marketplace with 400 more units on order o1, so o1 holds most units."""
-    rows = fixture.tables()
-    extra = [
-        (o, 100 + i, p, s, fixture.ts("2018-01-01 00:00:00"), fixture.money("1.00"), fixture.money("0.50"))
-        for i, (o, p, s) in enumerate([("o1", "p2", "s2")] * 400)
-    ]
-    rows["order_lines"] = rows["order_lines"] + extra
-    return rows
-
-
-def test_hot_order_builds_fact_adaptively(spark):
-    loc = fixture.write_tables(spark, _hot_order_tables())
-    assert has_hot_order(spark.read.parquet(f"{loc}/order_lines.parquet"), 1.0)
-    assert not has_hot_order(spark.read.parquet(data_dir("sf0.01") + "/order_lines.parquet"), 1.0)
-    assert not has_hot_order(spark.read.parquet(f"{loc}/order_lines.parquet").limit(0), 1.0)
-    hot = MarketContext(spark, loc, hot_sample=1.0)
-    partitioning = hot.fact._jdf.queryExecution().executedPlan().outputPartitioning().toString()
-    # Built adaptively, so the checkpoint carries no order_id partitioning.
-    assert not partitioning.startswith("hashpartitioning(order_id"), partitioning
-    spark.conf.set("bazaarlytics.hotOrderSample", "1.0")
-    try:
-        assert MarketContext(spark, loc)._hot_sample == 1.0
-    finally:
-        spark.conf.unset("bazaarlytics.hotOrderSample")
-    assert MarketContext(spark, loc)._hot_sample == 1e-4
-    lazy = MarketContext(spark, loc, persist=False)
-    assert sorted(map(tuple, hot.fact.collect())) == sorted(map(tuple, lazy.fact.collect()))
-    o1 = [r for r in hot.fact.collect() if r["order_id"] == "o1"]
-    assert sum(r["qty_sold"] for r in o1) == 403
-    hot.unpersist()
+def test_reports_read_only_the_columns_they_use(spark):
+    plan = _plan(reports.seller_count(spark, data_dir("sf0.01")))
+    assert re.findall(r"ReadSchema: struct<([^>]*)>", plan) == ["seller_id:string"], plan
+
+
+def test_changed_exports_are_seen_in_the_same_session(spark):
+    tables = fixture.tables()
+    loc = fixture.write_tables(spark, tables)
+    first = reports.order_fact(spark, loc)
+    orders = {r["order_id"] for r in first.collect()}
+    kept = [o for o in tables["purchase_orders"] if o[0] == "o1"]
+    spark.createDataFrame(kept, SCHEMAS["purchase_orders"]).write.mode("overwrite").parquet(f"{loc}/purchase_orders.parquet")
+    assert {r["order_id"] for r in reports.order_fact(spark, loc).collect()} == {"o1"}
+    assert reports.customer_count(spark, loc).first()[0] == 1
+    # The table published first is still there.
+    assert {r["order_id"] for r in first.collect()} == orders != {"o1"}
+
+
+def test_one_huge_order_is_allocated_to_the_cent(spark):
+    fact = spark.range(5000).selectExpr(
+        "IF(id < 4990, 'huge', 'small') AS order_id", "lpad(id, 5, '0') AS product_id", "'s' AS seller_id",
+        "CAST(IF(id < 4990, 1000.01, 7) AS decimal(22,2)) AS total_payment", "CAST(id % 3 AS decimal(22,2)) AS actual_price",
+    )
+    shares = model.allocate_payment(fact)
+    assert "Window" not in _plan(shares)
+    sums = {r["order_id"]: str(r["s"]) for r in shares.groupBy("order_id").agg(F.sum("allocated_payment").alias("s")).collect()}
+    assert sums == {"huge": "1000.01", "small": "7.00"}
+
+
+def test_segments_and_rfm_as_of_an_earlier_day(spark):
+    orders = spark.createDataFrame(
+        [("a", "2018-01-05", 1, 10), ("a", "2018-06-01", 1, 10), ("b", "2017-07-01", 1, 10), ("c", "2018-06-02", 1, 10)],
+        "customer_unique_id string, purchase_date string, qty long, gmv long",
+    ).withColumn("purchase_date", F.to_date("purchase_date"))
+    day = date(2018, 1, 10)
+    assert {r["customer_unique_id"]: r["segment"] for r in segment_persons(orders, as_of=day).collect()} == {"a": "one-time customer", "b": "churn customer"}
+    assert {r["customer_unique_id"]: r["recency_days"] for r in rfm_values(orders, day).collect()} == {"a": 5, "b": 193}
+    assert {r["customer_unique_id"]: r["recency_days"] for r in rfm_values(orders).collect()} == {"a": 1, "b": 336, "c": 0}
 
 
 def test_person_ranking_has_no_single_partition_window(spark):
