@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaarlytics.llm.trie_encoding import text_encoder
+from bazaarlytics.llm.trie_encoding import BLOCK_BYTES, text_encoder
 from bazaarlytics.llm.words import text_blocks
 
 SEQUENCE_TOKENS = 2048
@@ -104,7 +104,7 @@ def pack(
             sequence += max(p[3] for p in placed) + 1
 
         for batch in batches:
-            for block in text_blocks(batch.column(1)):
+            for block in text_blocks(batch.column(1), BLOCK_BYTES):
                 ids, bounds = encoder.encode(block)
                 keys.append(batch.column(0).slice(block.first_row, block.n_texts))
                 tokens += [np.append(ids[a:b], end_token).astype("<u4") for a, b in zip(bounds[:-1], bounds[1:])]

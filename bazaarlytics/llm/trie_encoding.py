@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -28,8 +29,9 @@ from tokenizers import Tokenizer
 
 from bazaarlytics.llm.words import TextBlock, hashed_words, text_blocks
 
-MAX_KNOWN_PIECES = 1_000_000
-MAX_KNOWN_WORDS = 200_000
+BLOCK_BYTES = 1 << 21  # larger blocks repeat fewer pieces
+MAX_KNOWN_PIECES = 1_500_000
+MAX_KNOWN_WORDS = 600_000
 MAX_KNOWN_PAIRS = 500_000
 
 ENDING = 3  # characters by which possible last tokens are looked up
@@ -53,7 +55,7 @@ class WordTrie:
         self.rank = {(vocabulary[a], vocabulary[b]): k for k, (a, b) in enumerate(merges)}
         self.parts = {vocabulary[a + b]: (vocabulary[a], vocabulary[b], k) for k, (a, b) in enumerate(merges)}
         self.allowed: dict[tuple[int, int], bool] = {}
-        self.encoded: dict[str, list[int]] = {}
+        self.encoded: dict[str, bytes] = {}
 
     def _lengths_by_ending(self, suffix: str) -> dict[str, list[int]]:
         """How long the tokens are that end in given characters, the suffix apart, longest first."""
@@ -117,8 +119,8 @@ class WordTrie:
                     return token, start
         raise ValueError(f"no encoding of {word[:end]!r}")
 
-    def encode(self, words: list[str]) -> dict[str, list[int]]:
-        """Token ids of each distinct word; words met before are remembered."""
+    def encode(self, words: list[str]) -> dict[str, bytes]:
+        """Token ids of each distinct word as 32-bit values; words met before are remembered."""
         distinct = set(words)
         out, states, before = self.encoded, [(-1, 0)], ""
         if len(out) + len(distinct) > MAX_KNOWN_WORDS:
@@ -136,7 +138,7 @@ class WordTrie:
             while start:
                 token, start = states[start]
                 ids.append(token)
-            out[word], before = ids[::-1], word
+            out[word], before = array("I", ids[::-1]).tobytes(), word
         return out
 
 
@@ -149,7 +151,7 @@ class TextEncoder:
         model = spec["model"]
         pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.trie = WordTrie(model["vocab"], pairs, model["end_of_word_suffix"] or "")
-        self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.added = {t["content"]: array("I", [t["id"]]).tobytes() for t in spec["added_tokens"]}
         self.split_added = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
         self.plain_words = self._plain_cut(spec["pre_tokenizer"])
         self.names = [self.tokenizer.id_to_token(k) or "" for k in range(self.tokenizer.get_vocab_size())]
@@ -171,8 +173,8 @@ class TextEncoder:
         self.sizes = np.empty(0, np.int64)
         self.ids = np.empty(0, np.uint32)
 
-    def _words(self, piece: str) -> list[str | int]:
-        """The words of a piece as the pre-tokenizer cuts them; ids of added tokens."""
+    def _words(self, piece: str) -> list[str | bytes]:
+        """The words of a piece as the pre-tokenizer cuts them; the ids of added tokens."""
         if self.plain_words and piece.isprintable() and max(piece) < LATIN_END and "<" not in piece:
             words = self.plain_words(piece.lower())
             return words if piece.isascii() else [w.encode().decode("latin-1").translate(BYTE_NAMES) for w in words]
@@ -185,9 +187,9 @@ class TextEncoder:
     def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
         words = [self._words(p) for p in pieces]
         encoded = self.trie.encode([w for ws in words for w in ws if isinstance(w, str)])
-        ids = [[i for w in ws for i in ([w] if isinstance(w, int) else encoded[w])] for ws in words]
-        sizes = np.array([len(i) for i in ids], np.int64)
-        new = np.array([i for own in ids for i in own], np.uint32)
+        ids = [b"".join([encoded[w] if isinstance(w, str) else w for w in ws]) for ws in words]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        new = np.frombuffer(b"".join(ids), np.uint32)
         at = np.searchsorted(self.known, hashes)
         self.known = np.insert(self.known, at, hashes)
         self.starts = np.insert(self.starts, at, len(self.ids) + np.cumsum(sizes) - sizes)
@@ -238,7 +240,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id"
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(definition.value)
         for batch in batches:
-            for block in text_blocks(batch.column(1)):
+            for block in text_blocks(batch.column(1), BLOCK_BYTES):
                 ids, bounds = encoder.encode(block)
                 own = [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
                 yield pa.record_batch(
