@@ -1,29 +1,30 @@
-"""Ranking kernels: top-k per group and an exact, distributed equal-count tile (NTILE).
-
-``exact_ntile`` gives the same tiles as ``ntile(n) OVER (ORDER BY keys)`` without the
-single-partition window that the built-in needs.  Rows are ranked in three levels:
-
-1. a coarse, order-preserving bucket of the metric with a bounded number of values
-   (``sign(x) * floor(ln(1 + |x|) * 1024)``); the running offset over these buckets
-   is the only unpartitioned window, and it has at most a few hundred thousand rows;
-2. sub-buckets of (metric, first characters of the tie-break key), whose offsets
-   are running sums inside each coarse bucket; the tie-break prefix splits a huge
-   tie (say, most persons with exactly one order) over thousands of sub-buckets;
-3. ``row_number`` inside each sub-bucket, ordered by the full key.
-
-A row's global rank is the sum of the three, and its tile follows from the rank and
-the row count alone: with ``k = N div n`` and ``m = N mod n`` the first ``m`` tiles
-hold ``k + 1`` rows and the rest ``k``.  The counts are small aggregates; the rows
-themselves are shuffled once, by sub-bucket, and never gathered in one task.
+"""Ranking kernels: top-k per group and exact, distributed equal-count tiles (NTILE).
+
+``exact_ntiles`` gives the same tiles as ``ntile(n) OVER (ORDER BY metric, id)`` without
+ranking the rows.  A tile is bounded by the row at a known rank, its cut point, so only
+the ``n - 1`` cut points of each metric are looked for:
+
+1. rows are counted per value of the metric, which tells the value at each cut and how
+   many rows of that value lie below it;
+2. where a cut falls inside a tie, the tied rows are counted by the first characters of
+   their ids, beyond the part that all of them share, until the cut is exact.
+
+All counts are aggregates that Spark reduces inside each task.  Each row then gets its
+tile by comparing it with the cut points, in the task that reads it.
 """
 
 from __future__ import annotations
 
+import os
+from dataclasses import dataclass, replace
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-PREFIX_CHARS = 3
-COARSE_STEPS = 1024
+METRIC = DecimalType(38, 2)
+STEP_CHARS = 3
 
 
 def top_k_per_group(df: DataFrame, groups: list[str], order: list[Column], k: int) -> DataFrame:
@@ -32,69 +33,92 @@ def top_k_per_group(df: DataFrame, groups: list[str], order: list[Column], k: in
     return df.withColumn("_rn", rn).where(F.col("_rn") <= k).drop("_rn")
 
 
-def _coarse(x: Column) -> Column:
-    xd = x.cast("double")
-    return (F.signum(xd) * F.floor(F.log1p(F.abs(xd)) * COARSE_STEPS)).cast("long")
+def tile_end(tile: Column, total: Column, n: int) -> Column:
+    """Rank of the last row of ``tile`` among ``total`` rows: the first ``total % n`` tiles hold one row more."""
+    return (tile * F.floor(total / n) + F.least(tile, total % n)).cast("long")
+
+
+@dataclass(frozen=True)
+class Cut:
+    """The last row of a tile: ``rank`` among the ``size`` rows whose metric is ``value`` and whose id
+    starts with ``prefix`` (its first ``width`` characters)."""
+
+    name: str
+    tile: int
+    value: Decimal | None
+    rank: int
+    size: int
+    prefix: str = ""
+    width: int = 0
 
 
-def tile_of_rank(rank: Column, total: Column, n: int) -> Column:
-    """NTILE(n) number of the row at 1-based ``rank`` among ``total`` rows."""
-    k = F.floor(total / n).cast("long")
-    m = (total % n).cast("long")
-    big = m * (k + 1)
-    return F.when(rank <= big, F.floor((rank - 1) / (k + 1)) + 1).otherwise(
-        m + F.floor((rank - 1 - big) / k) + 1
-    ).cast("int")
+def _sort_id(tie: str) -> Column:
+    """The id as a string that is never NULL and sorts a NULL id first."""
+    return F.coalesce(F.concat(F.lit("+"), F.col(tie)), F.lit(""))
 
 
-def exact_ntile(
-    df: DataFrame, metric: Column, tie: str, n: int, name: str, groups: tuple[str, ...] = ()
-) -> DataFrame:
-    """Add column ``name``: the NTILE(n) of each row ordered by ``metric`` ascending (NULL first),
-    then by the string column ``tie`` ascending (NULL first), separately within each
-    combination of the ``groups`` columns.  ``tie`` must be unique per row and group.
+def _value_cuts(rows: DataFrame, n: int) -> list[Cut]:
+    counts = rows.groupBy("name", "value").agg(F.count("*").alias("size"))
+    total = F.sum("size").over(Window.partitionBy("name"))
+    upto = F.sum("size").over(Window.partitionBy("name").orderBy(F.asc_nulls_first("value")))
+    ends = counts.select("*", total.alias("total"), upto.alias("upto")).select(
+        "*", F.explode(F.sequence(F.lit(1), F.lit(n - 1))).alias("tile")
+    ).withColumn("rank", tile_end(F.col("tile"), F.col("total"), n) - F.col("upto") + F.col("size"))
+    found = ends.where(F.col("rank").between(1, F.col("size")))
+    return [Cut(**r.asDict()) for r in found.select("name", "tile", "value", "rank", "size").collect()]
 
-    For a descending order pass the negated metric.
+
+def _narrow(rows: DataFrame, cuts: list[Cut]) -> list[Cut]:
+    """Lengthen the prefix of each cut so that fewer rows share it."""
+    spark = rows.sparkSession
+    schema = "name string, tile int, value decimal(38,2), rank long, prefix string, width int"
+    wanted = spark.createDataFrame([(c.name, c.tile, c.value, c.rank, c.prefix, c.width) for c in cuts], schema)
+    tied = rows.alias("r").join(
+        wanted.alias("w"),
+        (F.col("r.name") == F.col("w.name"))
+        & F.col("r.value").eqNullSafe(F.col("w.value"))
+        & (F.substring("r.id", F.lit(1), F.col("w.width")) == F.col("w.prefix")),
+    ).select("w.name", "w.tile", "w.rank", "r.id")
+    cut = ["name", "tile"]
+    ends = tied.groupBy(*cut).agg(F.min("id").alias("low"), F.max("id").alias("high")).collect()
+    widths = {(r["name"], r["tile"]): len(os.path.commonprefix([r["low"], r["high"]])) + STEP_CHARS for r in ends}
+    width = spark.createDataFrame([(*k, w) for k, w in widths.items()], "name string, tile int, width int")
+    prefix = F.substring("id", F.lit(1), F.col("width")).alias("prefix")
+    counts = tied.join(width, cut).groupBy(*cut, "rank", prefix).agg(F.count("*").alias("size"))
+    upto = F.sum("size").over(Window.partitionBy(*cut).orderBy("prefix"))
+    ranked = counts.select(*cut, "prefix", "size", (F.col("rank") - upto + F.col("size")).alias("rank"))
+    found = {(r["name"], r["tile"]): r for r in ranked.where(F.col("rank").between(1, F.col("size"))).collect()}
+    one_id = {(r["name"], r["tile"]) for r in ends if r["low"] == r["high"]}
+    narrowed = []
+    for c in cuts:
+        key = c.name, c.tile
+        r = found[key]
+        rank = r["size"] if key in one_id else r["rank"]
+        narrowed.append(replace(c, rank=rank, size=r["size"], prefix=r["prefix"], width=widths[key]))
+    return narrowed
+
+
+def exact_ntiles(df: DataFrame, metrics: dict[str, Column], tie: str, n: int) -> DataFrame:
+    """Add a column per entry of ``metrics``: the NTILE(n) of each row ordered by that metric ascending
+    (NULL first), then by the string column ``tie`` ascending (NULL first).
+
+    Metrics are compared to two decimals.  ``tie`` should be unique per row; rows that equal each
+    other in both share a tile.  For a descending order pass the negated metric.  ``df`` is read
+    several times, so pass a written table.
     """
-    g = list(groups)
-    keyed = df.withColumns(
-        {
-            "_m": metric,
-            "_a": _coarse(metric),
-            "_p": F.substring(F.col(tie), 1, PREFIX_CHARS),
-        }
-    )
-    sub = keyed.groupBy(*g, "_a", "_m", "_p").agg(F.count(F.lit(1)).alias("_c"))
-    in_coarse = Window.partitionBy(*g, "_a").orderBy(
-        F.asc_nulls_first("_m"), F.asc_nulls_first("_p")
-    ).rowsBetween(Window.unboundedPreceding, -1)
-    sub = sub.withColumn("_off_b", F.coalesce(F.sum("_c").over(in_coarse), F.lit(0)))
-    coarse = sub.groupBy(*g, "_a").agg(F.sum("_c").alias("_ca"))
-    before = Window.partitionBy(*g).orderBy(F.asc_nulls_first("_a")).rowsBetween(Window.unboundedPreceding, -1)
-    coarse = coarse.select(
-        *[F.col(c).alias(f"_g_{c}") for c in g],
-        F.col("_a").alias("_ca_key"),
-        F.coalesce(F.sum("_ca").over(before), F.lit(0)).alias("_off_a"),
-        F.sum("_ca").over(Window.partitionBy(*g)).alias("_total"),
-    )
-    cond = F.col("_a").eqNullSafe(F.col("_ca_key"))
-    for c in g:
-        cond = cond & (F.col(c) == F.col(f"_g_{c}"))
-    offsets = sub.join(coarse, cond, "inner").select(
-        *[F.col(c).alias(f"_o_{c}") for c in g],
-        F.col("_a").alias("_oa"),
-        F.col("_m").alias("_om"),
-        F.col("_p").alias("_op"),
-        (F.col("_off_a") + F.col("_off_b")).alias("_off"),
-        "_total",
-    )
-    cond = F.col("_a").eqNullSafe(F.col("_oa")) & F.col("_m").eqNullSafe(F.col("_om")) & F.col("_p").eqNullSafe(
-        F.col("_op")
-    )
-    for c in g:
-        cond = cond & (F.col(c) == F.col(f"_o_{c}"))
-    joined = keyed.join(offsets, cond, "inner")
-    within = Window.partitionBy(*g, "_a", "_m", "_p").orderBy(F.asc_nulls_first(F.col(tie)))
-    rank = F.col("_off") + F.row_number().over(within)
-    out = joined.withColumn(name, tile_of_rank(rank, F.col("_total"), n))
-    return out.select(*df.columns, name)
+    values = F.array(*[F.struct(F.lit(k).alias("name"), m.cast(METRIC).alias("value")) for k, m in metrics.items()])
+    rows = df.select(_sort_id(tie).alias("id"), F.inline(values))
+    cuts = _value_cuts(rows, n)
+    while inside := [c for c in cuts if c.rank < c.size]:
+        cuts = [c for c in cuts if c.rank == c.size] + _narrow(rows, inside)
+
+    def tile(name: str) -> Column:
+        result = F.lit(1)
+        for c in cuts:
+            if c.name == name:
+                row = F.struct(metrics[name].cast(METRIC), F.substring(_sort_id(tie), 1, c.width))
+                last = F.struct(F.lit(c.value).cast(METRIC), F.lit(c.prefix))
+                result = result + (row > last).cast("int")
+        return result
+
+    return df.select("*", *[tile(name).alias(name) for name in metrics])

@@ -1,8 +1,8 @@
 """RFM segmentation: recency, frequency and monetary value per person, quintile scores, named segments.
 
 The quintiles are exact equal-count tiles over all persons with a deterministic
-tie-break on the person id (``exact_ntile``), computed without gathering the persons
-in one task.
+tie-break on the person id (``exact_ntiles``); persons are compared with the cut points
+between tiles, not ranked.
 """
 
 from __future__ import annotations
@@ -11,10 +11,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from bazaarlytics.functions import sqltext as q
-from bazaarlytics.functions.ranking import exact_ntile
+from bazaarlytics.functions.ranking import exact_ntiles
 from bazaarlytics.functions.ratios import pct, rounded_ratio
 from bazaarlytics.operators.model import AMOUNT
 from bazaarlytics.operators.retention import PERSON, up_to
@@ -39,32 +38,14 @@ def rfm_values(orders: DataFrame, as_of: date | None = None) -> DataFrame:
     )
 
 
-SCORE_KEY = DecimalType(38, 2)
-
-
 def rfm_scores(values: DataFrame) -> DataFrame:
     """Quintile scores 1-5: recent, frequent and high-spending persons score 5.
 
-    The three orderings are ranked in one pass: each person contributes one row per
-    score (recency negated, so that ascending order puts the most recent last), the
-    rows are tiled within their score, and one aggregation per person folds the three
-    tiles back into columns.
+    Recency is negated, so that ascending order puts the most recent last.  ``values`` is
+    read several times to find the cut points, so pass a written table.
     """
-    keys = F.array(
-        F.struct(F.lit("r").alias("score"), (-F.col("recency_days")).cast(SCORE_KEY).alias("key")),
-        F.struct(F.lit("f").alias("score"), F.col("frequency").cast(SCORE_KEY).alias("key")),
-        F.struct(F.lit("m").alias("score"), F.col("monetary").cast(SCORE_KEY).alias("key")),
-    )
-    stacked = values.select("*", F.explode(keys).alias("_k")).select(
-        *values.columns, F.col("_k.score").alias("score"), F.col("_k.key").alias("key")
-    )
-    tiled = exact_ntile(stacked, F.col("key"), PERSON, TILES, "tile", groups=("score",))
-    pick = {s: F.max(F.when(F.col("score") == s, F.col("tile"))) for s in ("r", "f", "m")}
-    return tiled.groupBy(*values.columns).agg(
-        pick["r"].alias("r_score"),
-        pick["f"].alias("f_score"),
-        pick["m"].alias("m_score"),
-    )
+    metrics = {"r_score": -F.col("recency_days"), "f_score": F.col("frequency"), "m_score": F.col("monetary")}
+    return exact_ntiles(values, metrics, PERSON, TILES)
 
 
 def segment_label(r: F.Column, f: F.Column) -> F.Column:
@@ -82,7 +63,6 @@ def segment_label(r: F.Column, f: F.Column) -> F.Column:
         .when((r <= 2) & f.between(1, 2), "lost")
         .when((r <= 2) & f.between(3, 4), "hibernating")
         .when((r <= 2) & (f == 5), "cannot lose them")
-        .otherwise("other")
     )
 
 

@@ -84,10 +84,16 @@ class MarketContext:
         return self._keep(seller_segment(self.fact, self.review_orders))
 
     @cached_property
-    def rfm(self) -> DataFrame:
-        from bazaarlytics.operators.rfm import rfm_segments, rfm_scores, rfm_values
+    def rfm_values(self) -> DataFrame:
+        from bazaarlytics.operators.rfm import rfm_values
 
-        return self._keep(rfm_segments(rfm_scores(rfm_values(self.order_totals))))
+        return self._keep(rfm_values(self.order_totals))
+
+    @cached_property
+    def rfm_scores(self) -> DataFrame:
+        from bazaarlytics.operators.rfm import rfm_scores
+
+        return rfm_scores(self.rfm_values)
 
     def adopt(self, **tables: DataFrame) -> None:
         """Use already built tables (for example published copies) for the named parts."""

@@ -208,25 +208,25 @@ def churn_driver_profile(spark: SparkSession, location: str) -> DataFrame:
 # RFM ---------------------------------------------------------------------------------------
 
 def rfm_values(spark: SparkSession, location: str) -> DataFrame:
-    return rfm.rfm_values(context(spark, location).order_totals)
+    return context(spark, location).rfm_values
 
 
 def rfm_scores(spark: SparkSession, location: str) -> DataFrame:
-    return rfm.rfm_scores(rfm_values(spark, location))
+    return context(spark, location).rfm_scores
 
 
 def rfm_segments(spark: SparkSession, location: str) -> DataFrame:
-    return context(spark, location).rfm
+    return rfm.rfm_segments(context(spark, location).rfm_scores)
 
 
 def rfm_summary(spark: SparkSession, location: str) -> DataFrame:
-    return rfm.rfm_summary(context(spark, location).rfm)
+    return rfm.rfm_summary(rfm_segments(spark, location))
 
 
 def customer_profile(spark: SparkSession, location: str) -> DataFrame:
     ctx = context(spark, location)
     return profiles.customer_profile(
-        ctx.segments, ctx.rfm, ctx.order_totals, ctx.tables.raw("purchase_orders"), ctx.tables.buyers
+        ctx.segments, rfm_segments(spark, location), ctx.order_totals, ctx.tables.raw("purchase_orders"), ctx.tables.buyers
     )
 
 

@@ -10,7 +10,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from bazaarlytics.functions.ranking import exact_ntile, tile_of_rank
+from bazaarlytics.functions.ranking import exact_ntiles, tile_end
 from bazaarlytics.functions.ratios import pct, rounded_ratio
 from bazaarlytics.functions.text import fold
 from bazaarlytics.operators.delivery import late_bucket
@@ -26,8 +26,8 @@ def brute_ntile(n_rows: int, n: int) -> list[int]:
 
 def test_tile_formula_matches_definition(spark):
     for total in range(1, 61):
-        df = spark.range(1, total + 1).select(tile_of_rank(F.col("id"), F.lit(total), 5).alias("t"))
-        assert [r["t"] for r in df.orderBy("id").collect()] == brute_ntile(total, 5)
+        ends = [r["e"] for r in spark.range(1, 6).select(tile_end(F.col("id"), F.lit(total), 5).alias("e")).collect()]
+        assert [1 + sum(rank > e for e in ends) for rank in range(1, total + 1)] == brute_ntile(total, 5)
 
 
 def test_exact_ntile_with_heavy_ties_and_nulls(spark):
@@ -39,7 +39,7 @@ def test_exact_ntile_with_heavy_ties_and_nulls(spark):
     rows.append((None, 3))
     schema = StructType([StructField("pid", StringType()), StructField("x", LongType())])
     df = spark.createDataFrame(rows, schema).repartition(7)
-    got = {r["pid"]: r["tile"] for r in exact_ntile(df, F.col("x"), "pid", 5, "tile").collect()}
+    got = {r["pid"]: r["tile"] for r in exact_ntiles(df, {"tile": F.col("x")}, "pid", 5).collect()}
 
     def sort_key(r):
         pid, x = r
@@ -52,16 +52,41 @@ def test_exact_ntile_with_heavy_ties_and_nulls(spark):
 
 def test_exact_ntile_fewer_rows_than_tiles(spark):
     df = spark.createDataFrame([("a", 5), ("b", 5), ("c", 1)], "pid string, x long")
-    got = {r["pid"]: r["t"] for r in exact_ntile(df, F.col("x"), "pid", 5, "t").collect()}
+    got = {r["pid"]: r["t"] for r in exact_ntiles(df, {"t": F.col("x")}, "pid", 5).collect()}
     assert got == {"c": 1, "a": 2, "b": 3}
 
 
 def test_seven_tied_rows_get_tiles_in_id_order(spark):
     df = spark.createDataFrame([(f"id{i}", 1) for i in range(7)], "pid string, x long")
-    got = [r["t"] for r in exact_ntile(df, F.col("x"), "pid", 5, "t").orderBy("pid").collect()]
+    got = [r["t"] for r in exact_ntiles(df, {"t": F.col("x")}, "pid", 5).orderBy("pid").collect()]
     assert got == [1, 1, 2, 2, 3, 4, 5]
 
 
+def test_ties_among_ids_with_one_long_prefix(spark):
+    ids = [f"person-of-the-same-region-{i:05d}" for i in range(1203)] + ["person-of-the-same-region-", "", None]
+    random.Random(5).shuffle(ids)
+    df = spark.createDataFrame([(i, 1, len(i or "") % 2) for i in ids], "pid string, x long, y long").repartition(5)
+    tiles = exact_ntiles(df, {"a": F.col("x"), "b": -F.col("y")}, "pid", 5)
+    plan = tiles._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and plan.count("Exchange") == 1  # the one that the input's repartition makes
+    got = {r["pid"]: (r["a"], r["b"]) for r in tiles.collect()}
+    by_id = sorted(ids, key=lambda i: (i is not None, i or ""))
+    by_y = sorted(by_id, key=lambda i: -(len(i or "") % 2))
+    want_b = dict(zip(by_y, brute_ntile(len(ids), 5)))
+    assert got == {i: (t, want_b[i]) for i, t in zip(by_id, brute_ntile(len(ids), 5))}
+
+
+def test_rows_equal_in_metric_and_id_share_a_tile(spark):
+    df = spark.createDataFrame([("a", 1)] * 6 + [("b", 1)], "pid string, x long")
+    got = [r["t"] for r in exact_ntiles(df, {"t": F.col("x")}, "pid", 5).orderBy("pid").collect()]
+    assert got == [1, 1, 1, 1, 1, 1, 5]
+
+
+def test_tiles_of_no_rows(spark):
+    df = spark.createDataFrame([], "pid string, x long")
+    assert exact_ntiles(df, {"t": F.col("x")}, "pid", 5).collect() == []
+
+
 def test_rounding_is_half_away_from_zero(spark):
     rng = random.Random(3)
     pairs = [(1005, 1000), (-1005, 1000), (2675, 1000), (1, 3), (2, 3), (0, 5)]
