@@ -1,13 +1,12 @@
 """Seller reports: summary per registered seller, top lists, review-and-volume tiers, late rates, flags.
 
-Seller activity is heavily skewed (one seller can hold a large share of all lines).
-Every per-seller measure is an aggregate with partial (map-side) aggregation, so the
-hot seller is reduced inside each task before the shuffle; the distinct counts are
-planned by Spark as an expand-and-aggregate on (seller, value), which spreads the hot
-seller over many reducers.  Reviews are first reduced to one row per order
-(``review_per_order``) and joined on ``order_id``, the fact's partitioning key, so the
-join neither shuffles the fact nor multiplies its rows; each line is weighted by its
-order's review rows to keep the line-times-review pairing of the definition.
+Seller activity is heavily skewed (one seller can hold a large share of all lines), so
+every report first reduces the lines to one row per (seller, order): that key spreads the
+hot seller's orders over all tasks, and what follows are plain sums and counts that Spark
+reduces inside each task.  Dates and the buyer belong to the order, so they are the same
+on all lines of a pair.  Reviews are reduced to one row per order (``review_per_order``)
+and weighted by the pair's lines, which gives the line-times-review pairing of the
+definition without multiplying rows.
 """
 
 from __future__ import annotations
@@ -22,10 +21,6 @@ from bazaarlytics.operators.sql_model import ORDER_FACT_ALLOCATED_SQL, with_fact
 TOP, POTENTIAL, RISKY, UNDER = "top seller", "potential seller", "risky seller", "underperformed"
 
 
-def _lead() -> Column:
-    return F.datediff("delivered_date", "purchase_date")
-
-
 def _late() -> Column:
     return F.datediff("delivered_date", "estimated_date")
 
@@ -34,49 +29,47 @@ def seller_count(fact: DataFrame) -> DataFrame:
     return fact.agg(F.count_distinct("seller_id").alias("total_seller"))
 
 
+def seller_orders(fact: DataFrame) -> DataFrame:
+    """One row per seller and order, with the order's buyer and dates and the sums over the seller's lines."""
+    return fact.groupBy("seller_id", "order_id").agg(
+        F.max("customer_unique_id").alias("customer_unique_id"),
+        F.max("delivered_date").alias("delivered_date"),
+        F.max(_late()).alias("late_days"),
+        F.count("*").alias("lines"),
+        F.sum("qty_sold").alias("qty_sold"),
+        F.sum("total_payment").alias("gmv"),
+    )
+
+
 def per_seller_totals(fact: DataFrame) -> DataFrame:
-    """Orders, persons, products, units and GMV per fact seller id (partial aggregates)."""
-    return fact.groupBy("seller_id").agg(
-        F.count_distinct("order_id").alias("total_order"),
-        F.count_distinct("customer_unique_id").alias("total_customer"),
-        F.count_distinct("product_id").alias("total_product"),
+    """Orders, persons, products, units and GMV per seller id of the fact."""
+    per_person = seller_orders(fact).groupBy("seller_id", "customer_unique_id").agg(
+        F.count("*").alias("orders"), F.sum("qty_sold").alias("qty_sold"), F.sum("gmv").alias("gmv")
+    )
+    totals = per_person.groupBy("seller_id").agg(
+        F.sum("orders").alias("total_order"),
+        F.count("customer_unique_id").alias("total_customer"),
         F.sum("qty_sold").alias("total_qty_sold"),
-        F.sum("total_payment").alias("_gmv"),
+        F.sum("gmv").alias("_gmv"),
     )
+    products = fact.select(F.col("seller_id").alias("_seller"), "product_id").distinct().groupBy("_seller").agg(
+        F.count("product_id").alias("total_product")
+    )
+    return totals.join(products, F.col("seller_id").eqNullSafe(F.col("_seller"))).drop("_seller")
 
 
 def seller_summary_exact(fact: DataFrame, sellers: DataFrame) -> DataFrame:
     """Seller summary keeping the exact GMV in ``_gmv`` for ordering.
 
-    The line-grain fact is never joined with the register: registered sellers are
-    matched after reduction to one row per seller, and the lines of unregistered
-    sellers (whose distinct counts must be taken over their union) are picked by a
-    semi-join with the small set of unregistered seller ids.  The GMV share divides by
-    a scalar subquery, not by a window over all sellers.
+    Lines of unregistered sellers get a NULL seller before anything is counted, so their
+    distinct counts are taken over all of them together.  The GMV share divides by a
+    scalar subquery, not by a window over all sellers.
     """
-    per = per_seller_totals(fact)
-    reg = sellers.select("seller_id", "seller_city", "seller_state")
-    registered = per.join(reg, "seller_id", "inner")
-    unknown_ids = per.select("seller_id").join(reg.select("seller_id"), "seller_id", "left_anti")
-    unknown = fact.join(unknown_ids, "seller_id", "left_semi").agg(
-        F.count_distinct("order_id").alias("total_order"),
-        F.count_distinct("customer_unique_id").alias("total_customer"),
-        F.count_distinct("product_id").alias("total_product"),
-        F.sum("qty_sold").alias("total_qty_sold"),
-        F.sum("total_payment").alias("_gmv"),
-        F.count(F.lit(1)).alias("_lines"),
-    ).where(F.col("_lines") > 0).select(
-        F.lit(None).cast("string").alias("seller_id"),
-        F.lit(None).cast("string").alias("seller_city"),
-        F.lit(None).cast("string").alias("seller_state"),
-        "total_order", "total_customer", "total_product", "total_qty_sold", "_gmv",
-    )
-    rows = registered.select(
-        "seller_id", "seller_city", "seller_state", "total_order", "total_customer", "total_product",
-        "total_qty_sold", "_gmv",
-    ).unionByName(unknown)
+    known = sellers.select("seller_id", F.col("seller_id").alias("_known")).distinct()
+    lines = fact.join(known, "seller_id", "left").withColumn("seller_id", F.col("_known"))
+    register = sellers.select("seller_id", "seller_city", "seller_state")
     total = fact.agg(F.sum("total_payment")).scalar()
-    return rows.select(
+    return per_seller_totals(lines).join(register, "seller_id", "left").select(
         "seller_id",
         "seller_city",
         "seller_state",
@@ -105,21 +98,28 @@ def top_sellers_by_repeat(summary_exact: DataFrame, n: int = 10) -> DataFrame:
 
 
 def seller_segment(fact: DataFrame, review_orders: DataFrame, score: float = 4.0, high: int = 500,
-                   low: int = 100) -> DataFrame:
+                   low: int = 100, gmv_per_review: bool = True) -> DataFrame:
     """Tier each fact seller by line-weighted review score and distinct orders.
 
     ``top`` (score above 4, over 500 orders), ``potential`` (score above 4, 100 < orders
     < 500), ``risky`` (score below 4, over 500 orders), else ``underperformed``.  The score
     comparison is exact: the score sum is compared with ``score`` times the score count.
+    GMV counts a line once per review of its order, or just once without ``gmv_per_review``.
     """
-    j = fact.join(review_orders, "order_id", "left")
-    weight = F.greatest(F.coalesce(F.col("review_rows"), F.lit(0)), F.lit(1))
-    g = j.groupBy("seller_id").agg(
-        F.sum("score_sum").alias("_ss"),
-        F.sum("score_count").alias("_sc"),
-        F.count_distinct("order_id").alias("total_order"),
-        F.count_distinct("customer_unique_id").alias("total_customer"),
-        F.sum(F.col("total_payment") * weight).cast("decimal(22,2)").alias("total_gmv"),
+    j = seller_orders(fact).join(review_orders, "order_id", "left")
+    weight = F.greatest(F.coalesce(F.col("review_rows"), F.lit(0)), F.lit(1)) if gmv_per_review else F.lit(1)
+    per_person = j.groupBy("seller_id", "customer_unique_id").agg(
+        F.sum(F.col("score_sum") * F.col("lines")).alias("_ss"),
+        F.sum(F.col("score_count") * F.col("lines")).alias("_sc"),
+        F.count("*").alias("orders"),
+        F.sum(F.col("gmv") * weight).alias("gmv"),
+    )
+    g = per_person.groupBy("seller_id").agg(
+        F.sum("_ss").alias("_ss"),
+        F.sum("_sc").alias("_sc"),
+        F.sum("orders").alias("total_order"),
+        F.count("customer_unique_id").alias("total_customer"),
+        F.sum("gmv").cast("decimal(22,2)").alias("total_gmv"),
     )
     ss, sc, orders = F.col("_ss"), F.col("_sc"), F.col("total_order")
     above = (sc > 0) & (ss > F.lit(score) * sc)
@@ -147,12 +147,12 @@ def seller_segment_summary(segments: DataFrame) -> DataFrame:
 
 
 def _late_per_seller(fact: DataFrame) -> DataFrame:
-    delivered = F.col("delivered_date").isNotNull()
-    return fact.groupBy("seller_id").agg(
-        F.count_distinct("order_id").alias("total_order"),
-        F.count_distinct(F.when(delivered & (_late() > 0), F.col("order_id"))).alias("total_late_order"),
-        F.max(F.when(delivered, _late())).alias("max_late_time"),
-        F.sum("total_payment").alias("line_gmv"),
+    """Orders, late orders, worst lateness and GMV per seller; an order not delivered has no lateness."""
+    return seller_orders(fact).groupBy("seller_id").agg(
+        F.count("*").alias("total_order"),
+        F.count_if(F.col("late_days") > 0).alias("total_late_order"),
+        F.max("late_days").alias("max_late_time"),
+        F.sum("gmv").alias("line_gmv"),
     )
 
 
@@ -205,16 +205,14 @@ def seller_late_flags(fact: DataFrame, windows: tuple[int, int] = (30, 60), thre
     """
     short, long_ = windows
     yellow, orange, red = thresholds
-    delivered = fact.where(F.col("delivered_date").isNotNull())
-    last_day = delivered.agg(F.max("delivered_date")).scalar()
+    last_day = fact.agg(F.max("delivered_date")).scalar()
     age = F.datediff(last_day, F.col("delivered_date"))
-    late = _late() > 0
-    oid = F.col("order_id")
-    g = delivered.where(age < long_).groupBy("seller_id").agg(
-        F.count_distinct(F.when(age < short, oid)).alias("orders_30d"),
-        F.count_distinct(F.when((age < short) & late, oid)).alias("_late30"),
-        F.count_distinct(oid).alias("orders_60d"),
-        F.count_distinct(F.when(late, oid)).alias("_late60"),
+    late = F.col("late_days") > 0
+    g = seller_orders(fact.where(age < long_)).groupBy("seller_id").agg(
+        F.count_if(age < short).alias("orders_30d"),
+        F.count_if((age < short) & late).alias("_late30"),
+        F.count("*").alias("orders_60d"),
+        F.count_if(late).alias("_late60"),
     )
     exact30 = F.col("_late30") * 100
     exact60 = F.col("_late60") * 100
