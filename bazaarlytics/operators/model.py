@@ -14,6 +14,8 @@ keeps that join at order grain rather than line grain.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -46,14 +48,16 @@ def calendar_days(start: F.Column, end: F.Column) -> F.Column:
     return F.explode(F.sequence(start, end, F.expr("INTERVAL 1 DAY")))
 
 
-def date_dimension(orders: DataFrame) -> DataFrame:
-    """Calendar table from the first to the last purchase day of all orders, any status.
+def date_dimension(orders: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
+    """Calendar table from ``start`` to ``end``; by default the first and last purchase day of all orders, any status.
 
     The bounds are one aggregate row, so the day series is generated in one small task;
     its size is the number of days in the span, not the number of orders.
     """
     ts = F.col("order_purchase_timestamp")
-    bounds = orders.agg(F.min(ts).cast("date").alias("s"), F.max(ts).cast("date").alias("e"))
+    bounds = orders.agg(
+        F.coalesce(F.lit(start), F.min(ts).cast("date")).alias("s"), F.coalesce(F.lit(end), F.max(ts).cast("date")).alias("e")
+    )
     days = bounds.select(calendar_days(F.col("s"), F.col("e")).alias("fulldate"))
     d = F.col("fulldate")
     return days.select(

@@ -181,15 +181,16 @@ def gmv_moving_average(calendar: DataFrame, orders: DataFrame, windows: tuple[in
     return days.select(*cols).orderBy("fulldate")
 
 
-def monthly_customers_approx(calendar: DataFrame, orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct persons per month, empty months 0.
+def monthly_customers_approx(calendar: DataFrame, orders: DataFrame, log_size: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct persons per month, empty months 0.
 
-    The sketch is merged from partial aggregates, so its cost and memory do not grow
-    with the number of distinct persons, and its value does not depend on row order.
+    The sketch of 2^``log_size`` registers is merged from partial aggregates, so its memory
+    does not grow with the number of persons.  It counts a few persons almost exactly and
+    many with a standard error below 1%.
     """
     periods = calendar.select(_ym("fulldate").alias("yearmonth")).distinct()
     est = orders.groupBy(_ym().alias("yearmonth")).agg(
-        F.approx_count_distinct("customer_unique_id", rsd).alias("approx_customer")
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_unique_id", log_size)).alias("approx_customer")
     )
     return periods.join(est, "yearmonth", "left").select(
         "yearmonth", F.coalesce("approx_customer", F.lit(0)).cast("bigint").alias("approx_customer")

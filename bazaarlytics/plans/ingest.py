@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from bazaarlytics.sources.schemas import FILLED, SCHEMAS, TABLE_NAMES
 from bazaarlytics.sources.sinks import publish, table_location
-from bazaarlytics.sources.tables import table_path
+from bazaarlytics.sources.tables import check_schema, table_path
 
 NON_NEGATIVE = {
     "order_lines": ("price", "freight_value"),
@@ -27,23 +27,6 @@ NON_NEGATIVE = {
 SCORE_RANGE = {"order_reviews": ("review_score", 1, 5)}
 
 
-class SchemaMismatch(ValueError):
-    pass
-
-
-def check_schema(spark: SparkSession, path: str, name: str) -> None:
-    """Fail when the file's columns or types differ from the declared schema."""
-    found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
-    declared = {f.name: f.dataType for f in SCHEMAS[name].fields}
-    if found != declared:
-        diff = sorted(
-            f"{c}: declared {declared.get(c)}, found {found.get(c)}"
-            for c in set(found) | set(declared)
-            if found.get(c) != declared.get(c)
-        )
-        raise SchemaMismatch(f"{name}: " + "; ".join(diff))
-
-
 def rejection_reason(name: str) -> Column:
     """The first failed row check of an export, or NULL for a clean row."""
     checks: list[tuple[Column, str]] = [(F.col(c).isNull(), f"null {c}") for c in FILLED[name]]

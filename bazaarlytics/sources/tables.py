@@ -1,9 +1,9 @@
 """Scans of the marketplace exports.
 
 ``location`` is a folder holding one ``<table>.parquet`` per export (a file or a
-folder of part files), or a catalog database name when ``catalog=True``.  Reads use
-the declared schemas, so a file whose column types differ fails the job instead of
-being coerced silently; Catalyst prunes the columns each report does not use and
+folder of part files), or a catalog database name when ``catalog=True``.  ``MarketTables``
+compares each export with its declared schema first, so a missing column or another type
+fails the job instead of being read as NULL; Catalyst prunes the columns each report does not use and
 pushes filters into the Parquet scan.
 """
 
@@ -20,6 +20,23 @@ def table_path(location: str, name: str) -> str:
     return os.path.join(location, f"{name}.parquet")
 
 
+class SchemaMismatch(ValueError):
+    pass
+
+
+def check_schema(spark: SparkSession, path: str, name: str) -> None:
+    """Fail when the file's columns or types differ from the declared schema."""
+    found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    declared = {f.name: f.dataType for f in SCHEMAS[name].fields}
+    if found != declared:
+        diff = sorted(
+            f"{c}: declared {declared.get(c)}, found {found.get(c)}"
+            for c in set(found) | set(declared)
+            if found.get(c) != declared.get(c)
+        )
+        raise SchemaMismatch(f"{name}: " + "; ".join(diff))
+
+
 def read_table(spark: SparkSession, location: str, name: str, catalog: bool = False) -> DataFrame:
     """Read one export with its declared schema."""
     if catalog:
@@ -45,8 +62,12 @@ class MarketTables:
         self.spark = spark
         self.location = location
         self.catalog = catalog
+        self._checked: set[str] = set()
 
     def raw(self, name: str) -> DataFrame:
+        if name not in self._checked and not self.catalog:
+            check_schema(self.spark, table_path(self.location, name), name)
+            self._checked.add(name)
         return read_table(self.spark, self.location, name, self.catalog)
 
     def clean(self, name: str) -> DataFrame:

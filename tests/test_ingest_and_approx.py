@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bazaarlytics.plans import ingest, reports
 from bazaarlytics.sources.schemas import SCHEMAS
+from bazaarlytics.sources.tables import MarketTables, SchemaMismatch, check_schema
 
 import fixture
 from conftest import data_dir
@@ -45,9 +46,17 @@ def test_ingest_rejects_schema_mismatch(spark):
     spark.createDataFrame([("x", "1")], "seller_id string, seller_zip_code_prefix string").write.parquet(
         os.path.join(bad, "seller_accounts.parquet")
     )
-    with pytest.raises(ingest.SchemaMismatch):
-        ingest.check_schema(spark, os.path.join(bad, "seller_accounts.parquet"), "seller_accounts")
-    ingest.check_schema(spark, os.path.join(loc, "seller_accounts.parquet"), "seller_accounts")
+    with pytest.raises(SchemaMismatch):
+        check_schema(spark, os.path.join(bad, "seller_accounts.parquet"), "seller_accounts")
+    check_schema(spark, os.path.join(loc, "seller_accounts.parquet"), "seller_accounts")
+
+
+def test_report_fails_on_a_missing_column(spark):
+    folder = tempfile.mkdtemp(prefix="short-")
+    orders = spark.createDataFrame(fixture.tables()["purchase_orders"], SCHEMAS["purchase_orders"])
+    orders.drop("order_status").write.parquet(os.path.join(folder, "purchase_orders.parquet"))
+    with pytest.raises(SchemaMismatch, match="order_status"):
+        MarketTables(spark, folder).raw("purchase_orders")
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
