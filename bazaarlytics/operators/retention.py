@@ -292,42 +292,6 @@ FIRST_ORDER_SQL = with_fact(
     "AS cohort_month FROM fact GROUP BY customer_unique_id"
 )
 
-_COHORT_BODY = """
-fo AS (SELECT customer_unique_id, strftime(min(purchase_date), '%Y-%m') AS cohort_month, min(purchase_date) AS fp
-       FROM fact GROUP BY customer_unique_id),
-cb AS (
-    SELECT f.customer_unique_id, fo.cohort_month, strftime(f.purchase_date, '%Y-%m') AS order_month,
-           CAST((year(f.purchase_date) * 12 + month(f.purchase_date)) - (year(fo.fp) * 12 + month(fo.fp)) AS INTEGER)
-               AS cohort_age,
-           CAST(count(DISTINCT f.order_id) AS BIGINT) AS total_order, CAST(sum(f.qty_sold) AS BIGINT) AS total_qty_sold,
-           CAST(sum(f.total_payment) AS DECIMAL(22,2)) AS total_gmv
-    FROM fact f LEFT JOIN fo ON fo.customer_unique_id = f.customer_unique_id
-    GROUP BY 1, 2, 3, 4
-)"""
-
-COHORT_BASE_SQL = with_fact("," + _COHORT_BODY + "\nSELECT * FROM cb")
-
-AVG_REPEAT_AGE_SQL = with_fact(
-    "," + _COHORT_BODY + "\nSELECT avg(cohort_age) AS avg_repeat_order FROM cb WHERE cohort_age <> 0"
-)
-
-_RETENTION_BODY = _COHORT_BODY + f""",
-cells AS (SELECT cohort_month, cohort_age, CAST(count(DISTINCT customer_unique_id) AS BIGINT) AS active_cust
-          FROM cb GROUP BY 1, 2),
-ret AS (
-    SELECT c.cohort_month, c.cohort_age, c.active_cust,
-           {q.pct('c.active_cust', 'z.active_cust')} AS retention_rate
-    FROM cells c LEFT JOIN cells z ON z.cohort_month = c.cohort_month AND z.cohort_age = 0
-)"""
-
-COHORT_RETENTION_SQL = with_fact("," + _RETENTION_BODY + "\nSELECT * FROM ret")
-
-COHORT_MATRIX_SQL = with_fact(
-    "," + _RETENTION_BODY + "\nSELECT cohort_month, "
-    + ", ".join(f"max(CASE WHEN cohort_age = {i} THEN retention_rate END) AS month_{i}" for i in range(21))
-    + " FROM ret GROUP BY cohort_month"
-)
-
 _SEG_ROLLUP = """
 roll AS (SELECT segment, CAST(count(DISTINCT customer_unique_id) AS BIGINT) AS total_customer, count(*) AS n,
                 CAST(sum(total_qty_sold) AS BIGINT) AS total_qty_sold, sum(total_gmv) AS gmv

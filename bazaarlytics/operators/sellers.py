@@ -337,23 +337,6 @@ SELECT segment, CAST(count(*) AS BIGINT) AS total_seller, CAST(sum(total_gmv) AS
 FROM seg GROUP BY segment"""
 )
 
-_LATE = """
-lt AS (SELECT seller_id, CAST(count(DISTINCT order_id) AS BIGINT) AS total_order,
-              CAST(count(DISTINCT CASE WHEN delivered_date IS NOT NULL AND delivered_date > estimated_date
-                                       THEN order_id END) AS BIGINT) AS total_late_order,
-              CAST(max(CASE WHEN delivered_date IS NOT NULL THEN delivered_date - estimated_date END) AS INTEGER)
-                  AS max_late_time,
-              CAST(sum(total_payment) AS DECIMAL(22,2)) AS line_gmv
-       FROM fact GROUP BY seller_id)"""
-
-SELLER_LATE_RATE_SQL = with_fact(
-    "," + _SEGMENT + "," + _LATE + f"""
-SELECT lt.seller_id, seg.segment, lt.total_order, lt.total_late_order,
-       {q.pct('lt.total_late_order', 'lt.total_order')} AS late_time_rate, lt.max_late_time
-FROM lt JOIN seg ON seg.seller_id = lt.seller_id
-WHERE lt.total_order > 100"""
-)
-
 NEAR_THRESHOLD_UNDERPERFORMERS_SQL = with_fact(
     "," + _SEGMENT + """
 SELECT seller_id, avg_review_score, total_order, total_customer, total_gmv FROM seg
@@ -361,14 +344,6 @@ WHERE segment = 'underperformed' AND avg_review_score BETWEEN 3.8 AND 4.0
 ORDER BY total_order DESC, avg_review_score DESC, seller_id LIMIT 100"""
 )
 
-SELLER_SCORECARD_SQL = with_fact(
-    "," + _SEGMENT + "," + _LATE + f"""
-SELECT seg.seller_id, s.seller_city, s.seller_state, seg.segment, seg.avg_review_score, seg.total_order,
-       lt.line_gmv, lt.total_late_order, {q.pct('lt.total_late_order', 'seg.total_order')} AS late_time_rate
-FROM seg LEFT JOIN lt ON lt.seller_id = seg.seller_id
-LEFT JOIN seller_accounts s ON s.seller_id = seg.seller_id"""
-)
-
 SELLER_LATE_FLAGS_SQL = with_fact(
     f""",
 d AS (SELECT max(delivered_date) AS d FROM fact WHERE delivered_date IS NOT NULL),

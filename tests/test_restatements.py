@@ -52,10 +52,6 @@ RESTATED = {
     "order_outcome_rates": overview.ORDER_OUTCOME_RATES_SQL,
     "customer_count": retention.CUSTOMER_COUNT_SQL,
     "first_order": retention.FIRST_ORDER_SQL,
-    "cohort_base": retention.COHORT_BASE_SQL,
-    "avg_repeat_age": retention.AVG_REPEAT_AGE_SQL,
-    "cohort_retention": retention.COHORT_RETENTION_SQL,
-    "cohort_matrix": retention.COHORT_MATRIX_SQL,
     "customer_segment": retention.CUSTOMER_SEGMENT_SQL,
     "segment_summary": retention.SEGMENT_SUMMARY_SQL,
     "segment_distribution": retention.SEGMENT_DISTRIBUTION_SQL,
@@ -81,9 +77,7 @@ RESTATED = {
     "top_sellers_by_repeat": sellers.TOP_SELLERS_BY_REPEAT_SQL,
     "seller_segment": sellers.SELLER_SEGMENT_SQL,
     "seller_segment_summary": sellers.SELLER_SEGMENT_SUMMARY_SQL,
-    "seller_late_rate": sellers.SELLER_LATE_RATE_SQL,
     "near_threshold_underperformers": sellers.NEAR_THRESHOLD_UNDERPERFORMERS_SQL,
-    "seller_scorecard": sellers.SELLER_SCORECARD_SQL,
     "seller_late_flags": sellers.SELLER_LATE_FLAGS_SQL,
     "seller_monthly_late_rate": sellers.SELLER_MONTHLY_LATE_RATE_SQL,
     "seller_monthly_gmv": sellers.SELLER_MONTHLY_GMV_SQL,
