@@ -29,21 +29,19 @@ def seller_count(fact: DataFrame) -> DataFrame:
     return fact.agg(F.count_distinct("seller_id").alias("total_seller"))
 
 
-def seller_orders(fact: DataFrame) -> DataFrame:
-    """One row per seller and order, with the order's buyer and dates and the sums over the seller's lines."""
+def seller_orders(fact: DataFrame, *more: Column) -> DataFrame:
+    """One row per seller and order: the buyer, the number and GMV of the seller's lines, and ``more`` aggregates."""
     return fact.groupBy("seller_id", "order_id").agg(
         F.max("customer_unique_id").alias("customer_unique_id"),
-        F.max("delivered_date").alias("delivered_date"),
-        F.max(_late()).alias("late_days"),
         F.count("*").alias("lines"),
-        F.sum("qty_sold").alias("qty_sold"),
         F.sum("total_payment").alias("gmv"),
+        *more,
     )
 
 
 def per_seller_totals(fact: DataFrame) -> DataFrame:
     """Orders, persons, products, units and GMV per seller id of the fact."""
-    per_person = seller_orders(fact).groupBy("seller_id", "customer_unique_id").agg(
+    per_person = seller_orders(fact, F.sum("qty_sold").alias("qty_sold")).groupBy("seller_id", "customer_unique_id").agg(
         F.count("*").alias("orders"), F.sum("qty_sold").alias("qty_sold"), F.sum("gmv").alias("gmv")
     )
     totals = per_person.groupBy("seller_id").agg(
@@ -148,7 +146,7 @@ def seller_segment_summary(segments: DataFrame) -> DataFrame:
 
 def _late_per_seller(fact: DataFrame) -> DataFrame:
     """Orders, late orders, worst lateness and GMV per seller; an order not delivered has no lateness."""
-    return seller_orders(fact).groupBy("seller_id").agg(
+    return seller_orders(fact, F.max(_late()).alias("late_days")).groupBy("seller_id").agg(
         F.count("*").alias("total_order"),
         F.count_if(F.col("late_days") > 0).alias("total_late_order"),
         F.max("late_days").alias("max_late_time"),
@@ -208,7 +206,8 @@ def seller_late_flags(fact: DataFrame, windows: tuple[int, int] = (30, 60), thre
     last_day = fact.agg(F.max("delivered_date")).scalar()
     age = F.datediff(last_day, F.col("delivered_date"))
     late = F.col("late_days") > 0
-    g = seller_orders(fact.where(age < long_)).groupBy("seller_id").agg(
+    dates = F.max("delivered_date").alias("delivered_date"), F.max(_late()).alias("late_days")
+    g = seller_orders(fact.where(age < long_), *dates).groupBy("seller_id").agg(
         F.count_if(age < short).alias("orders_30d"),
         F.count_if((age < short) & late).alias("_late30"),
         F.count("*").alias("orders_60d"),

@@ -1,13 +1,15 @@
 """The report suite: build the fact and calendar once, publish them, then run and publish every report.
 
 The fact and calendar are built once, written into the shared folder and published as
-tables; every report reads the written copies.  Reports run in dependency order (each one's
-inputs are built before it) and each is written under ``<output root>/reports/<name>``.
+tables; every report reads the written copies.  The tables that reports share are built
+first; the reports then run a few at a time, so that short ones don't leave the cluster
+idle, and each is written under ``<output root>/reports/<name>``.
 """
 
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +17,7 @@ from bazaarlytics.plans import context as contexts
 from bazaarlytics.plans import reports
 from bazaarlytics.sources.sinks import publish, table_location
 
-# Reports in dependency order: time series, status, retention, RFM, payments, sellers,
+# Reports by area: time series, status, retention, RFM, payments, sellers,
 # delivery, products, geography, quality.
 SUITE = (
     "monthly_trend", "yearly_trend", "monthly_seasonality", "weekday_pattern", "cumulative_metrics", "mom_growth",
@@ -40,7 +42,10 @@ SUITE = (
 )
 
 
-def run_suite(spark: SparkSession, location: str, out_root: str) -> DataFrame:
+SHARED = ("order_totals", "segments", "review_orders", "seller_segments", "rfm_scores")
+
+
+def run_suite(spark: SparkSession, location: str, out_root: str, at_once: int = 4) -> DataFrame:
     """Run every report of ``SUITE`` on the exports at ``location``; returns (step, report, rows, path)."""
     contexts.release(spark, location)
     ctx = contexts.context(spark, location)
@@ -50,10 +55,16 @@ def run_suite(spark: SparkSession, location: str, out_root: str) -> DataFrame:
     publish(ctx.calendar, calendar_path)
     done = [("order_fact", spark.read.parquet(fact_path).count(), fact_path),
             ("date_dimension", spark.read.parquet(calendar_path).count(), calendar_path)]
-    for name in SUITE:
+    for name in SHARED:
+        getattr(ctx, name)
+
+    def write(name: str) -> tuple[str, int, str]:
         path = os.path.join(out_root, "reports", name)
         publish(getattr(reports, name)(spark, location), path)
-        done.append((name, spark.read.parquet(path).count(), path))
+        return name, spark.read.parquet(path).count(), path
+
+    with ThreadPoolExecutor(at_once) as pool:
+        done += pool.map(write, SUITE)
     return spark.createDataFrame(
         [(i + 1, *d) for i, d in enumerate(done)], "step int, report string, rows bigint, path string"
     )
@@ -61,4 +72,3 @@ def run_suite(spark: SparkSession, location: str, out_root: str) -> DataFrame:
 
 def report_suite_run(spark: SparkSession, location: str) -> DataFrame:
     return run_suite(spark, location, table_location(spark, location, "suite"))
-
