@@ -5,8 +5,9 @@ has a sketch of minwise hashes.  Independent trees branch the classes: a node pi
 the sketch's places by its own path, and classes with the same value there go to the same
 child.  Similar sets share most values, so they stay together in some branch of some tree,
 while unrelated ones part at once.  A node is branched until it is small enough to compare
-all its members: first by their sketches, which finds groups of likely copies, and then,
-within those groups, by their full sets.
+all its members, or until most of them stay together, as copies of one text do; such a node
+is compared block against block.  Members are compared first by their sketches, which finds
+groups of likely copies, and then, within those groups, by their full sets.
 
 Words are runs of characters other than ASCII white space, with A-Z as a-z.  A text with
 fewer than five words is one shingle; a text without words has an empty set and links with
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from bazaarlytics.llm.components import components
 from bazaarlytics.llm.groups import by_group, link_batch, stars, whole_groups
+from bazaarlytics.llm.lattice_links import block_pairs
 from bazaarlytics.llm.words import TextBlock, hashed_words, mix, text_blocks, windows
 from bazaarlytics.sources.sinks import saved
 
@@ -33,7 +35,6 @@ PLACES = 64
 TREES = 6
 BRANCHES = 2
 NODE_LIMIT = 4096
-MAX_DEPTH = 16
 LOOSE_SHARE = 0.5  # of equal places from which full sets are compared; 4.6 standard errors under 0.75
 
 _U = np.uint64
@@ -106,7 +107,7 @@ def sketched(docs: DataFrame, id_column: str, text: str) -> DataFrame:
 
 
 def _branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Send each (path, doc, sketch) to the children that its node's path picks."""
+    """Send each (path, doc, sketch, size of the node) to the children that its node's path picks."""
     for batch in batches:
         path = batch.column(0).to_numpy().view(np.uint64)
         sketch = _matrix(batch.column(2))
@@ -114,33 +115,34 @@ def _branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             place = mix(path + _U(k)) % _U(PLACES)
             value = sketch[np.arange(len(path)), place.astype(np.int64)].astype(np.uint64)
             child = mix(path ^ mix(value + (place << _U(32)) + _U(1)))
-            yield pa.record_batch([pa.array(child.view(np.int64)), batch.column(1)], ["path", "doc"])
+            yield pa.record_batch([pa.array(child.view(np.int64)), batch.column(1), batch.column(3)], ["path", "doc", "parent_n"])
 
 
 def small_nodes(classes: DataFrame, trees: int = TREES, limit: int = NODE_LIMIT) -> DataFrame:
-    """Branch classes (doc, sketch) until nodes have at most ``limit`` members: (path, doc).
+    """Branch classes (doc, sketch) into nodes of about ``limit`` members at most: (path, doc).
 
-    Nodes with one member are left out.  What still stands together after ``MAX_DEPTH``
-    levels is nearly equal: it is split into blocks, and the node's first member joins each
-    block to connect them.
+    Nodes with one member are left out.  A large node that kept more than half of its parent
+    is not branched on, as its members would only multiply: it is split into blocks, and each
+    pair of blocks becomes a node, so that any two members meet.  All other nodes halve at
+    every level, which bounds the depth.
     """
     roots = F.explode(F.array(*(F.xxhash64(F.lit(t)) for t in range(trees)))).alias("path")
-    pending = classes.select(roots, "doc", "sketch")
+    pending = classes.select(roots, "doc", "sketch", F.lit(classes.count()).cast("long").alias("n"))
     nodes = None
-    for depth in range(MAX_DEPTH):
-        children = saved(pending.mapInArrow(_branch, "path long, doc long").distinct())
-        sizes = saved(children.groupBy("path").agg(F.count("*").alias("n"), F.min("doc").alias("first")).where("n > 1"))
-        small = children.join(sizes.where(F.col("n") <= limit), "path").select("path", "doc")
+    while True:
+        children = saved(pending.mapInArrow(_branch, "path long, doc long, parent_n long").distinct())
+        sizes = saved(children.groupBy("path").agg(F.count("*").alias("n"), F.any_value("parent_n").alias("parent_n")).where("n > 1"))
+        members = children.select("path", "doc")
+        small = members.join(sizes.where(F.col("n") <= limit), "path").select("path", "doc")
         nodes = small if nodes is None else nodes.union(small)
         large = sizes.where(F.col("n") > limit)
         if large.isEmpty():
             return nodes
-        pending = children.join(large, "path").join(classes, "doc").select("path", "doc", "sketch")
-    blocks = F.ceil(2 * F.col("n") / limit)
-    block = lambda b: F.xxhash64("path", b.cast("long")).alias("path")
-    members = children.join(large, "path").select(block(F.pmod(F.xxhash64("doc"), blocks)), "doc")
-    firsts = large.select("path", "first", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("b")).select(block(F.col("b")), "first")
-    return nodes.union(members.union(firsts).distinct())
+        dense = large.where("2 * n > parent_n")
+        if not dense.isEmpty():
+            pairs = block_pairs(members.join(dense, "path").select("path", "doc"), "path", "doc", max(1, limit // 2))
+            nodes = nodes.union(pairs.select(F.col("pair").alias("path"), "doc"))
+        pending = members.join(large.where("2 * n <= parent_n"), "path").join(classes, "doc").select("path", "doc", "sketch", "n")
 
 
 def _loose_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -80,6 +80,21 @@ def test_near_duplicates_match_all_pairs(docs, rows, limit):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
 
 
+def test_copies_alike_only_through_their_original(spark):
+    """Every copy meets the original, whose id is the largest, and nodes don't multiply."""
+    r = random.Random(6)
+    base = sentence(r, 1000)
+    texts = [edited(r, base, 16) for _ in range(150)] + [base]
+    sets = [shingles(t) for t in texts]
+    assert all(len(s & sets[-1]) >= 0.75 * len(s | sets[-1]) for s in sets)
+    assert sum(len(s & sets[0]) >= 0.75 * len(s | sets[0]) for s in sets) < 20
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = near_duplicates.near_duplicates(docs, trees=1, node_limit=8).collect()
+    assert {r["component_id"] for r in found} == {0}
+    members = near_duplicates.sketched(docs, "doc_id", "text").select("doc", "sketch")
+    assert near_duplicates.small_nodes(members, trees=1, limit=8).count() < 4 * len(texts) ** 2 / 8 * near_duplicates.BRANCHES
+
+
 def test_rows_without_an_id_or_with_a_repeated_one(spark):
     docs = spark.createDataFrame([(None, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f"), (5, "A b c d e f")], "doc_id long, text string")
     found = sorted((r["doc_id"] or 0, r["component_id"], r["kept"]) for r in near_duplicates.near_duplicates(docs).collect())
