@@ -1,6 +1,9 @@
 """Quality rules: reject documents by simple counts and by n-gram perplexity.
 
-The language model is an interpolated modified Kneser-Ney model of character 4-grams
+Two language models judge a text: ``word_order`` how its words follow each other, and the
+model here how they are spelt.
+
+The spelling model is an interpolated modified Kneser-Ney model of character 4-grams
 inside words.  Characters are folded into 64 symbols, so the model has at most 64**4
 entries however large the corpus is, and can be broadcast.  Spark counts the n-grams of
 all documents; the model is kept as sorted n-gram codes with their log probabilities and
@@ -9,7 +12,9 @@ distinct word of a block is scored once.
 
 A language's band is the median log perplexity of its documents plus and minus a multiple
 of the spread (half the distance between the outer sixths).  Documents outside are rejected,
-as are those with too few words or mostly repeated phrases.
+as are those with too few words or mostly repeated phrases.  The order of words has an upper
+bound only, set by the spread above the median: near copies predict each other's words, and
+which of them stays is not decided here.
 
 A null or empty text has no words and fails the base rules.  Documents without a language
 form one language of their own.  Rows with equal ids are judged each on its own text.
@@ -25,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bazaarlytics.llm.word_order import word_perplexity
 from bazaarlytics.llm.words import TextBlock, Words, hashed_words, mix, text_blocks, windows
 from bazaarlytics.sources.sinks import saved
 
@@ -209,7 +215,7 @@ def base_counts(block: TextBlock, words: Words) -> dict[str, np.ndarray]:
 
 
 def measured(docs: DataFrame, model: NgramModel, id_column: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
-    """Each document's base counts and log perplexity per symbol (null without words)."""
+    """Each document's base counts, log perplexity per symbol (null without words) and text_key."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,34 +234,41 @@ def measured(docs: DataFrame, model: NgramModel, id_column: str = "doc_id", text
                 rows = batch.slice(block.first_row, block.n_texts)
                 yield pa.record_batch(
                     [rows.column(0), rows.column(1), *(pa.array(v.astype(np.int64)) for v in columns.values()),
-                     pa.array(-log_p / scored, mask=columns["n_words"] == 0)],
-                    [id_column, "lang", *columns, "log_perplexity"],
+                     pa.array(-log_p / scored, mask=columns["n_words"] == 0), rows.column(3)],
+                    [id_column, "lang", *columns, "log_perplexity", "text_key"],
                 )
 
     kind = docs.schema[id_column].dataType.simpleString()
-    rows = docs.select(F.col(id_column), F.col(lang).cast("string").alias("lang"), F.col(text).cast("string").alias("text"))
+    rows = docs.select(F.col(id_column), F.col(lang).cast("string").alias("lang"), F.col(text).cast("string").alias("text"), F.xxhash64(F.col(text).cast("string")))
     counts = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-    return rows.mapInArrow(measure, f"{id_column} {kind}, lang string, {counts}, log_perplexity double")
+    return rows.mapInArrow(measure, f"{id_column} {kind}, lang string, {counts}, log_perplexity double, text_key long")
 
 
 def quality_rules(docs: DataFrame, id_column: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
     """Judge every document.
 
     Returns a row per document: its id, lang, base counts, log_perplexity, the bounds of its
-    language's band, base_failed, and kept (neither failed nor outside the band).
+    language's band, word_log_perplexity and its upper bound, base_failed, and kept (neither
+    failed nor outside the bounds).
     """
-    found = saved(measured(docs, fit_model(docs, text), id_column, text, lang)).withColumn(
+    judged = measured(docs, fit_model(docs, text), id_column, text, lang)
+    found = saved(judged.join(word_perplexity(docs, text), "text_key", "left").drop("text_key")).withColumn(
         "base_failed",
         (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")),
     )
     language = F.coalesce("lang", F.lit(""))
+    quantiles = lambda c: F.percentile_approx(c, [1 / 6, 0.5, 5 / 6], 10_000)
+    q, w = F.col("q"), F.col("w")
+    spread = F.greatest((q[2] - q[0]) / 2, F.lit(MIN_SPREAD))
     bands = (
         found.where(~F.col("base_failed"))
         .groupBy(language.alias("band_lang"))
-        .agg(F.percentile_approx("log_perplexity", [1 / 6, 0.5, 5 / 6], 10_000).alias("q"))
-        .select("band_lang", F.col("q")[1].alias("middle"), F.greatest((F.col("q")[2] - F.col("q")[0]) / 2, F.lit(MIN_SPREAD)).alias("spread"))
-        .select("band_lang", *(((F.col("middle") + s * BAND_WIDTH * F.col("spread")).alias(n)) for n, s in (("lower", -1), ("upper", 1))))
+        .agg(quantiles("log_perplexity").alias("q"), quantiles("word_log_perplexity").alias("w"))
+        .select(
+            "band_lang", (q[1] - BAND_WIDTH * spread).alias("lower"), (q[1] + BAND_WIDTH * spread).alias("upper"),
+            (w[1] + BAND_WIDTH * F.greatest(w[2] - w[1], F.lit(MIN_SPREAD))).alias("word_upper"),
+        )
     )
     bands = saved(bands)  # a row per language; as its size is known, no document is shuffled for the join
-    inside = F.coalesce(F.col("log_perplexity").between(F.col("lower"), F.col("upper")), F.lit(False))
-    return found.join(bands, language == bands.band_lang, "left").drop("band_lang").withColumn("kept", ~F.col("base_failed") & inside)
+    inside = F.col("log_perplexity").between(F.col("lower"), F.col("upper")) & (F.col("word_log_perplexity") <= F.col("word_upper"))
+    return found.join(bands, language == bands.band_lang, "left").drop("band_lang").withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False)))

@@ -126,6 +126,36 @@ def test_perplexity_rejects_what_reads_unlike_its_language(spark):
     assert kept == set(range(300))
 
 
+def kept_by_rules(spark, texts: list[str]) -> set[int]:
+    docs = spark.createDataFrame([(k, t, "xx") for k, t in enumerate(texts)], "doc_id long, text string, lang string")
+    return {r["doc_id"] for r in perplexity_rules.quality_rules(docs).where("kept").collect()}
+
+
+def test_ordinary_words_in_random_order_are_rejected(spark):
+    """Made-up texts in which six words can follow each word, and four of them shuffled."""
+    r = random.Random(7)
+    follows = {w: r.sample(VOCABULARY, 6) for w in VOCABULARY}
+
+    def text() -> list[str]:
+        out = [r.choice(VOCABULARY)]
+        while len(out) < 150:
+            out.append(r.choice(follows[out[-1]]))
+        return out
+
+    clean = [text() for _ in range(300)]
+    shuffled = [r.sample(t, len(t)) for t in clean[:4]]
+    assert kept_by_rules(spark, [" ".join(t) for t in clean + shuffled]) == set(range(300))
+
+
+def test_unknown_words_of_other_scripts_are_rejected(spark):
+    """Made-up Cyrillic words; four texts hold random letters instead."""
+    r = random.Random(8)
+    word = lambda: "".join(r.choice("абвгдежз") for _ in range(6))
+    known = [word() for _ in range(60)]
+    texts = [" ".join(r.choice(known) for _ in range(150)) for _ in range(300)] + [" ".join(word() for _ in range(150)) for _ in range(4)]
+    assert kept_by_rules(spark, texts) == set(range(300))
+
+
 def test_model_is_a_distribution():
     codes, counts = np.unique(np.random.default_rng(2).integers(0, 64**4, 5000) % (64**3 * 3), return_counts=True)
     model = perplexity_rules.NgramModel.estimate(codes, counts)
