@@ -30,6 +30,11 @@ def test_main_text_leaves_the_rest_of_the_page(pages):
     assert found[1] == "The title\nFirst & best para graph of the story, with some length to it.\nSecond paragraph of the same story."
 
 
+def test_self_closed_icon_hides_no_text():
+    page = '<article><p>Before <svg class="icon"/>the icon.</p><p>After it<svg width="9"><path d="M0"/><text>drawn</text></svg>.</p></article>'
+    assert [b.text for b in main_text.split_blocks(page)] == ["Before the icon.", "After it."]
+
+
 def test_labeller_slopes_match_small_steps():
     random = np.random.default_rng(0)
     model = main_text.BlockLabeller.new(5)
