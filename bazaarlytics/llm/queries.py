@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarlytics.llm import (
-    capture_archive, chat_template, lattice_links, main_text, near_duplicates, packing, perplexity_rules, quality_model, sharding, trie_encoding,
+    capture_archive, chat_template, lattice_links, main_text, near_duplicates, packing, perplexity_rules, quality_model, secret_scan, sharding,
+    target_sampling, trie_encoding,
 )
 
 TOKENIZER = "word_bpe_49k.json"
@@ -100,3 +101,25 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings that nearly point the same way."""
     return lattice_links.link_vectors(table(spark, folder, "embeddings"))
+
+
+def like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark's texts; all documents with their scores."""
+    drawn = target_sampling.draw_like_target(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds secrets, and how many of each fixed kind."""
+    return secret_digests(secret_scan.scan(table(spark, folder, "documents")))
+
+
+def secret_digests(found: DataFrame) -> DataFrame:
+    """Count and list the secrets of each document (doc_id, secrets)."""
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of_kind = lambda *kinds: F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+    base = [kind.name for kind in secret_scan.BASE]
+    return found.select(
+        "doc_id", *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(listed(of_kind(*base)), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"),
+    )
