@@ -55,9 +55,13 @@ def date_dimension(orders: DataFrame, start: date | None = None, end: date | Non
     its size is the number of days in the span, not the number of orders.
     """
     ts = F.col("order_purchase_timestamp")
-    bounds = orders.agg(
-        F.coalesce(F.lit(start), F.min(ts).cast("date")).alias("s"), F.coalesce(F.lit(end), F.max(ts).cast("date")).alias("e")
+    return calendar(
+        orders.agg(F.coalesce(F.lit(start), F.min(ts).cast("date")).alias("s"), F.coalesce(F.lit(end), F.max(ts).cast("date")).alias("e"))
     )
+
+
+def calendar(bounds: DataFrame) -> DataFrame:
+    """The calendar table of the days from ``s`` to ``e``, the one row of ``bounds``; empty if they are NULL."""
     days = bounds.select(calendar_days(F.col("s"), F.col("e")).alias("fulldate"))
     d = F.col("fulldate")
     return days.select(

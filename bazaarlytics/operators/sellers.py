@@ -95,6 +95,18 @@ def top_sellers_by_repeat(summary_exact: DataFrame, n: int = 10) -> DataFrame:
     return rep.orderBy(F.desc("repeat_order"), F.asc_nulls_first("seller_id")).limit(n)
 
 
+def tier(score_sum: Column, score_count: Column, orders: Column, score: float = 4.0, high: int = 500, low: int = 100) -> Column:
+    """A seller's tier from its mean score and number of orders; bounds belong to no tier but the last."""
+    above = (score_count > 0) & (score_sum > F.lit(score) * score_count)
+    below = (score_count > 0) & (score_sum < F.lit(score) * score_count)
+    return (
+        F.when(above & (orders > high), TOP)
+        .when(above & (orders > low) & (orders < high), POTENTIAL)
+        .when(below & (orders > high), RISKY)
+        .otherwise(UNDER)
+    )
+
+
 def seller_segment(fact: DataFrame, review_orders: DataFrame, score: float = 4.0, high: int = 500,
                    low: int = 100, gmv_per_review: bool = True) -> DataFrame:
     """Tier each fact seller by line-weighted review score and distinct orders.
@@ -119,22 +131,14 @@ def seller_segment(fact: DataFrame, review_orders: DataFrame, score: float = 4.0
         F.count("customer_unique_id").alias("total_customer"),
         F.sum("gmv").cast("decimal(22,2)").alias("total_gmv"),
     )
-    ss, sc, orders = F.col("_ss"), F.col("_sc"), F.col("total_order")
-    above = (sc > 0) & (ss > F.lit(score) * sc)
-    below = (sc > 0) & (ss < F.lit(score) * sc)
-    segment = (
-        F.when(above & (orders > high), TOP)
-        .when(above & (orders > low) & (orders < high), POTENTIAL)
-        .when(below & (orders > high), RISKY)
-        .otherwise(UNDER)
-    )
+    ss, sc = F.col("_ss"), F.col("_sc")
     return g.select(
         "seller_id",
         F.when(sc > 0, ss.cast("double") / sc.cast("double")).alias("avg_review_score"),
         "total_order",
         "total_customer",
         "total_gmv",
-        segment.alias("segment"),
+        tier(ss, sc, F.col("total_order"), score, high, low).alias("segment"),
     )
 
 

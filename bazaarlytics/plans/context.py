@@ -22,21 +22,26 @@ from bazaarlytics.sources.tables import MarketTables
 _CONTEXTS: dict[tuple[int, str], tuple[Row, "MarketContext"]] = {}
 
 
+CATALOG = "catalog:"  # marks a location that is a catalog database
+
+
+def market_tables(spark: SparkSession, location: str) -> MarketTables:
+    catalog = location.startswith(CATALOG)
+    return MarketTables(spark, location.removeprefix(CATALOG), catalog)
+
+
 def export_state(spark: SparkSession, location: str) -> Row:
-    """Names, sizes and times of all export files, summed up to one row; no file is read."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(location)
-    return (
-        files.where(F.col("path").rlike("/(" + "|".join(TABLE_NAMES) + r")\.parquet(/|$)"))
-        .agg(F.count("*"), F.bit_xor(F.xxhash64("path", "modificationTime", "length")))
-        .first()
-    )
+    """Names, sizes and times of the exports' files, summed up to one row; no file is read."""
+    tables = market_tables(spark, location)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([tables.path(name) for name in TABLE_NAMES])
+    return files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()
 
 
 class MarketContext:
-    def __init__(self, spark: SparkSession, location: str, catalog: bool = False, persist: bool = True):
+    def __init__(self, spark: SparkSession, location: str, persist: bool = True):
         self.spark = spark
         self.location = location
-        self.tables = MarketTables(spark, location, catalog)
+        self.tables = market_tables(spark, location)
         self._persist = persist
 
     def _keep(self, df: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
-"""Report entry points: each takes a session and the folder of the exports and returns a DataFrame.
+"""Report entry points: each takes a session and the place of the exports and returns a DataFrame.
+
+The place is a folder, or ``catalog:<database>`` for exports that are catalog tables.
 
 They share one ``MarketContext`` per folder and session, so the fact, calendar,
 order-grain totals and segments are built once however many reports run.  Reports
 that must be kept as tables (the fact, the calendar, the seller tiers, the product
-dimension) are published under the output root and returned as read back.
+dimension) are published as catalog tables of their own names and returned as read back.
 """
 
 from __future__ import annotations
@@ -11,21 +13,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaarlytics.operators import (
+    comments,
     delivery,
+    experience,
     geography,
+    history,
     model,
     overview,
     payments,
     products,
     profiles,
     quality,
+    recommendations,
     retention,
     rfm,
     sellers,
     timeseries,
 )
 from bazaarlytics.plans.context import context
-from bazaarlytics.sources.sinks import publish_and_read, table_location
+from bazaarlytics.sources.sinks import publish_table
 
 
 # Star-schema preparation -------------------------------------------------------------
@@ -37,7 +43,7 @@ def date_range(spark: SparkSession, location: str) -> DataFrame:
 def date_dimension(spark: SparkSession, location: str) -> DataFrame:
     """Builds and publishes the calendar table."""
     ctx = context(spark, location)
-    return publish_and_read(spark, ctx.calendar, table_location(spark, location, "date_dimension"))
+    return publish_table(ctx.calendar, location, "date_dimension")
 
 
 def payment_summary(spark: SparkSession, location: str) -> DataFrame:
@@ -55,7 +61,7 @@ def valid_orders(spark: SparkSession, location: str) -> DataFrame:
 def order_fact(spark: SparkSession, location: str) -> DataFrame:
     """Builds and publishes the order-line fact table."""
     ctx = context(spark, location)
-    return publish_and_read(spark, ctx.fact, table_location(spark, location, "order_fact"))
+    return publish_table(ctx.fact, location, "order_fact")
 
 
 def order_fact_allocated(spark: SparkSession, location: str) -> DataFrame:
@@ -272,7 +278,7 @@ def top_sellers_by_repeat(spark: SparkSession, location: str) -> DataFrame:
 def seller_segment(spark: SparkSession, location: str) -> DataFrame:
     """Builds and publishes the seller tier table."""
     ctx = context(spark, location)
-    return publish_and_read(spark, ctx.seller_segments, table_location(spark, location, "seller_segment"))
+    return publish_table(ctx.seller_segments, location, "seller_segment")
 
 
 def seller_segment_summary(spark: SparkSession, location: str) -> DataFrame:
@@ -367,7 +373,7 @@ def product_dimension(spark: SparkSession, location: str) -> DataFrame:
     """Builds and publishes the product dimension."""
     t = context(spark, location).tables
     dim = products.product_dimension(t.products, t.translations)
-    return publish_and_read(spark, dim, table_location(spark, location, "product_dimension"))
+    return publish_table(dim, location, "product_dimension")
 
 
 # Geography -----------------------------------------------------------------------------------
@@ -405,3 +411,39 @@ def payment_item_reconciliation(spark: SparkSession, location: str) -> DataFrame
 
 def reference_integrity_report(spark: SparkSession, location: str) -> DataFrame:
     return quality.reference_integrity_report(context(spark, location).tables)
+
+
+# Movements, causes and advice -------------------------------------------------------------
+
+def segment_migration(spark: SparkSession, location: str) -> DataFrame:
+    return history.segment_migration(context(spark, location).order_totals)
+
+
+def seller_tier_history(spark: SparkSession, location: str) -> DataFrame:
+    ctx = context(spark, location)
+    return history.seller_tier_history(ctx.fact, ctx.tables.reviews)
+
+
+def cross_sell_recommendations(spark: SparkSession, location: str) -> DataFrame:
+    """Products for potential loyalists."""
+    loyal = rfm_segments(spark, location).where("segmentation = 'potential loyalist'")
+    return recommendations.cross_sell_recommendations(product_summary(spark, location), loyal)
+
+
+def review_term_scores(spark: SparkSession, location: str) -> DataFrame:
+    return comments.review_term_scores(context(spark, location).tables.reviews)
+
+
+def repeat_rate_by_first_experience(spark: SparkSession, location: str) -> DataFrame:
+    ctx = context(spark, location)
+    return experience.repeat_rate_by_first_experience(ctx.order_totals, ctx.tables.reviews)
+
+
+def late_delivery_causes(spark: SparkSession, location: str) -> DataFrame:
+    ctx = context(spark, location)
+    return experience.late_delivery_causes(ctx.fact, ctx.tables.raw("purchase_orders"), ctx.tables.raw("order_lines"))
+
+
+def local_supply_gaps(spark: SparkSession, location: str) -> DataFrame:
+    ctx = context(spark, location)
+    return experience.local_supply_gaps(ctx.fact, ctx.tables.buyers, ctx.tables.sellers, ctx.tables.products)

@@ -1,8 +1,9 @@
 """Sinks: published tables and the shared working folder.
 
-Every run publishes a table into a version folder of its own, so results of earlier runs
-stay readable; versions sort by time, and the last one is current.  The working folder is the one the cluster names in ``spark.checkpoint.dir``; only a
-local session without that setting gets a fresh folder of its own.
+Every run publishes a table into a version folder of its own, so queries that still read an
+earlier one go on.  The catalog table of the same name leads to the last version.  The working
+folder is the one the cluster names in ``spark.checkpoint.dir``; only a local session without
+that setting gets a fresh folder of its own.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 OUTPUT_SETTING = "bazaarlytics.output.dir"
 
@@ -54,6 +56,32 @@ def publish_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame
     return spark.read.schema(df.schema).parquet(path)
 
 
+def name_table(spark: SparkSession, name: str, path: str, schema: StructType) -> DataFrame:
+    """Let the catalog table ``name`` of the current database lead to the Parquet files at ``path``.
+
+    A table that has the same columns is switched to the new files in one step, so readers see
+    either all old or all new rows.  The old files stay.
+    """
+    name = f"{spark.catalog.currentDatabase()}.{name}"  # a session view of that name stays apart
+    if spark.catalog.tableExists(name):
+        if [(f.name, f.dataType) for f in spark.table(name).schema] == [(f.name, f.dataType) for f in schema]:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(name)
+            return spark.table(name)
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} has other columns and owns its files; drop it before publishing")
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path, "parquet", schema)
+    return spark.table(name)
+
+
+def publish_table(df: DataFrame, source: str, name: str) -> DataFrame:
+    """Write ``df`` into a new version folder, point the catalog table ``name`` to it and return that table."""
+    path = table_location(df.sparkSession, source, name)
+    publish(df, path)
+    return name_table(df.sparkSession, name, path, df.schema)
+
+
 def saved(df: DataFrame) -> DataFrame:
     """Write an intermediate table into the shared folder once and read it back.
 

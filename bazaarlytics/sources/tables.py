@@ -1,7 +1,7 @@
 """Scans of the marketplace exports.
 
 ``location`` is a folder holding one ``<table>.parquet`` per export (a file or a
-folder of part files), or a catalog database name when ``catalog=True``.  ``MarketTables``
+folder of part files), or a catalog database when ``catalog=True``.  ``MarketTables``
 compares each export with its declared schema first, so a missing column or another type
 fails the job instead of being read as NULL; Catalyst prunes the columns each report does not use and
 pushes filters into the Parquet scan.
@@ -70,6 +70,13 @@ class MarketTables:
             self._checked.add(name)
         return read_table(self.spark, self.location, name, self.catalog)
 
+    def path(self, name: str) -> str:
+        """Where the files of one export lie."""
+        if not self.catalog:
+            return table_path(self.location, name)
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.location}.{name}")
+        return described.where("col_name = 'Location'").first()["data_type"]
+
     def clean(self, name: str) -> DataFrame:
         return drop_copies(self.raw(name), name)
 
