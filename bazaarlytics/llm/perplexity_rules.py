@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaarlytics.llm.word_order import word_perplexity
+from bazaarlytics.llm.word_order import word_log_p
 from bazaarlytics.llm.words import TextBlock, Words, hashed_words, mix, text_blocks, windows
 from bazaarlytics.sources.sinks import saved
 
@@ -40,7 +40,8 @@ SYMBOL_CHARACTERS = "#*$%&|<>"
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-BAND_WIDTH = 6.0  # spreads on either side of a language's median
+BAND_WIDTH = 5.0  # spreads on either side of a language's median
+ORDER_BAND_WIDTH = 4.0  # spreads above the median, for the order of words
 MIN_SPREAD = 0.02  # of log perplexity, for languages whose documents hardly differ
 
 
@@ -252,7 +253,9 @@ def quality_rules(docs: DataFrame, id_column: str = "doc_id", text: str = "text"
     failed nor outside the bounds).
     """
     judged = measured(docs, fit_model(docs, text), id_column, text, lang)
-    found = saved(judged.join(word_perplexity(docs, text), "text_key", "left").drop("text_key")).withColumn(
+    order = word_log_p(docs, text).groupBy("text_key").agg(F.min("log_p").alias("log_p"))  # copies read alike
+    per_word = F.when(F.col("n_words") > 0, -F.col("log_p") / F.col("n_words")).alias("word_log_perplexity")
+    found = saved(judged.join(order, "text_key", "left").select(*judged.drop("text_key").columns, per_word)).withColumn(
         "base_failed",
         (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")),
     )
@@ -266,7 +269,7 @@ def quality_rules(docs: DataFrame, id_column: str = "doc_id", text: str = "text"
         .agg(quantiles("log_perplexity").alias("q"), quantiles("word_log_perplexity").alias("w"))
         .select(
             "band_lang", (q[1] - BAND_WIDTH * spread).alias("lower"), (q[1] + BAND_WIDTH * spread).alias("upper"),
-            (w[1] + BAND_WIDTH * F.greatest(w[2] - w[1], F.lit(MIN_SPREAD))).alias("word_upper"),
+            (w[1] + ORDER_BAND_WIDTH * F.greatest(w[2] - w[1], F.lit(MIN_SPREAD))).alias("word_upper"),
         )
     )
     bands = saved(bands)  # a row per language; as its size is known, no document is shuffled for the join

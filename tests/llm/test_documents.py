@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from bazaarlytics.llm import near_duplicates, packing, perplexity_rules, quality_model, sharding
+from bazaarlytics.llm import near_duplicates, packing, perplexity_rules, quality_model, sharding, word_order
 from bazaarlytics.llm.trie_encoding import encode_texts
 
 SCHEMA = "doc_id long, text string, lang string, kept string, component_id string, shard string"
@@ -238,3 +240,46 @@ def test_empty_tables(empty, tokenizer_file):
     assert encode_texts(empty, tokenizer_file).count() == 0
     assert packing.pack(empty, tokenizer_file).count() == 0
     assert sharding.place(empty, sharding.shard_tree()).count() == 0
+
+
+def expected_log_p(texts: list[str | None]) -> list[float]:
+    """Modified Kneser-Ney over pairs of whole words, each pair scored without one of its occurrences."""
+    sequences = [list(zip(["", *found], found)) for found in map(words, texts)]
+    pairs = Counter(pair for sequence in sequences for pair in sequence)
+    kinds = Counter(pairs.values())
+    y = kinds[1] / (kinds[1] + 2 * max(kinds[2], 1))
+    cut = [0.0] + [min(max(k - (k + 1) * y * max(kinds[k + 1], 1) / max(kinds[k], 1), 0), top) for k, top in ((1, 0.95), (2, 1.9), (3, 2.9))]
+    followed, mass, preceded = Counter(), Counter(), Counter()
+    for (v, w), n in pairs.items():
+        followed[v] += n
+        mass[v] += cut[min(n, 3)]
+        preceded[w] += 1
+
+    def p(v: str, w: str) -> float:
+        n, left = pairs[v, w], followed[v] - 1
+        below = (preceded[w] - (n == 1) + 0.5) / (len(pairs) + 0.5 * word_order.CLASSES)
+        own = cut[min(n - 1, 3)]
+        return (n - 1 - own + max(mass[v] - cut[min(n, 3)] + own, 1e-3) * below) / left if left else below
+
+    return [sum(math.log(p(*pair)) for pair in sequence) for sequence in sequences]
+
+
+@pytest.mark.parametrize("size", [1 << 22, 64])
+def test_word_order_matches_plain_model(spark, docs, rows, monkeypatch, size):
+    """A small size gives many ranges and blocks, and makes most pairs frequent ones."""
+    monkeypatch.setattr(word_order, "RANGE_WORDS", size)
+    monkeypatch.setattr(word_order, "BLOCK_WORDS", size)
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"))
+    scored = word_order.word_log_p(docs).groupBy("text_key").agg(F.min("log_p").alias("log_p"))
+    found = {r["doc_id"]: r["log_p"] for r in keyed.join(scored, "text_key").collect()}
+    assert found == pytest.approx(dict(zip((row[0] for row in rows), expected_log_p([row[1] for row in rows]))), rel=1e-3, abs=0.01)
+
+
+def test_shuffled_words_read_worse_than_sentences(spark):
+    """Made-up text: the same few sentences in ever new order, and one document of their words at random."""
+    r = random.Random(8)
+    known = [sentence(r, 12) for _ in range(40)]
+    texts = [" ".join(r.sample(known, 12)) for _ in range(200)]
+    mixed = " ".join(r.sample(texts[0].split(), len(texts[0].split())))
+    judged = perplexity_rules.quality_rules(spark.createDataFrame(list(enumerate([*texts, mixed])), "doc_id long, text string").withColumn("lang", F.lit("en")))
+    assert {r["doc_id"] for r in judged.where("NOT kept").collect()} == {len(texts)}
