@@ -1,9 +1,9 @@
 """How well a text's words follow each other: a modified Kneser-Ney model of word pairs.
 
 Every pair of neighbouring words of all texts is counted, so the model grows with the corpus.
-Words fall into 2**CLASS_BITS classes by hash, in any script; a pair is the number of its two
-classes, scrambled so that pairs spread evenly.  The model stays in sorted arrays of such
-numbers, each task holding one range of them, and texts never move:
+Words fall into 2**CLASS_BITS classes by hash, in any script, and pairs into ranges by the sum of
+their classes, which spreads the pairs of any one word evenly.  The model stays in sorted arrays
+of pair numbers, each task holding some ranges, and texts never move:
 
 1. blocks of texts send each range its pairs with their counts.  The ranges sum them up and tell,
    for every class, how often and by how many others it is followed and preceded;
@@ -32,30 +32,45 @@ from bazaarlytics.llm.groups import by_group, whole_groups
 from bazaarlytics.llm.words import hashed_words, text_blocks
 from bazaarlytics.sources.sinks import saved
 
-CLASS_BITS = 20
+CLASS_BITS = 19
 CLASSES = 1 << CLASS_BITS
-PAIR_BITS = 2 * CLASS_BITS
-TEXT_BITS = 13  # texts of a block
-BLOCK_WORDS = 1 << 21
+TEXT_BITS = 14  # texts of a block
+BLOCK_WORDS = 1 << 22
 RANGE_WORDS = 1 << 22  # pairs that one task looks at together, on average
-BLOCKS_AT_ONCE = 4096  # whose sums one task keeps
+RANGES_PER_TASK = 4
+BLOCKS_AT_ONCE = 1024  # whose sums one task keeps
 WORD_BYTES = 6
 
 _U = np.uint64
-_MASK = _U((1 << PAIR_BITS) - 1)
-_ODD = 0x9E3779B97F4A7C15 & ((1 << PAIR_BITS) - 1)
-_BACK = pow(_ODD, -1, 1 << PAIR_BITS)
 
 
-def scramble(pairs: np.ndarray) -> np.ndarray:
-    """A permutation of pair numbers that spreads neighbours apart."""
-    x = pairs * _U(_ODD) & _MASK
-    return (x ^ (x >> _U(CLASS_BITS))) * _U(_ODD) & _MASK
+@dataclass(frozen=True)
+class Ranges:
+    """Pair numbers: those of a range follow each other, ordered by first word, so that pairs of a frequent word lie close."""
 
+    n: int
 
-def unscramble(numbers: np.ndarray) -> np.ndarray:
-    x = numbers * _U(_BACK) & _MASK
-    return (x ^ (x >> _U(CLASS_BITS))) * _U(_BACK) & _MASK
+    @property
+    def width(self) -> int:
+        """How many second words of a range a first word can have."""
+        return (CLASSES - 1) // self.n + 1
+
+    def numbers(self, v: np.ndarray, w: np.ndarray) -> np.ndarray:
+        return ((v + w) % _U(self.n) * _U(CLASSES) + v) * _U(self.width) + w // _U(self.n)
+
+    def pairs(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The classes v and w of each number."""
+        rest, w = np.divmod(numbers.astype(np.int64), self.width)
+        part, v = np.divmod(rest, CLASSES)
+        return v, w * self.n + (part - v) % self.n
+
+    def cut(self, numbers: np.ndarray) -> np.ndarray:
+        """Where each range begins in sorted numbers, and their end."""
+        return np.searchsorted(numbers, np.arange(self.n + 1).astype(_U) * _U(CLASSES * self.width))
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of each range together, several ranges to a task."""
+        return rows.repartition(self.n // RANGES_PER_TASK + 1, "part").sortWithinPartitions("part")
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -70,14 +85,14 @@ def unpack(packed: bytes, n: int) -> np.ndarray:
 
 @dataclass
 class Block:
-    """The word pairs of some texts: scrambled numbers and the place of each pair's text in the block."""
+    """The word pairs of some texts: their numbers and the place of each pair's text in the block."""
 
     pairs: np.ndarray
     text: np.ndarray
     keys: np.ndarray  # of the texts
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+def _blocks(batches: Iterator[pa.RecordBatch], ranges: Ranges) -> Iterator[Block]:
     """Gather texts (key, text) into blocks of about BLOCK_WORDS words; a longer text is a block of its own."""
     pairs, texts, keys, size, n = [], [], [], 0, 0
     for batch in batches:
@@ -96,19 +111,14 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
                 if n + last - first > 1 << TEXT_BITS:
                     yield Block(np.concatenate(pairs), np.concatenate(texts), np.concatenate(keys))
                     pairs, texts, keys, size, n = [], [], [], 0, 0
-                pairs.append(scramble(before[at] << _U(CLASS_BITS) | classes[at]))
-                texts.append(words.text[at] - first + n)
+                pairs.append(ranges.numbers(before[at], classes[at]))
+                texts.append((words.text[at] - first + n).astype(np.uint16))
                 keys.append(own_keys[part.first_row + first : part.first_row + last])
                 size, n = size + len(classes[at]), n + last - first
     if n:
         yield Block(np.concatenate(pairs), np.concatenate(texts), np.concatenate(keys))
 
 
-def _cut(numbers: np.ndarray, ranges: int) -> np.ndarray:
-    """Where each range begins in sorted pair numbers, and their end."""
-    return np.searchsorted(numbers, np.arange(ranges + 1).astype(_U) * _U((1 << PAIR_BITS) // ranges + 1))
-
-
 def _differences(values: np.ndarray) -> np.ndarray:
     return np.diff(values, prepend=_U(0))
 
@@ -131,13 +141,13 @@ class PairModel:
     mass: np.ndarray  # discounts of the different pairs it begins
     preceded: np.ndarray  # how many different pairs it ends
     discount: np.ndarray  # of pairs that occur 0, 1, 2, 3 or more times
+    ranges: Ranges
     frequent: np.ndarray  # sorted numbers of pairs too frequent for one task
     frequent_log_p: np.ndarray | None = None
 
     def log_p(self, numbers: np.ndarray, count: np.ndarray) -> np.ndarray:
         """Log probability of each pair's second word after the first, without one of its occurrences."""
-        pairs = unscramble(numbers)
-        v, w = (pairs >> _U(CLASS_BITS)).astype(np.int64), (pairs & _U(CLASSES - 1)).astype(np.int64)
+        v, w = self.ranges.pairs(numbers)
         cut, left = self.discount[np.minimum(count - 1, 3)], self.followed[v] - 1
         alone = count == 1
         below = (self.preceded[w] - alone + 0.5) / (self.preceded.sum() + 0.5 * CLASSES)
@@ -146,11 +156,11 @@ class PairModel:
         return np.log(np.where(left > 0, share, below))
 
 
-def _count_pairs(texts: DataFrame, ranges: int) -> PairModel:
+def _count_pairs(texts: DataFrame, ranges: Ranges) -> PairModel:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
+        for block in _blocks(batches, ranges):
             numbers, counts = np.unique(block.pairs, return_counts=True)
-            at = _cut(numbers, ranges)
+            at = ranges.cut(numbers)
             for part in np.flatnonzero(np.diff(at)):
                 own = slice(at[part], at[part + 1])
                 yield _row(part, 0, at[part + 1] - at[part], pack(_differences(numbers[own])), pack(counts[own]))
@@ -162,8 +172,7 @@ def _count_pairs(texts: DataFrame, ranges: int) -> PairModel:
         for numbers, counts, *_ in _ranges(batches):
             numbers, of = np.unique(numbers, return_inverse=True)
             counts = np.bincount(of, counts).astype(np.int64)
-            pairs = unscramble(numbers)
-            v, w = (pairs >> _U(CLASS_BITS)).astype(np.int64), (pairs & _U(CLASSES - 1)).astype(np.int64)
+            v, w = ranges.pairs(numbers)
             table[0] += np.bincount(v, counts, CLASSES).astype(np.int64)
             for k in (1, 2, 3):
                 table[k] += np.bincount(v[np.minimum(counts, 3) == k], minlength=CLASSES)
@@ -175,7 +184,7 @@ def _count_pairs(texts: DataFrame, ranges: int) -> PairModel:
         yield _counted("class", used, list(table[:, used]))
         yield _counted("kind", np.arange(1, 6), [kinds])
 
-    found = by_group(texts.mapInArrow(send, PACKED), "part").mapInArrow(count, "of string, id long, a long, b long, c long, d long, e long")
+    found = ranges.spread(texts.mapInArrow(send, PACKED)).mapInArrow(count, "of string, id long, a long, b long, c long, d long, e long")
     summed = found.groupBy("of", "id").agg(*(F.sum(c).alias(c) for c in "abcde")).toArrow()
     of, ids = summed["of"].to_numpy(), summed["id"].to_numpy()
     values = np.array([summed[c].to_numpy() for c in "abcde"]).reshape(5, -1)
@@ -187,7 +196,7 @@ def _count_pairs(texts: DataFrame, ranges: int) -> PairModel:
     discount = np.clip([0, *(k - (k + 1) * y * n[k + 1] / n[k] for k in (1, 2, 3))], 0, [0, 0.95, 1.9, 2.9])
     frequent = np.flatnonzero(of == "pair")
     frequent = frequent[np.argsort(ids[frequent])]
-    model = PairModel(table[0], discount[1:] @ table[1:4], table[4], discount, ids[frequent].astype(_U))
+    model = PairModel(table[0], discount[1:] @ table[1:4], table[4], discount, ranges, ids[frequent].astype(_U))
     model.frequent_log_p = model.log_p(model.frequent, values[0, frequent].astype(np.int64))
     return model
 
@@ -211,22 +220,23 @@ def word_log_p(docs: DataFrame, text: str = "text") -> DataFrame:
     """The log probability of all words of each text: text_key (its xxhash64), log_p.  Copies have a row each."""
     texts = docs.select(F.xxhash64(F.col(text).cast("string")).alias("text_key"), F.col(text).cast("string").alias("text"))
     size = docs.agg(F.sum(F.octet_length(F.col(text).cast("string")))).first()[0] or 0
-    ranges = size // (WORD_BYTES * RANGE_WORDS) + 1
+    ranges = Ranges(size // (WORD_BYTES * RANGE_WORDS) + 1)
     shared = docs.sparkSession.sparkContext.broadcast(_count_pairs(texts, ranges))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         task = TaskContext.get().partitionId() << 32
-        for k, block in enumerate(_blocks(batches)):
+        for k, block in enumerate(_blocks(batches, ranges)):
             log_p = np.zeros(len(block.keys))
             if len(model.frequent):
                 at = np.minimum(np.searchsorted(model.frequent, block.pairs), len(model.frequent) - 1)
                 known = model.frequent[at] == block.pairs
                 log_p = np.bincount(block.text[known], model.frequent_log_p[at[known]], len(block.keys))
                 block.pairs, block.text = block.pairs[~known], block.text[~known]
-            yield _row(k % ranges, task + k, 0, block.keys.astype(np.int64).tobytes(), log_p.astype(np.float32).tobytes())
-            numbers = np.sort(block.pairs << _U(TEXT_BITS) | block.text.astype(_U))
-            at = _cut(numbers >> _U(TEXT_BITS), ranges)
+            yield _row(k % ranges.n, task + k, 0, block.keys.astype(np.int64).tobytes(), log_p.astype(np.float32).tobytes())
+            numbers = block.pairs << _U(TEXT_BITS) | block.text
+            numbers.sort()
+            at = ranges.cut(numbers >> _U(TEXT_BITS))
             for part in np.flatnonzero(np.diff(at)):
                 yield _row(part, task + k, at[part + 1] - at[part], pack(_differences(numbers[at[part] : at[part + 1]])), b"")
 
@@ -273,5 +283,5 @@ def word_log_p(docs: DataFrame, text: str = "text") -> DataFrame:
                         log_p[: len(keys)] += np.frombuffer(row["more"], np.float32)
                 yield pa.record_batch([pa.array(keys), pa.array(log_p[: len(keys)])], ["text_key", "log_p"])
 
-    scored = by_group(texts.mapInArrow(send, PACKED), "part").mapInArrow(score, PACKED)
+    scored = ranges.spread(texts.mapInArrow(send, PACKED)).mapInArrow(score, PACKED)
     return saved(by_group(scored.select("block", "n", "numbers", "more"), "block").mapInArrow(gather, "text_key long, log_p double"))
