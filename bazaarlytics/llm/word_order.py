@@ -32,12 +32,12 @@ from bazaarlytics.llm.groups import by_group, whole_groups
 from bazaarlytics.llm.words import hashed_words, text_blocks
 from bazaarlytics.sources.sinks import saved
 
-CLASS_BITS = 19
+CLASS_BITS = 18
 CLASSES = 1 << CLASS_BITS
 TEXT_BITS = 14  # texts of a block
 BLOCK_WORDS = 1 << 22
-RANGE_WORDS = 1 << 22  # pairs that one task looks at together, on average
-RANGES_PER_TASK = 4
+RANGE_WORDS = 1 << 21  # pairs that one task looks at together, on average
+RANGES_PER_TASK = 8
 BLOCKS_AT_ONCE = 1024  # whose sums one task keeps
 WORD_BYTES = 6
 
