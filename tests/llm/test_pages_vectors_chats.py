@@ -134,3 +134,12 @@ def test_empty_tables(pages, spark):
     assert main_text.extract_main_text(none).count() == 0
     assert capture_archive.archive_and_read(none).count() == 0
     assert lattice_links.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+@pytest.mark.parametrize("page, texts", [
+    ("<p title='it's'>First part.</p><p>Don't lose me.</p>", ["First part.", "Don't lose me."]),
+    ('<p>Before</p><img src="a.png""><p>After</p>', ["Before", "After"]),
+    ('<p data-x="a > b" class = \'c\'>Kept</p><p a="1" b>and "quoted" > text</p>', ["Kept", 'and "quoted" > text']),
+])
+def test_stray_quotes_lose_no_text(page, texts):
+    assert [block.text for block in main_text.split_blocks(page)] == texts
