@@ -43,8 +43,8 @@ def strip_accents(c: Column) -> Column:
 
 
 def trim_space(c: Column) -> Column:
-    """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Remove leading and trailing white space of any kind, no-break and ideographic spaces included."""
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
 def fold(c: Column) -> Column:

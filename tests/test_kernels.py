@@ -125,3 +125,9 @@ def test_late_bucket_boundaries(spark):
     assert got[4] == got[7] == "4 - 7 days late"
     assert got[8] == got[10] == got[11] == got[14] == "8 - 14 days late"
     assert got[15] == got[40] == "14+ days late"
+
+
+def test_outer_space_of_any_kind_is_trimmed(spark):
+    names = ["\u00a0São Paulo\u3000", "\t sao paulo\n", "SÃO PAULO"]
+    folded = spark.createDataFrame([(n,) for n in names], "name string").select(fold(F.col("name"))).distinct().collect()
+    assert [r[0] for r in folded] == ["sao paulo"]
