@@ -16,6 +16,7 @@ from bazaarlytics.operators import (
     comments,
     delivery,
     experience,
+    forecasts,
     geography,
     history,
     model,
@@ -447,3 +448,13 @@ def late_delivery_causes(spark: SparkSession, location: str) -> DataFrame:
 def local_supply_gaps(spark: SparkSession, location: str) -> DataFrame:
     ctx = context(spark, location)
     return experience.local_supply_gaps(ctx.fact, ctx.tables.buyers, ctx.tables.sellers, ctx.tables.products)
+
+
+def repeat_purchase_propensity(spark: SparkSession, location: str) -> DataFrame:
+    ctx = context(spark, location)
+    return forecasts.repeat_purchase_propensity(ctx.order_totals, ctx.tables.reviews)
+
+
+def late_delivery_risk(spark: SparkSession, location: str) -> DataFrame:
+    t = context(spark, location).tables
+    return forecasts.late_delivery_risk(t.raw("purchase_orders"), t.raw("order_lines"), t.buyers, t.sellers)
