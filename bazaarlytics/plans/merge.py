@@ -11,6 +11,9 @@ An order's fact rows are those of the last applied batch that touched it, so a b
 only its own orders and never rewrites or deletes what others wrote.  A batch that stopped
 half-way isn't in ``applied`` and so isn't seen; applying it again replaces its own folders.
 A batch that was applied is not applied again.  Re-sent copies are removed by the fact build.
+
+Batches are told apart by their source and the number that the source gives them, as each stream
+counts from 0.  The store numbers them anew in the order in which they were applied.
 """
 
 from __future__ import annotations
@@ -41,8 +44,8 @@ class FactStore:
         df.write.mode("overwrite").parquet(self._path(*parts, f"batch={batch_id}"))
 
     def applied_batches(self) -> DataFrame:
-        """Batch numbers and when each was applied."""
-        schema = "applied_at timestamp, batch long"
+        """The store's batch numbers, the source and number each came with, and when it was applied."""
+        schema = "source string, source_batch long, applied_at timestamp, batch long"
         try:
             return self.spark.read.schema(schema).parquet(self._path("applied"))
         except AnalysisException as error:
@@ -53,11 +56,17 @@ class FactStore:
     def _applied(self) -> list[int]:
         return [r["batch"] for r in self.applied_batches().select("batch").collect()]
 
-    def apply(self, batch_id: int, rows: dict[str, DataFrame]) -> None:
-        """Merge one batch: ``rows`` maps an order export name to its newly arrived rows."""
-        applied = self._applied()
-        if batch_id in applied:
+    def apply(self, source_batch: int, rows: dict[str, DataFrame], source: str = "") -> None:
+        """Merge one batch: ``rows`` maps an order export name to its newly arrived rows.
+
+        ``source`` names who numbers the batches, for example a stream.  One batch is applied at a time.
+        """
+        done = self.applied_batches().collect()
+        # A store from before sources were told apart has batches without one; they count as the default source's.
+        if any((r["source"] or "", r["batch"] if r["source_batch"] is None else r["source_batch"]) == (source, source_batch) for r in done):
             return
+        applied = [r["batch"] for r in done]
+        batch_id = max(applied, default=-1) + 1
         for name in ORDER_EXPORTS:
             arrived = rows.get(name)
             self._write(self.spark.createDataFrame([], SCHEMAS[name]) if arrived is None else arrived, batch_id, "raw", name)
@@ -68,7 +77,8 @@ class FactStore:
         touched = self.spark.read.parquet(self._path("touched", f"batch={batch_id}"))
         own = {name: df.join(touched, "order_id", "left_semi").select(*SCHEMAS[name].names) for name, df in raw.items()}
         self._write(model.order_fact(*(own[name] for name in ORDER_EXPORTS), self.buyers), batch_id, "fact")
-        self._write(self.spark.range(1).select(F.current_timestamp().alias("applied_at")), batch_id, "applied")
+        record = self.spark.range(1).select(F.lit(source).alias("source"), F.lit(source_batch).cast("long").alias("source_batch"), F.current_timestamp().alias("applied_at"))
+        self._write(record, batch_id, "applied")
 
     def _read(self, batches: list[int], schema, *parts: str) -> DataFrame:
         reader = self.spark.read.schema(schema) if schema else self.spark.read

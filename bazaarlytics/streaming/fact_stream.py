@@ -6,6 +6,7 @@ a struct in a column named for its export, so the three streams form one union a
 streaming query; every micro-batch is taken apart again and merged into a ``FactStore``
 under the micro-batch id.  The streaming checkpoint records which files each batch
 consumed, and the store applies a replayed batch once, so a
+new checkpoint is a new stream whose batches all count, and a
 stop at any point followed by a restart yields the same table as an uninterrupted
 run, with no loss and no duplicates.  Rows may arrive late and in any order: an
 order's fact rows are rebuilt from all its rows whenever any of them arrives.
@@ -49,7 +50,8 @@ def start_fact_stream(
     """Start the query that merges each micro-batch into ``store``."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.apply(batch_id, {name: rows_of(batch, name) for name in ORDER_EXPORTS})
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")  # kept in the checkpoint
+        store.apply(batch_id, {name: rows_of(batch, name) for name in ORDER_EXPORTS}, source=stream)
 
     writer = arrival_stream(spark, sources, max_files_per_trigger).writeStream.foreachBatch(merge).option(
         "checkpointLocation", checkpoint

@@ -96,6 +96,20 @@ def test_stream_with_restart_equals_full_build(spark):
     assert sorted_rows(store.fact()) == want
 
 
+def test_new_checkpoint_on_an_existing_store_loses_nothing(spark):
+    t = arrival_tables()
+    loc = fixture.write_tables(spark, t)
+    root = tempfile.mkdtemp(prefix="stream-")
+    store = FactStore(spark, os.path.join(root, "store"), read_table(spark, loc, "buyer_accounts"))
+    for run in range(2):  # each half comes by a stream of its own, and both count their batches from 0
+        for name in ORDER_EXPORTS:
+            spark.createDataFrame(split(t[name], 2)[run], SCHEMAS[name]).coalesce(1).write.parquet(os.path.join(root, f"in-{run}", name, "part"))
+        sources = {name: os.path.join(root, f"in-{run}", name, "*") for name in ORDER_EXPORTS}
+        start_fact_stream(spark, sources, store, os.path.join(root, f"checkpoint-{run}")).awaitTermination()
+    assert sorted_rows(store.fact()) == sorted_rows(order_fact(spark, loc))
+    assert len({r["source"] for r in store.applied_batches().collect()}) == 2
+
+
 @pytest.mark.parametrize("stops_at", ["raw/order_lines", "touched", "fact", "applied"])
 def test_interrupted_batch_is_invisible_until_applied_again(spark, monkeypatch, stops_at):
     t = fixture.tables()
