@@ -13,11 +13,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
+# Patterned ranges longer than this can agree in the running sum modulo 2**64, so they get a digest instead.
+LONG_BYTES = 256
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C13  # odd, so that its powers can be divided out again
@@ -68,7 +71,10 @@ class TextBlock:
         up, down = _powers(size)
         total = np.zeros(len(self.data) + 1, np.uint64)
         np.cumsum(_codes()[self.data] * up[: len(self.data)], out=total[1:])
-        return mix((total[end] - total[start]) * down[start])
+        found = mix((total[end] - total[start]) * down[start])
+        for k in np.flatnonzero(end - start > LONG_BYTES).tolist():
+            found[k] = int.from_bytes(blake2b(self.data[start[k] : end[k]], digest_size=8).digest(), "little")
+        return found
 
 
 @dataclass

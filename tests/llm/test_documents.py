@@ -194,6 +194,14 @@ def test_encoding_matches_the_tokenizers_library(docs, rows, tokenizer_file):
         assert found[key]["decoded"] == library.decode(ids, skip_special_tokens=False)
 
 
+def test_patterned_long_words_keep_their_own_ids(spark, tokenizer_file):
+    """Made-up words whose letters follow the parity of their place's bits, a pattern that plain sums mistake for its opposite."""
+    words = ["".join("ab"[(k.bit_count() + side) % 2] for k in range(2048)) for side in (0, 1)]
+    library = Tokenizer.from_file(tokenizer_file)
+    found = encode_texts(spark.createDataFrame([(0, " ".join(words))], "doc_id long, text string"), tokenizer_file).first()
+    assert np.frombuffer(found["ids"], "<u4").tolist() == library.encode(" ".join(words), add_special_tokens=False).ids
+
+
 def test_packing_places_every_token_once(docs, rows, tokenizer_file):
     library = Tokenizer.from_file(tokenizer_file)
     pieces = packing.pack(docs, tokenizer_file, size=256, window_tokens=3000).toPandas()
