@@ -36,6 +36,7 @@ from bazaarlytics.sources.sinks import saved, shared_dir
 
 MIN_REVISIT_BYTES = 100
 BLOCK_LINES = 3000
+TASK_BYTES = 4 << 20  # compressed records that one task reads
 DATE = "1970-01-01T00:00:00Z"  # of pages whose capture time isn't known
 
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
@@ -90,11 +91,12 @@ def parse_record(record: bytes) -> dict:
 
 @dataclass
 class CaptureIndex:
-    """Where the archives and index files lie, and the first key of each index file."""
+    """Where the archives and index files lie, the first key of each index file, and the records' mean size."""
 
     folder: str
     first_keys: list[bytes]
     files: list[str]
+    record_bytes: float
 
 
 def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -161,7 +163,8 @@ def build_index(captures: DataFrame, folder: str, block_lines: int = BLOCK_LINES
     ordered = captures.repartitionByRange("key", "page", "file", "offset").sortWithinPartitions("key", "page", "file", "offset")
     files = saved(ordered.mapInArrow(write, "first_key string, file string")).collect()  # a row per index file
     files.sort(key=lambda f: (f["first_key"].encode(), f["file"]))
-    return CaptureIndex(folder, [f["first_key"].encode() for f in files], [f["file"] for f in files])
+    size = captures.agg(F.avg("length")).first()[0] or 0.0
+    return CaptureIndex(folder, [f["first_key"].encode() for f in files], [f["file"] for f in files], size)
 
 
 class _Reader:
@@ -201,11 +204,12 @@ class _Reader:
                     yield parse_record(self._range(file, int(offset), int(length)))
 
 
-def read_captures(keys: DataFrame, index: CaptureIndex) -> DataFrame:
+def read_captures(keys: DataFrame, index: CaptureIndex, task_bytes: int = TASK_BYTES) -> DataFrame:
     """Look up a column of capture keys and read every record under them.
 
     Returns page, record_type, refers_to, payload (null for revisits), payload_bytes and
-    payload_digest.
+    payload_digest.  Keys are dealt to tasks by the size of the records behind them, as the keys
+    themselves are small.
     """
     shared = keys.sparkSession.sparkContext.broadcast(index)
     schema = pa.schema(
@@ -223,8 +227,10 @@ def read_captures(keys: DataFrame, index: CaptureIndex) -> DataFrame:
                         rows = []
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    wanted = keys.toDF("key").distinct().repartitionByRange("key").sortWithinPartitions("key")
-    return wanted.mapInArrow(read, "page string, record_type string, refers_to string, payload binary, payload_bytes long, payload_digest string")
+    wanted = keys.toDF("key").distinct()
+    tasks = int(wanted.count() * index.record_bytes // task_bytes) + 1
+    ordered = wanted.repartitionByRange(tasks, "key").sortWithinPartitions("key")
+    return ordered.mapInArrow(read, "page string, record_type string, refers_to string, payload binary, payload_bytes long, payload_digest string")
 
 
 def archive_and_read(pages: DataFrame, id_column: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
