@@ -18,9 +18,11 @@ from __future__ import annotations
 import html as entities
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +30,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaarlytics.llm.sampling import bounded_sample
+from bazaarlytics.sources.sinks import saved
 
 PATH_ROWS = 256
 WORD_ROWS = 32
 HIDDEN = 16
 SAMPLE_PAGES = 300
-SAMPLE_CHARACTERS = 20_000  # of each page in the sample
+SAMPLE_TEXTS = 4000  # blocks of the sampled pages to learn from
+SAMPLE_CHARACTERS = 20_000  # longer blocks aren't learned from
 TRAINING_PAGES = 1500
 BATCH_CELLS = 1 << 14
+BATCH_BLOCKS = 1 << 12
 
 # Elements that stand within a line of text.
 INLINE = frozenset(
@@ -83,22 +88,29 @@ def _word_row(word: str) -> int:
     return _row(word, WORD_ROWS)
 
 
-def element_rows(tag: str, names: str = "") -> tuple[int, ...]:
-    """Input rows of an element: its tag, and each word of its classes and ids."""
-    return (_row(f"<{tag}", PATH_ROWS), *(_row(p, PATH_ROWS) for p in _PART.findall(names.lower())))
+def element_rows(tag: str, names: str = "") -> int:
+    """Input rows of an element, as bits: its tag, and each word of its classes and ids.
+
+    A path is the union of its elements' rows, so it takes the same room however deep the elements are nested.
+    """
+    rows = 1 << _row(f"<{tag}", PATH_ROWS)
+    for part in _PART.findall(names.lower()):
+        rows |= 1 << _row(part, PATH_ROWS)
+    return rows
 
 
 @dataclass
 class Block:
     text: str
-    path: tuple[int, ...]
+    path: int
     link_share: float
 
 
 def split_blocks(page: str) -> list[Block]:
     """A page's text blocks in order, with character references decoded and white space folded."""
     blocks: list[Block] = []
-    stack: list[tuple[str, tuple[int, ...]]] = [("", ())]
+    stack: list[tuple[str, int]] = [("", 0)]
+    open_tags: Counter[str] = Counter()
     parts: list[str] = []
     linked = links = 0
 
@@ -126,16 +138,18 @@ def split_blocks(page: str) -> list[Block]:
             continue
         flush()
         links = 0
-        open_tags = [t for t, _ in stack]
         if closing:
-            if tag in open_tags:
-                del stack[len(stack) - 1 - open_tags[::-1].index(tag) :]
+            ended = None if open_tags[tag] else tag
+            while ended != tag:
+                ended, _ = stack.pop()
+                open_tags[ended] -= 1
             continue
         if stack[-1][0] == "p" and tag in ENDS_PARAGRAPH or stack[-1][0] in SELF_CLOSING.get(tag, "").split():
-            stack.pop()
+            open_tags[stack.pop()[0]] -= 1
         if tag not in VOID:
             names = " ".join(_NAMES.findall(rest)) if "=" in rest else ""
-            stack.append((tag, stack[-1][1] + element_rows(tag, names)))
+            stack.append((tag, stack[-1][1] | element_rows(tag, names)))
+            open_tags[tag] += 1
     flush()
     return blocks
 
@@ -144,7 +158,7 @@ def block_inputs(blocks: list[Block]) -> np.ndarray:
     """A row per block: tag path, words, length, share of link text, and a constant."""
     x = np.zeros((len(blocks), PATH_ROWS + WORD_ROWS + 4), np.float32)
     for k, block in enumerate(blocks):
-        x[k, list(block.path)] = 1
+        x[k, :PATH_ROWS] = np.unpackbits(np.frombuffer(block.path.to_bytes(PATH_ROWS // 8, "little"), np.uint8), bitorder="little")
         words = block.text.split()
         x[k, PATH_ROWS : PATH_ROWS + WORD_ROWS] = np.bincount([_word_row(w) for w in words], minlength=WORD_ROWS) / len(words)
         x[k, -4:] = np.log1p(len(block.text)) / 8, block.link_share, block.text[-1] in ".!?", 1
@@ -244,33 +258,33 @@ def _padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 def made_up_page(texts: list[str], random: np.random.Generator) -> tuple[list[Block], list[int]]:
     """A random page layout filled with the given texts, and its blocks' labels."""
     pick = lambda options: options[random.integers(len(options))]
-    body = element_rows("html") + element_rows("body") + (element_rows("div", pick(["", "page", "wrapper", "container"])) if random.random() < 0.5 else ())
+    body = element_rows("html") | element_rows("body") | (element_rows("div", pick(["", "page", "wrapper", "container"])) if random.random() < 0.5 else 0)
     blocks, labels = [], []
 
-    def other(around: tuple[int, ...]) -> None:
+    def other(around: int) -> None:
         kind = pick(list(OTHER_CONTAINERS))
-        path = around + element_rows(*pick(OTHER_CONTAINERS[kind]))
+        path = around | element_rows(*pick(OTHER_CONTAINERS[kind]))
         long = kind in ("comments", "sidebar", "advert", "notice", "footer") and random.random() < 0.6
         for _ in range(random.integers(1, 8 if kind in ("menu", "comments") else 4)):
             text = pick(texts) if long else " ".join(pick(texts).split()[: random.integers(1, 6)])
             inner = pick(INNER_TAGS.get(kind, ["p", "div", "span"])).split()
-            rows = tuple(r for t in inner if t not in INLINE for r in element_rows(t))
-            blocks.append(Block(text, path + rows, float(kind in ("menu", "share") or random.random() < 0.2)))
+            rows = reduce(or_, (element_rows(t) for t in inner if t not in INLINE), path)
+            blocks.append(Block(text, rows, float(kind in ("menu", "share") or random.random() < 0.2)))
             labels.append(0)
 
     for _ in range(random.integers(0, 5)):
         other(body)
-    main = body + element_rows(*pick(MAIN_CONTAINERS))
+    main = body | element_rows(*pick(MAIN_CONTAINERS))
     if random.random() < 0.2:
-        main += element_rows("div", pick(["", "text", "inner"]))
+        main |= element_rows("div", pick(["", "text", "inner"]))
     if random.random() < 0.8:
-        blocks.append(Block(" ".join(pick(texts).split()[:12]), main + (element_rows("header") if random.random() < 0.2 else ()) + element_rows("h1"), 0.0))
+        blocks.append(Block(" ".join(pick(texts).split()[:12]), main | (element_rows("header") if random.random() < 0.2 else 0) | element_rows("h1"), 0.0))
         labels.append(1)
     for _ in range(random.integers(0, 14)):
         if random.random() < 0.06:
             other(main)
         text = pick(texts) if random.random() < 0.8 else " ".join(pick(texts).split()[: random.integers(1, 9)])
-        blocks.append(Block(text, main + element_rows(pick(["p"] * 8 + ["h2", "h3", "li", "blockquote", "pre", "td", "div"])), float(random.random() < 0.05)))
+        blocks.append(Block(text, main | element_rows(pick(["p"] * 8 + ["h2", "h3", "li", "blockquote", "pre", "td", "div"])), float(random.random() < 0.05)))
         labels.append(1)
     for _ in range(random.integers(0, 5)):
         other(body)
@@ -301,25 +315,43 @@ def train(texts: list[str], pages: int = TRAINING_PAGES, epochs: int = 4, seed:
     return model
 
 
+def sample_texts(pages: DataFrame, id_column: str, html: str) -> list[str]:
+    """At most ``SAMPLE_TEXTS`` different whole blocks of at most ``SAMPLE_PAGES`` pages."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for page in batch.column(0):
+                yield pa.record_batch([pa.array([b.text for b in split_blocks(page.as_py()) if len(b.text) <= SAMPLE_CHARACTERS], pa.string())], ["block"])
+
+    sample = bounded_sample(pages, id_column, SAMPLE_PAGES).select(F.coalesce(F.col(html).cast("string"), F.lit("")))
+    blocks = saved(sample.mapInArrow(split, "block string").distinct())
+    return sorted(row["block"] for row in bounded_sample(blocks, "block", SAMPLE_TEXTS).collect())
+
+
 def extract_main_text(pages: DataFrame, id_column: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """The main text of every page: the id and URL columns, and text (blocks joined by line breaks).
 
-    The network is trained first, on texts of at most ``SAMPLE_PAGES`` pages.
+    The network is trained first, on texts of a bounded sample of the pages.
     """
-    page = F.coalesce(F.col(html).cast("string"), F.lit(""))
-    sample = bounded_sample(pages, id_column, SAMPLE_PAGES).select(F.substring(page, 1, SAMPLE_CHARACTERS))
-    texts = sorted({b.text for row in sample.collect() for b in split_blocks(row[0])})
-    model = pages.sparkSession.sparkContext.broadcast(train(texts))
+    model = pages.sparkSession.sparkContext.broadcast(train(sample_texts(pages, id_column, html)))
+
+    def main_texts(pages: list[list[Block]]) -> pa.Array:
+        labels = model.value.label([block_inputs(blocks) for blocks in pages])
+        return pa.array(["\n".join(b.text for b, main in zip(own, of) if main) for own, of in zip(pages, labels)], pa.string())
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                rows = batch.slice(start, 256)
-                blocks = [split_blocks(h) for h in rows.column(2).to_pylist()]
-                labels = model.value.label([block_inputs(b) for b in blocks])
-                text = ["\n".join(b.text for b, main in zip(own, of) if main) for own, of in zip(blocks, labels)]
-                yield pa.record_batch([rows.column(0), rows.column(1), pa.array(text, pa.string())], [id_column, url, "text"])
+            waiting: list[list[Block]] = []
+            n = 0
+            for row, page in enumerate(batch.column(2), 1):
+                waiting.append(split_blocks(page.as_py()))
+                n += len(waiting[-1])
+                if n >= BATCH_BLOCKS or row == batch.num_rows:
+                    ids = batch.slice(row - len(waiting), len(waiting))
+                    yield pa.record_batch([ids.column(0), ids.column(1), main_texts(waiting)], [id_column, url, "text"])
+                    waiting, n = [], 0
 
     kind = pages.schema[id_column].dataType.simpleString()
+    page = F.coalesce(F.col(html).cast("string"), F.lit(""))
     rows = pages.select(F.col(id_column), F.col(url).cast("string").alias(url), page.alias("html"))
     return rows.mapInArrow(extract, f"`{id_column}` {kind}, `{url}` string, text string")

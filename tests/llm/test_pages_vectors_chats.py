@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import tracemalloc
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from bazaarlytics.llm import capture_archive, chat_template, lattice_links, main_text
 
@@ -72,6 +74,14 @@ def test_index_finds_one_capture_among_many_blocks(spark, tmp_path):
     assert capture_archive.read_captures(spark.createDataFrame([("zz",), ("",)], "k string"), index).count() == 0
 
 
+def test_large_records_are_read_by_several_tasks(spark, tmp_path):
+    pages = spark.range(200).selectExpr("id AS page_id", "concat('http://h/', id) AS url", "repeat(sha2(string(id), 512), 20) AS html")
+    captures = capture_archive.write_archives(pages, str(tmp_path))
+    index = capture_archive.build_index(captures, str(tmp_path))
+    found = capture_archive.read_captures(captures.select("key"), index, task_bytes=4000)
+    assert found.select(F.spark_partition_id()).distinct().count() > 4 and found.count() == 200
+
+
 @pytest.mark.parametrize("block_rows", [2048, 7])
 def test_vector_links_match_all_pairs(spark, block_rows):
     random = np.random.default_rng(1)
@@ -143,3 +153,21 @@ def test_empty_tables(pages, spark):
 ])
 def test_stray_quotes_lose_no_text(page, texts):
     assert [block.text for block in main_text.split_blocks(page)] == texts
+
+
+def test_unclosed_elements_take_little_room():
+    """A made-up broken page whose elements are never closed."""
+    page = "".join(f"<div class='c{k % 9}'>{k}" for k in range(50_000)) + "</p></div><p>end"
+    tracemalloc.start()
+    blocks = main_text.split_blocks(page)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(blocks) == 50_001 and blocks[-1].text == "end"
+    assert peak < 60e6
+
+
+def test_batches_of_pages_keep_every_page(spark, monkeypatch):
+    monkeypatch.setattr(main_text, "BATCH_BLOCKS", 3)
+    rows = [(k, f"<article><h1>Page {k}</h1>" + "".join(f"<p>Paragraph {j} of page {k}, which tells its story.</p>" for j in range(k % 5)) + "</article>") for k in range(40)]
+    found = main_text.extract_main_text(spark.createDataFrame([(k, "u", h) for k, h in rows], "page_id long, url string, html string").coalesce(1))
+    assert {r["page_id"]: r["text"].count("Paragraph") for r in found.collect()} == {k: k % 5 for k, _ in rows}
