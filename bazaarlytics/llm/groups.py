@@ -14,20 +14,24 @@ def by_group(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(key).sortWithinPartitions(key)
 
 
+HELD_BYTES = 1 << 26
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], rows: int = 8192) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Regroup batches sorted by their first column so that no group is cut.
 
-    Yields tables of about ``rows`` rows, or one group if that is larger, and the groups'
-    bounds in them.
+    Yields tables of about ``rows`` rows or ``HELD_BYTES`` bytes, or one group if that is larger,
+    and the groups' bounds in them.
     """
     held: list[pa.RecordBatch] = []
-    size = 0
+    size = held_bytes = 0
     for batch in batches:
         if not batch.num_rows:
             continue
         held.append(batch)
         size += batch.num_rows
-        if size < rows:
+        held_bytes += batch.nbytes
+        if size < rows and held_bytes < HELD_BYTES:
             continue
         keys = batch.column(0).to_numpy(zero_copy_only=False)
         last = int(np.searchsorted(keys, keys[-1]))  # the last group may go on
@@ -36,6 +40,7 @@ def whole_groups(batches: Iterator[pa.RecordBatch], rows: int = 8192) -> Iterato
         held[-1] = batch.slice(0, last)
         yield _bounded(held)
         held, size = [batch.slice(last)], batch.num_rows - last
+        held_bytes = held[0].nbytes
     if size:
         yield _bounded(held)
 

@@ -116,13 +116,15 @@ def _read(vectors: DataFrame, id_column: str, vector: str, kind: str) -> DataFra
     return vectors.select(F.col(id_column).cast("long").alias("vec"), F.col(vector)).mapInArrow(read, "vec long, vector binary")
 
 
-def block_pairs(rows: DataFrame, key: str, member: str, block_rows: int) -> DataFrame:
+def block_pairs(rows: DataFrame, key: str, member: str, block_rows: int, weight: str | None = None) -> DataFrame:
     """Spread groups over pairs of blocks so that any two members of a group meet exactly once.
 
     Adds pair (what to group by), block, and whether the pair is of a block with itself
-    (own).  A group of up to ``block_rows`` members stays one block.
+    (own).  A group of up to ``block_rows`` members stays one block; with a column ``weight``,
+    one whose members weigh up to that together.
     """
-    sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
+    total = F.sum(weight) if weight else F.count("*")
+    sizes = rows.groupBy(key).agg(F.ceil(total / block_rows).cast("int").alias("blocks"))
     block: Column = F.pmod(F.xxhash64(member), F.col("blocks")).cast("int")
     spread = rows.join(saved(sizes), key).withColumn("block", block)
     spread = spread.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

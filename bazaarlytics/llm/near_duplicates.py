@@ -7,7 +7,8 @@ child.  Similar sets share most values, so they stay together in some branch of
 while unrelated ones part at once.  A node is branched until it is small enough to compare
 all its members, or until most of them stay together, as copies of one text do; such a node
 is compared block against block.  Members are compared first by their sketches, which finds
-groups of likely copies, and then, within those groups, by their full sets.
+groups of likely copies, and then, within those groups, by their full sets.  A group whose sets
+are too large together is compared block against block, so memory doesn't grow with its texts.
 
 Words are runs of characters other than ASCII white space, with A-Z as a-z.  A text with
 fewer than five words is one shingle; a text without words has an empty set and links with
@@ -35,6 +36,7 @@ PLACES = 64
 TREES = 6
 BRANCHES = 2
 NODE_LIMIT = 4096
+BLOCK_SHINGLES = 1 << 21  # of a group's full sets in one block; a task compares two blocks at once
 LOOSE_SHARE = 0.5  # of equal places from which full sets are compared; 4.6 standard errors under 0.75
 
 _U = np.uint64
@@ -192,7 +194,8 @@ def _exact_links(percent: int):
 
 
 def near_duplicates(
-    docs: DataFrame, id_column: str = "doc_id", text: str = "text", percent: int = 75, trees: int = TREES, node_limit: int = NODE_LIMIT
+    docs: DataFrame, id_column: str = "doc_id", text: str = "text", percent: int = 75, trees: int = TREES, node_limit: int = NODE_LIMIT,
+    block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
     """Group documents whose shingle sets share ``percent`` of their union, directly or by a chain.
 
@@ -212,7 +215,9 @@ def near_duplicates(
     whole = loose.join(small, "component").select(F.col("component").alias("cluster"), F.col("id").alias("doc"))
     parts = nodes.join(loose.join(small, "component", "left_anti").select(F.col("id").alias("doc")), "doc").select("path", "doc")
     texts = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text).cast("string").alias("text"))
-    clusters = whole.union(parts).join(texts, "doc").select("cluster", "doc", "text")
+    weighed = whole.union(parts.withColumnRenamed("path", "cluster")).join(classes.select("doc", "n_shingles"), "doc")
+    blocks = block_pairs(weighed, "cluster", "doc", block_shingles, "n_shingles").select(F.col("pair").alias("cluster"), "doc")
+    clusters = blocks.join(texts, "doc").select("cluster", "doc", "text")
     full = clusters.mapInArrow(_full_sets, "cluster long, doc long, shingles binary")
     found = components(by_group(full, "cluster").mapInArrow(_exact_links(percent), "a long, b long"))
 

@@ -82,6 +82,11 @@ def test_near_duplicates_match_all_pairs(docs, rows, limit):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
 
 
+def test_large_sets_are_compared_block_by_block(spark, docs, rows):
+    found = near_duplicates.near_duplicates(docs, block_shingles=300).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == expected_components(rows)
+
+
 def test_copies_alike_only_through_their_original(spark):
     """Every copy meets the original, whose id is the largest, and nodes don't multiply."""
     r = random.Random(6)
