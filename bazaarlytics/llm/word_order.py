@@ -36,8 +36,8 @@ CLASS_BITS = 18
 CLASSES = 1 << CLASS_BITS
 TEXT_BITS = 13  # texts of a block
 BLOCK_WORDS = 1 << 21
-RANGE_WORDS = 1 << 21  # pairs that one task looks at together, on average
-RANGES_PER_TASK = 8
+RANGE_WORDS = 1 << 20  # pairs that one task looks at together, on average
+RANGES_PER_TASK = 16
 BLOCKS_AT_ONCE = 1024  # whose sums one task keeps
 WORD_BYTES = 6
 
@@ -210,10 +210,18 @@ def _ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
     """The rows of each range put together: numbers, what was sent with them, and each row's block and end."""
     for table, bounds in whole_groups(batches, 1):
         for start, end in zip(bounds[:-1], bounds[1:]):
-            rows = table.slice(start, end - start).to_pylist()
-            numbers = [np.cumsum(unpack(row["numbers"], row["n"]), dtype=_U) for row in rows]
-            more = [unpack(row["more"], row["n"]) if row["more"] else np.empty(0, _U) for row in rows]
-            yield np.concatenate(numbers), np.concatenate(more), [row["block"] for row in rows], np.cumsum([row["n"] for row in rows])
+            yield _range(table.slice(start, end - start))
+
+
+def _range(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, list[int], np.ndarray]:
+    ends = np.cumsum(rows["n"].to_numpy(), dtype=np.int64)
+    numbers = np.empty(ends[-1], _U)
+    more = np.empty(ends[-1] if rows["more"][0].as_py() else 0, _U)
+    for k, (n, end) in enumerate(zip(rows["n"].to_pylist(), ends)):
+        np.cumsum(unpack(rows["numbers"][k].as_py(), n), out=numbers[end - n : end])
+        if len(more):
+            more[end - n : end] = unpack(rows["more"][k].as_py(), n)
+    return numbers, more, rows["block"].to_pylist(), ends
 
 
 def word_log_p(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -257,13 +265,17 @@ def word_log_p(docs: DataFrame, text: str = "text") -> DataFrame:
                 yield _row(0, block, 1, pack((own.view(np.uint32) + np.uint32(0x800)) & np.uint32(0xFFFFF000)), b"")  # 12 binary places do
             sums.clear()
 
-        for numbers, _, blocks, ends in _ranges(pairs_only()):
-            texts_ = (numbers & _U((1 << TEXT_BITS) - 1)).astype(np.int64)
+        def add(numbers: np.ndarray, _: np.ndarray, blocks: list[int], ends: np.ndarray) -> None:
             pairs, of, counts = np.unique(numbers >> _U(TEXT_BITS), return_inverse=True, return_counts=True)
-            log_p = shared.value.log_p(pairs, counts)[of]
+            log_p = shared.value.log_p(pairs, counts)
             for block, start, end in zip(blocks, np.r_[0, ends[:-1]], ends):
                 own = sums.setdefault(block, np.zeros(1 << TEXT_BITS, np.float32))
-                own += np.bincount(texts_[start:end], log_p[start:end], len(own))
+                texts_ = (numbers[start:end] & _U((1 << TEXT_BITS) - 1)).astype(np.int64)
+                own += np.bincount(texts_, log_p[of[start:end]], len(own))
+
+        for found in _ranges(pairs_only()):
+            add(*found)
+            del found  # before the next range is unpacked
             if len(sums) > BLOCKS_AT_ONCE:
                 yield from summed()
             while passed:
