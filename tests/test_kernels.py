@@ -4,6 +4,7 @@ and the boundary cases of lateness buckets and seller tiers."""
 from __future__ import annotations
 
 import random
+import re
 import unicodedata
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -82,6 +83,26 @@ def test_rows_equal_in_metric_and_id_share_a_tile(spark):
     assert got == [1, 1, 1, 1, 1, 1, 5]
 
 
+def test_cut_search_gathers_neither_values_nor_tied_rows(spark, monkeypatch):
+    df = spark.range(1000).selectExpr("md5(CAST(id AS string)) AS pid", "id AS x", "1 AS y")
+    plans, collect = [], type(df).collect
+
+    def kept(self):
+        plans.append(self._jdf.queryExecution().executedPlan().toString().splitlines())
+        return collect(self)
+
+    monkeypatch.setattr(type(df), "collect", kept)
+    tiles = exact_ntiles(df, {"a": F.col("x"), "b": F.col("y")}, "pid", 5)
+    monkeypatch.undo()
+    assert len(plans) > 2
+    for lines in plans:
+        assert not any("SortMergeJoin" in line for line in lines)  # it would bring all rows of one value together
+        for line, below in zip(lines, lines[1:]):
+            if re.search(r"Exchange hashpartitioning\(name#\d+, \d+\)", line):
+                assert "part#" in below, below  # sums of ranges, not a row per value
+    assert [r["n"] for r in tiles.groupBy("a").agg(F.count("*").alias("n")).collect()] == [200] * 5
+
+
 def test_tiles_of_no_rows(spark):
     df = spark.createDataFrame([], "pid string, x long")
     assert exact_ntiles(df, {"t": F.col("x")}, "pid", 5).collect() == []
