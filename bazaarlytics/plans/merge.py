@@ -2,7 +2,7 @@
 
 The store keeps, under one root folder and each partitioned by ``batch``:
 
-* ``raw/<export>/``: the rows of the three order exports that arrived in the batch;
+* ``arrived-<layout>/<export>/``: the rows of the three order exports that arrived in the batch;
 * ``touched/``: the orders those rows belong to;
 * ``fact/``: the fact rows of exactly these orders, built from all their rows so far;
 * ``applied/``: a row for a batch once all of the above is written.
@@ -14,15 +14,20 @@ A batch that was applied is not applied again.  Re-sent copies are removed by th
 
 Batches are told apart by their source and the number that the source gives them, as each stream
 counts from 0.  The store numbers them anew in the order in which they were applied.
+
+Arrived rows lie in buckets by ``order_id``, so a row crosses the network when it arrives and not again
+when a later batch brings more of its order.  Spark knows buckets only of catalog tables, so each
+export has one over its folder.  ``layout/`` names these folders and their number of buckets.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarlytics.operators import model
@@ -41,18 +46,49 @@ class FactStore:
         return os.path.join(self.root, *parts)
 
     def _write(self, df: DataFrame, batch_id: int, *parts: str) -> None:
-        df.write.mode("overwrite").parquet(self._path(*parts, f"batch={batch_id}"))
-
-    def applied_batches(self) -> DataFrame:
-        """The store's batch numbers, the source and number each came with, and when it was applied."""
-        schema = "source string, source_batch long, applied_at timestamp, batch long"
+        if parts[0] == "raw":
+            columns = SCHEMAS[parts[1]].names
+            df.sparkSession.sql(
+                f"INSERT OVERWRITE TABLE {self._arrived(parts[1])} PARTITION (batch = {batch_id}) SELECT * FROM {{rows}}", rows=df.select(*columns)
+            )
+        else:
+            df.write.mode("overwrite").parquet(self._path(*parts, f"batch={batch_id}"))
+
+    def _read_or_empty(self, schema: str, *parts: str) -> DataFrame:
         try:
-            return self.spark.read.schema(schema).parquet(self._path("applied"))
+            return self.spark.read.schema(schema).parquet(self._path(*parts))
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":  # a new store has no folder yet
                 raise
             return self.spark.createDataFrame([], schema)
 
+    def _arrived(self, name: str) -> str:
+        """The catalog table of an export's arrived rows."""
+        return f"{self.spark.catalog.currentDatabase()}.arrived_{self._layout['layout']}_{name}"
+
+    def _open(self, applied: list[int]) -> None:
+        """Make the tables of arrived rows known to this session's catalog; a new store gets its layout."""
+        known = self._read_or_empty("layout string, buckets int", "layout").first()
+        self._layout = known or Row(layout=uuid.uuid4().hex, buckets=int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        for name in ORDER_EXPORTS:
+            table, folder = self._arrived(name), self._path(f"arrived-{self._layout['layout']}", name)
+            columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS[name])
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {table} ({columns}, batch BIGINT) USING parquet PARTITIONED BY (batch) "
+                f"CLUSTERED BY (order_id) INTO {self._layout['buckets']} BUCKETS LOCATION '{folder}'"
+            )
+            if known:
+                self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+            elif applied:  # a store from before there were buckets
+                for batch in applied:
+                    self._write(self._read([batch], SCHEMAS[name], "raw", name), batch, "raw", name)
+        if not known:
+            self.spark.createDataFrame([self._layout]).selectExpr("layout", "cast(buckets AS int)").write.mode("overwrite").parquet(self._path("layout"))
+
+    def applied_batches(self) -> DataFrame:
+        """The store's batch numbers, the source and number each came with, and when it was applied."""
+        return self._read_or_empty("source string, source_batch long, applied_at timestamp, batch long", "applied")
+
     def _applied(self) -> list[int]:
         return [r["batch"] for r in self.applied_batches().select("batch").collect()]
 
@@ -67,11 +103,12 @@ class FactStore:
             return
         applied = [r["batch"] for r in done]
         batch_id = max(applied, default=-1) + 1
+        self._open(applied)
         for name in ORDER_EXPORTS:
             arrived = rows.get(name)
             self._write(self.spark.createDataFrame([], SCHEMAS[name]) if arrived is None else arrived, batch_id, "raw", name)
         batches = [*applied, batch_id]
-        raw = {name: self._read(batches, SCHEMAS[name], "raw", name) for name in ORDER_EXPORTS}
+        raw = {name: self.spark.table(self._arrived(name)).where(F.col("batch").isin(batches)) for name in ORDER_EXPORTS}
         arrived = [df.where(F.col("batch") == batch_id).select("order_id") for df in raw.values()]
         self._write(reduce(DataFrame.unionByName, arrived).distinct(), batch_id, "touched")
         touched = self.spark.read.parquet(self._path("touched", f"batch={batch_id}"))

@@ -144,3 +144,52 @@ def test_batch_writes_only_its_own_orders(spark):
     store.apply(1, {"order_payments": spark.createDataFrame(late, SCHEMAS["order_payments"])})
     written = spark.read.parquet(os.path.join(store.root, "fact", "batch=1"))
     assert {r["order_id"] for r in written.collect()} == {"o2"}
+
+
+def later_batch_plan(spark, monkeypatch) -> list[str]:
+    """The plan that builds the fact rows of a batch that touches old orders, as if all tables were large."""
+    t = fixture.tables()
+    store = FactStore(spark, tempfile.mkdtemp(prefix="merge-"), read_table(spark, fixture.write_tables(spark, t), "buyer_accounts"))
+    rows = {name: spark.createDataFrame(t[name], SCHEMAS[name]) for name in ORDER_EXPORTS}
+    store.apply(0, rows)
+    write, plans = store._write, []
+
+    def keep_plan(df, batch_id, *parts):
+        if parts == ("fact",):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, batch_id, *parts)
+
+    monkeypatch.setattr(store, "_write", keep_plan)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        store.apply(1, rows)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    return plans[0].splitlines()
+
+
+def test_later_batch_does_not_move_the_rows_of_earlier_ones(spark, monkeypatch):
+    lines = later_batch_plan(spark, monkeypatch)
+    for i, line in enumerate(lines):
+        if "Exchange " in line and "ReusedExchange" not in line:
+            below = next(x for x in lines[i + 1:] if not any(op in x for op in ("Project", "Filter", "ColumnarToRow")))
+            # Of the tables read, only the list of touched orders is moved as it is.
+            assert "FileScan" not in below or "ReadSchema: struct<order_id:string>" in below, below
+
+
+def test_store_without_buckets_goes_on(spark):
+    t = fixture.tables()
+    loc = fixture.write_tables(spark, t)
+    store = FactStore(spark, tempfile.mkdtemp(prefix="merge-"), read_table(spark, loc, "buyer_accounts"))
+    late = [p for p in t["order_payments"] if p[0] == "o2"]
+    early = t | {"order_payments": [p for p in t["order_payments"] if p[0] != "o2"]}
+    first = {name: spark.createDataFrame(early[name], SCHEMAS[name]) for name in ORDER_EXPORTS}
+    for name, df in first.items():
+        df.write.parquet(os.path.join(store.root, "raw", name, "batch=0"))
+    first["purchase_orders"].select("order_id").write.parquet(os.path.join(store.root, "touched", "batch=0"))
+    model.order_fact(*first.values(), store.buyers).write.parquet(os.path.join(store.root, "fact", "batch=0"))
+    spark.sql("SELECT '' AS source, 0L AS source_batch, current_timestamp() AS applied_at").write.parquet(os.path.join(store.root, "applied", "batch=0"))
+    store.apply(1, {"order_payments": spark.createDataFrame(late, SCHEMAS["order_payments"])})
+    assert sorted_rows(store.fact()) == sorted_rows(order_fact(spark, loc))
