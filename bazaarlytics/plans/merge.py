@@ -18,13 +18,14 @@ counts from 0.  The store numbers them anew in the order in which they were appl
 Arrived rows lie in buckets by ``order_id``, so a row crosses the network when it arrives and not again
 when a later batch brings more of its order.  Spark knows buckets only of catalog tables, so each
 export has one over its folder.  ``layout/`` names these folders and their number of buckets.
+The buyer register is laid in buckets too, once per ``FactStore``, instead of moving whole for each batch.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -92,6 +93,16 @@ class FactStore:
     def _applied(self) -> list[int]:
         return [r["batch"] for r in self.applied_batches().select("batch").collect()]
 
+    @cached_property
+    def _persons(self) -> DataFrame:
+        """The person of each buyer record, in buckets by ``customer_id``."""
+        persons = self.buyers.select("customer_id", "customer_unique_id").distinct()
+        table = self._arrived("buyer_accounts")
+        persons.write.bucketBy(self._layout["buckets"], "customer_id").mode("overwrite").saveAsTable(
+            table, path=self._path(f"buyers-{uuid.uuid4().hex}")
+        )
+        return self.spark.table(table)
+
     def apply(self, source_batch: int, rows: dict[str, DataFrame], source: str = "") -> None:
         """Merge one batch: ``rows`` maps an order export name to its newly arrived rows.
 
@@ -113,7 +124,7 @@ class FactStore:
         self._write(reduce(DataFrame.unionByName, arrived).distinct(), batch_id, "touched")
         touched = self.spark.read.parquet(self._path("touched", f"batch={batch_id}"))
         own = {name: df.join(touched, "order_id", "left_semi").select(*SCHEMAS[name].names) for name, df in raw.items()}
-        self._write(model.order_fact(*(own[name] for name in ORDER_EXPORTS), self.buyers), batch_id, "fact")
+        self._write(model.order_fact(*(own[name] for name in ORDER_EXPORTS), self._persons), batch_id, "fact")
         record = self.spark.range(1).select(F.lit(source).alias("source"), F.lit(source_batch).cast("long").alias("source_batch"), F.current_timestamp().alias("applied_at"))
         self._write(record, batch_id, "applied")
 

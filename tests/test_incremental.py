@@ -193,3 +193,9 @@ def test_store_without_buckets_goes_on(spark):
     spark.sql("SELECT '' AS source, 0L AS source_batch, current_timestamp() AS applied_at").write.parquet(os.path.join(store.root, "applied", "batch=0"))
     store.apply(1, {"order_payments": spark.createDataFrame(late, SCHEMAS["order_payments"])})
     assert sorted_rows(store.fact()) == sorted_rows(order_fact(spark, loc))
+
+
+def test_batch_moves_neither_the_buyer_register_nor_its_lines(spark, monkeypatch):
+    lines = [line for line in later_batch_plan(spark, monkeypatch) if "Exchange hashpartitioning(" in line and "ReusedExchange" not in line]
+    assert sum("hashpartitioning(customer_id#" in line for line in lines) == 1, lines  # the orders
+    assert sum("hashpartitioning(order_id#" in line for line in lines) == 2, lines  # the touched ids and the orders with their persons
