@@ -33,10 +33,9 @@ def order_outcome_rates(orders: DataFrame, statuses: tuple[str, ...] = ("deliver
 
 def order_success_rate(orders: DataFrame) -> DataFrame:
     """Orders with status exactly ``delivered`` and their share of all orders (one row, also if 0)."""
-    g = orders.agg(
-        F.count_distinct(F.when(F.col("order_status") == "delivered", F.col("order_id"))).alias("total_order"),
-        F.count_distinct("order_id").alias("_all"),
-    )
+    delivered = F.coalesce(F.col("order_status") == "delivered", F.lit(False))
+    each = orders.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.max(delivered).alias("_delivered"))
+    g = each.agg(F.count_if("_delivered").alias("total_order"), F.count("*").alias("_all"))
     return g.select(F.lit("delivered").alias("order_status"), "total_order", pct("total_order", "_all").alias("rate_order"))
 
 

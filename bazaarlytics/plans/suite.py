@@ -42,7 +42,7 @@ SUITE = (
 )
 
 
-SHARED = ("order_totals", "segments", "review_orders", "seller_segments", "rfm_scores")
+SHARED = ("order_totals", "segments", "review_orders", "seller_segments", "seller_totals", "customer_cities", "rfm_scores")
 
 
 def run_suite(spark: SparkSession, location: str, out_root: str, at_once: int = 4) -> DataFrame:

@@ -174,3 +174,11 @@ def test_seller_monthly_gmv_adds_up_to_paid_gmv(spark, folder):
     trend = {r["yearmonth"]: r["total_gmv"] for r in reports.monthly_trend_allocated(spark, loc).collect()}
     for month, amount in paid.items():
         assert trend[month] == amount, month
+
+
+def test_shared_tables_are_grouped_where_they_lie(spark):
+    ctx = MarketContext(spark, fixture.write_tables(spark, fixture.tables()))
+    by_order = [order_grain(ctx.fact), ctx.fact.join(ctx.review_orders, "order_id", "left")]
+    by_person = [rfm_values(ctx.order_totals), ctx.order_totals.join(ctx.segments.hint("merge"), "customer_unique_id")]
+    for df in by_order + by_person:
+        assert "Exchange hashpartitioning" not in _plan(df)
